@@ -7,9 +7,12 @@ plan functions; all work is in :mod:`tributary.plans`.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.plans import flows
+from tributary.plans import catchments, flows, naturalise, usage, workflow
+from tributary.session import work_dir
 from tributary.sources.tables import Tables
 
 
@@ -80,3 +83,133 @@ def flow_estimation(spark: SparkSession, base: str) -> DataFrame:
 
 def flow_report(spark: SparkSession, base: str) -> DataFrame:
     return flows.wide_report(_flow(spark, base).estimation, ["flow"])
+
+
+def _catch(spark: SparkSession, base: str) -> catchments.CatchmentStage:
+    return catchments.CatchmentStage(Tables(spark, base))
+
+
+def network_check(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).invalid
+
+
+def snap_sites_to_reaches(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).snapped
+
+
+def upstream_reaches(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).upstream
+
+
+def site_tree(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).network.site_tree
+
+
+def sites_in_cells(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).in_cells
+
+
+def catchment_areas(spark: SparkSession, base: str) -> DataFrame:
+    c = _catch(spark, base)
+    return catchments.catchment_areas(c.upstream, c.t.reaches)
+
+
+def consented_waps(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).consented
+
+
+def upstream_takes(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).takes
+
+
+def site_allocations(spark: SparkSession, base: str) -> DataFrame:
+    return _catch(spark, base).allocations
+
+
+def _usage(spark: SparkSession, base: str) -> usage.UsageStage:
+    return usage.UsageStage(Tables(spark, base))
+
+
+def meter_monthly_usage(spark: SparkSession, base: str) -> DataFrame:
+    return _usage(spark, base).meter_monthly
+
+
+def monthly_allocation_usage(spark: SparkSession, base: str) -> DataFrame:
+    return _usage(spark, base).mau
+
+
+def water_year_totals(spark: SparkSession, base: str) -> DataFrame:
+    return _usage(spark, base).wyt
+
+
+def usage_ratios(spark: SparkSession, base: str) -> DataFrame:
+    return _usage(spark, base).ratios
+
+
+def peer_ratios(spark: SparkSession, base: str) -> DataFrame:
+    return _usage(spark, base).peers
+
+
+def impute_usage(spark: SparkSession, base: str) -> DataFrame:
+    return _usage(spark, base).imputed
+
+
+def monthly_usage_rate(spark: SparkSession, base: str) -> DataFrame:
+    return _usage(spark, base).rates
+
+
+def imputation_levels(spark: SparkSession, base: str) -> DataFrame:
+    return usage.imputation_levels(_usage(spark, base).imputed)
+
+
+def usage_by_zone_water_year(spark: SparkSession, base: str) -> DataFrame:
+    return usage.usage_by_zone_water_year(_usage(spark, base).imputed)
+
+
+def catchment_outline(spark: SparkSession, base: str) -> DataFrame:
+    c = _catch(spark, base)
+    return catchments.catchment_outline(c.upstream, c.t.reaches)
+
+
+def _nat(spark: SparkSession, base: str) -> naturalise.NaturalisationStage:
+    return naturalise.NaturalisationStage(Tables(spark, base))
+
+
+def usage_estimation(spark: SparkSession, base: str) -> DataFrame:
+    return _nat(spark, base).usage.rates
+
+
+def site_monthly_allocation_usage(spark: SparkSession, base: str) -> DataFrame:
+    n = _nat(spark, base)
+    return naturalise.site_monthly_allocation_usage(n.takes, n.usage.imputed)
+
+
+def mid_month_knots(spark: SparkSession, base: str) -> DataFrame:
+    return _nat(spark, base).knots
+
+
+def daily_usage_rate(spark: SparkSession, base: str) -> DataFrame:
+    return _nat(spark, base).daily
+
+
+def site_daily_usage(spark: SparkSession, base: str) -> DataFrame:
+    return _nat(spark, base).site_usage
+
+
+def natural_flow_report(spark: SparkSession, base: str) -> DataFrame:
+    return naturalise.natural_flow_report(_nat(spark, base).natural)
+
+
+def naturalisation(spark: SparkSession, base: str) -> DataFrame:
+    """The staged job in a fresh run folder under the shared checkpoint folder."""
+    root = work_dir(spark, "naturalisation")
+    return workflow.run_naturalisation(Tables(spark, base), root, datetime.date.today())
+
+
+def naturalisation_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """The staged job run twice on one run folder: the second run reuses every complete stage."""
+    root = work_dir(spark, "naturalisation")
+    t = Tables(spark, base)
+    run_date = datetime.date.today()
+    workflow.run_naturalisation(t, root, run_date, write_reports=False)
+    return workflow.run_naturalisation(t, root, run_date)
