@@ -11,7 +11,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.plans import catchments, flows, naturalise, usage, workflow
+from tributary.plans import catchments, climate, flows, naturalise, usage, workflow
 from tributary.session import work_dir
 from tributary.sources.tables import Tables
 
@@ -213,3 +213,47 @@ def naturalisation_rerun(spark: SparkSession, base: str) -> DataFrame:
     run_date = datetime.date.today()
     workflow.run_naturalisation(t, root, run_date, write_reports=False)
     return workflow.run_naturalisation(t, root, run_date)
+
+
+def _climate(spark: SparkSession, base: str) -> climate.ClimateStage:
+    return climate.ClimateStage(Tables(spark, base))
+
+
+def stations_in_box(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).stations
+
+
+def met_availability(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).availability
+
+
+def standardise_met(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).standardised
+
+
+def monthly_first(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).first
+
+
+def monthly_met(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).monthly
+
+
+def station_eto(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).eto
+
+
+def project_stations(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).projected
+
+
+def zone_centroids(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).centroids
+
+
+def zone_eto_linear(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).zone_eto("linear")
+
+
+def zone_eto(spark: SparkSession, base: str) -> DataFrame:
+    return _climate(spark, base).zone_eto("cubic")
