@@ -35,7 +35,7 @@ def stations_in_box(met_stations: DataFrame, box: dict = P.STATION_BOX) -> DataF
     )
 
 
-def _property_table(spark) -> DataFrame:
+def property_table(spark) -> DataFrame:
     """The seven evapotranspiration inputs: (property, variable, scale); scale NULL for the sunshine total."""
     return spark.createDataFrame(
         [(p, v, s) for p, v, s in P.MET_PROPERTIES], "property string, variable string, scale double"
@@ -44,7 +44,7 @@ def _property_table(spark) -> DataFrame:
 
 def met_availability(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """(station, property, first_time, last_time, months) of the inputs each selected station reports."""
-    props = F.broadcast(_property_table(obs.sparkSession).select("property"))
+    props = F.broadcast(property_table(obs.sparkSession).select("property"))
     o = obs.join(stations.select("station"), "station", "left_semi").join(props, "property", "left_semi")
     month = F.when(nan_to_null("value").isNotNull(), F.last_day(F.to_date("time")))
     return o.groupBy("station", "property").agg(
@@ -56,7 +56,7 @@ def met_availability(obs: DataFrame, stations: DataFrame) -> DataFrame:
 
 def standardise_met(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """(station, variable, time, value) in standard names and units, exact repeats once."""
-    props = F.broadcast(_property_table(obs.sparkSession))
+    props = F.broadcast(property_table(obs.sparkSession))
     o = obs.join(stations.select("station"), "station", "left_semi").distinct().join(props, "property")
     v = nan_to_null("value")
     value = F.when(F.col("scale").isNull(), v / days_in_month(F.to_date("time"))).otherwise(v * F.col("scale"))

@@ -11,9 +11,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.plans import catchments, climate, flows, naturalise, usage, workflow
+from tributary.plans import catalogue, catchments, climate, flows, naturalise, usage, workflow
 from tributary.session import work_dir
+from tributary.sources import landing
+from tributary.sources.meters import MeterReadingStore
 from tributary.sources.tables import Tables
+from tributary.streaming import jobs
 
 
 def _flow(spark: SparkSession, base: str) -> flows.FlowStage:
@@ -257,3 +260,48 @@ def zone_eto_linear(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_eto(spark: SparkSession, base: str) -> DataFrame:
     return _climate(spark, base).zone_eto("cubic")
+
+
+def catalogue_check(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return catalogue.catalogue_check(t.series_summary, t.daily_values)
+
+
+def ingest_daily_values(spark: SparkSession, base: str) -> DataFrame:
+    """Land the daily values into a fresh folder under the shared checkpoint folder."""
+    t = Tables(spark, base)
+    return landing.ingest_daily_values(spark, base, t.dataset_types, work_dir(spark, "ingest_daily_values"))
+
+
+def load_consents(spark: SparkSession, base: str) -> DataFrame:
+    return landing.load_consents(spark, base, work_dir(spark, "load_consents"))
+
+
+def ingest_meter_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the meter readings as one load into a fresh store."""
+    store = MeterReadingStore(spark, work_dir(spark, "meter_readings"))
+    store.merge(Tables(spark, base).meter_readings)
+    return store.current()
+
+
+def daily_values_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "daily_values_stream")
+    t = Tables(spark, base)
+    src = jobs.read_stream(spark, base, "daily_values")
+    jobs.start_daily_values_stream(spark, src, t.dataset_types, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out/daily_values").select("site", "dataset_id", "date", "value", "year")
+
+
+def meter_usage_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "meter_usage_stream")
+    src = jobs.read_stream(spark, base, "meter_readings")
+    jobs.start_meter_usage_stream(spark, src, f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    return MeterReadingStore(spark, f"{root}/store").monthly()
+
+
+def met_monthly_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "met_monthly_stream")
+    stations = _climate(spark, base).stations
+    src = jobs.read_stream(spark, base, "met_observations")
+    jobs.start_met_monthly_stream(spark, src, stations, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return jobs.met_monthly_table(spark, f"{root}/out")
