@@ -305,3 +305,8 @@ def met_monthly_stream(spark: SparkSession, base: str) -> DataFrame:
     src = jobs.read_stream(spark, base, "met_observations")
     jobs.start_met_monthly_stream(spark, src, stations, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return jobs.met_monthly_table(spark, f"{root}/out")
+
+
+def natural_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Natural flow as one lazy plan, without writing stage tables."""
+    return _nat(spark, base).natural
