@@ -20,6 +20,7 @@ from tributary.operators.network import invalid_reaches, upstream_closure
 from tributary.operators.outline import merge_outlines
 from tributary.operators.spatial import line_segments, nearest_segments, points_in_polygons
 from tributary.plans.flows import requested_sites
+from tributary.session import cut_lineage
 from tributary.sources.tables import Tables
 
 # Grid cell sides in metres: about the width of a network cell, and the
@@ -151,7 +152,7 @@ class CatchmentStage:
 
     @cached_property
     def requested(self) -> DataFrame:
-        return requested_sites(self.t.site_list, self.t.sites)
+        return cut_lineage(requested_sites(self.t.site_list, self.t.sites))
 
     @cached_property
     def invalid(self) -> DataFrame:
@@ -179,7 +180,7 @@ class CatchmentStage:
 
     @cached_property
     def takes(self) -> DataFrame:
-        return upstream_takes(self.upstream, self.in_cells, self.consented, self.t.sites)
+        return cut_lineage(upstream_takes(self.upstream, self.in_cells, self.consented, self.t.sites))
 
     @cached_property
     def allocations(self) -> DataFrame:

@@ -23,6 +23,7 @@ from tributary.functions.numeric import nan_to_null
 from tributary.functions.projection import transverse_mercator
 from tributary.operators.interpolation import interpolate_points
 from tributary.operators.timeseries import fill_monthly_gaps
+from tributary.session import cut_lineage
 from tributary.sources.tables import Tables
 
 
@@ -192,11 +193,11 @@ class ClimateStage:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return monthly_met(self.first, self.stations)
+        return cut_lineage(monthly_met(self.first, self.stations))
 
     @cached_property
     def eto(self) -> DataFrame:
-        return station_eto(self.monthly)
+        return cut_lineage(station_eto(self.monthly))
 
     @cached_property
     def projected(self) -> DataFrame:

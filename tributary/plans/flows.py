@@ -20,6 +20,7 @@ from tributary.functions.numeric import nan_to_null, positive_or_null, replace_n
 from tributary.operators.regression import fit_pair, fit_single
 from tributary.operators.spatial import distance_join
 from tributary.operators.timeseries import fill_gaps, keep_complete, observed_axis
+from tributary.session import cut_lineage
 from tributary.sources.tables import Tables
 
 WS_TRIM = r"^\s+|\s+$"
@@ -304,7 +305,13 @@ def wide_report(long: DataFrame, measures: list[str], site_col: str = "site", da
 
 
 class FlowStage:
-    """All flow-estimation intermediates for one set of input tables."""
+    """All flow-estimation intermediates for one set of input tables.
+
+    Results used by several later steps (the scanned values, the complete
+    recorder series, the gauging pairs and the chosen models) are
+    materialised once in the shared checkpoint folder when first needed,
+    so each is computed once and later plans start from stored data.
+    """
 
     def __init__(
         self,
@@ -336,7 +343,9 @@ class FlowStage:
 
     @cached_property
     def scan(self) -> DataFrame:
-        return series_scan(self.t.daily_values, self.rec_datasets, self.split, self.classified, self.start, self.end)
+        return cut_lineage(
+            series_scan(self.t.daily_values, self.rec_datasets, self.split, self.classified, self.start, self.end)
+        )
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -344,7 +353,7 @@ class FlowStage:
 
     @cached_property
     def rec_flows(self) -> DataFrame:
-        return recorder_flows(self.filled)
+        return cut_lineage(recorder_flows(self.filled))
 
     @cached_property
     def in_range(self) -> DataFrame:
@@ -352,7 +361,7 @@ class FlowStage:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return pair_gaugings(self.in_range, self.scan, self.rec_flows)
+        return cut_lineage(pair_gaugings(self.in_range, self.scan, self.rec_flows))
 
     @cached_property
     def fit1(self) -> DataFrame:
@@ -364,7 +373,7 @@ class FlowStage:
 
     @cached_property
     def models(self) -> DataFrame:
-        return best_flow_model(self.fit1, self.fit2)
+        return cut_lineage(best_flow_model(self.fit1, self.fit2))
 
     @cached_property
     def predicted(self) -> DataFrame:

@@ -18,6 +18,7 @@ from tributary.operators.timeseries import pchip_daily
 from tributary.plans.catchments import CatchmentStage
 from tributary.plans.flows import FlowStage, wide_report
 from tributary.plans.usage import UsageStage, peer_waps
+from tributary.session import cut_lineage
 from tributary.sources.tables import Tables
 
 
@@ -100,7 +101,7 @@ class NaturalisationStage:
 
     @cached_property
     def knots(self) -> DataFrame:
-        return mid_month_knots(self.usage.rates, self.takes)
+        return cut_lineage(mid_month_knots(self.usage.rates, self.takes))
 
     @cached_property
     def daily(self) -> DataFrame:

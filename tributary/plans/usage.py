@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tributary import params as P
 from tributary.functions.calendar import in_season, seconds_in_month, water_year
 from tributary.functions.numeric import nan_to_null, safe_divide
+from tributary.session import cut_lineage
 from tributary.sources.tables import Tables
 
 
@@ -294,7 +295,12 @@ def peer_waps(takes: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 class UsageStage:
-    """Usage intermediates for one set of input tables, optionally limited to peer WAPs."""
+    """Usage intermediates for one set of input tables, optionally limited to peer WAPs.
+
+    The ratio table (read by the peer means and the imputation) and the
+    imputed table (read by every usage report) are materialised once in
+    the shared checkpoint folder.
+    """
 
     def __init__(
         self,
@@ -326,7 +332,7 @@ class UsageStage:
 
     @cached_property
     def ratios(self) -> DataFrame:
-        return usage_ratios(self.wyt, self.t.sites)
+        return cut_lineage(usage_ratios(self.wyt, self.t.sites))
 
     @cached_property
     def peers(self) -> DataFrame:
@@ -334,7 +340,7 @@ class UsageStage:
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return impute_usage(self.ratios, self.peers)
+        return cut_lineage(impute_usage(self.ratios, self.peers))
 
     @cached_property
     def rates(self) -> DataFrame:

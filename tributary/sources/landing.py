@@ -48,7 +48,7 @@ def ingest_daily_values(spark: SparkSession, src_base: str, dataset_types: DataF
     """
     raw = read_table(spark, src_base, "daily_values")
     good, bad = land_daily_values(raw, dataset_types)
-    good.write.mode("overwrite").partitionBy("year").parquet(f"{out_root}/daily_values")
+    good.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(f"{out_root}/daily_values")
     bad.write.mode("overwrite").parquet(f"{out_root}/daily_values_quarantine")
     return spark.read.parquet(f"{out_root}/daily_values").select(*DAILY_VALUE_COLUMNS, "year")
 

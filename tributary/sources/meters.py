@@ -11,7 +11,9 @@ Layout under one root folder, every table partitioned by the reading's
   row for every (WAP, month) that has any winner, so that a month whose
   readings were all withdrawn is rewritten too.
 
-A merge appends the load's new versions, then recomputes the derived
+The months a load touches (at most one per calendar month, so a small,
+bounded list) are collected once and drive partition pruning. A merge
+appends the load's new versions, then recomputes the derived
 tables for the months the load touches only, replacing those month
 partitions (every touched month has a winner, so its partition is always
 rewritten). The winner is decided from all versions of a reading, so
@@ -53,10 +55,13 @@ class MeterReadingStore:
             .withColumn("month", reading_month())
         )
         key = ["meter_id", "reading_time", "loaded_at"]
+        months = self.spark.createDataFrame(
+            load.select(reading_month().alias("month")).distinct().collect(), "month date"
+        )
         if self._exists("versions"):
-            versions = versions.join(self.read("versions").select(*key), key, "left_anti")
-        versions.write.mode("append").partitionBy("month").parquet(self._path("versions"))
-        months = load.select(reading_month().alias("month")).distinct()
+            stored = self.read("versions").join(F.broadcast(months), "month", "left_semi")
+            versions = versions.join(stored.select(*key, "month"), [*key, "month"], "left_anti")
+        versions.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(self._path("versions"))
         self._refresh(months)
 
     def _refresh(self, months: DataFrame) -> None:
@@ -70,7 +75,8 @@ class MeterReadingStore:
         )
         for table, df in (("winners", winners), ("monthly", monthly)):
             (
-                df.write.mode("overwrite")
+                df.hint("rebalance", "month")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("month")
                 .parquet(self._path(table))

@@ -42,6 +42,8 @@ def _append_new(df: DataFrame, path: str, key: list[str], partition_by: str | No
     spark = df.sparkSession
     if _exists(spark, path):
         df = df.join(spark.read.parquet(path).select(*key).distinct(), key, "left_anti")
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(partition_by)
