@@ -124,7 +124,8 @@ def test_naturalisation_restart_reuses_complete_stages(spark, data_root, scratch
     again = run_naturalisation(t, scratch, run)
     assert_same_rows(rows_of(again.toPandas(), cols), want, "restart")
     assert_same_rows(rows_of(other.toPandas(), cols), want, "other run date")
-    dated = spark.read.parquet(f"{scratch}/natural_flow").groupBy("run_date").count().collect()
+    dated = spark.read.parquet(f"{scratch}/requested_sites").groupBy("run_date").count().collect()
     assert sorted(r.run_date for r in dated) == [20200102, 20200103]
+    assert len({r["count"] for r in dated}) == 1
     nat = again.collect()
     assert all(r.nat_flow >= r.flow for r in nat)
