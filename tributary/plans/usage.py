@@ -98,12 +98,13 @@ def monthly_allocation_usage(
 ) -> DataFrame:
     """(wap, water_use, month, allo, restr_allo, usage) over the months ending in the period.
 
-    ``waps`` (one column ``wap``) optionally limits the WAPs reported; shares
-    still divide each consent's volume over all of its WAPs.
+    ``waps`` (one column ``wap``) optionally limits the computation to those
+    WAPs: other WAPs are ignored from the start, so a consent's volume is
+    shared among its listed WAPs only.
     """
-    c = _consent_rows(consents)
     if waps is not None:
-        c = c.join(waps.select("wap").distinct(), "wap", "left_semi")
+        consents = consents.join(waps.select("wap").distinct(), "wap", "left_semi")
+    c = _consent_rows(consents)
     p_start = F.trunc(F.lit(start), "month")
     p_end = F.lit(end)
     first = F.greatest(F.trunc("from_date", "month"), p_start)
