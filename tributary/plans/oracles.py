@@ -335,6 +335,115 @@ HAVING max(CASE WHEN variable = 'tmax' THEN value END) IS NOT NULL
 """
 
 
+
+# Catchment chain: validity by a recursive downstream walk, nearest segment
+# by brute force, upstream closure by a recursive upstream walk, and the
+# even-odd test over every (site, cell) pair.
+CATCH_CTES = f"""
+walk(start, cur, steps, visited) AS (
+  SELECT reach_id, reach_id, 0, [reach_id] FROM reaches
+  UNION ALL
+  SELECT w.start, r.downstream_id, w.steps + 1, list_append(w.visited, r.downstream_id)
+  FROM walk w JOIN reaches r ON r.reach_id = w.cur
+  WHERE r.downstream_id IS NOT NULL AND NOT list_contains(w.visited, r.downstream_id)
+),
+last_node AS (SELECT start, arg_max(cur, steps) AS cur FROM walk GROUP BY start),
+bad AS (
+  SELECT l.start AS reach_id FROM last_node l LEFT JOIN reaches r ON r.reach_id = l.cur
+  WHERE r.reach_id IS NULL OR r.downstream_id IS NOT NULL
+),
+req AS (
+  SELECT DISTINCT t.site, s.x, s.y
+  FROM (SELECT regexp_replace(site, '^\\s+|\\s+$', '', 'g') AS site FROM site_list) t
+  JOIN sites s ON s.site = t.site
+  WHERE t.site <> ''
+),
+valid AS (SELECT * FROM reaches WHERE reach_id NOT IN (SELECT reach_id FROM bad) AND len(geometry) > 0),
+seg_idx AS (SELECT reach_id, geometry, unnest(range(1, greatest(len(geometry), 2))) AS i FROM valid),
+segs AS (
+  SELECT reach_id, geometry[i].x AS ax, geometry[i].y AS ay,
+         geometry[CASE WHEN len(geometry) = 1 THEN 1 ELSE i + 1 END].x AS bx,
+         geometry[CASE WHEN len(geometry) = 1 THEN 1 ELSE i + 1 END].y AS by_
+  FROM seg_idx
+),
+seg_t AS (
+  SELECT q.site, q.x, q.y, s.*,
+         CASE WHEN (s.bx - s.ax) ^ 2 + (s.by_ - s.ay) ^ 2 > 0
+              THEN greatest(0.0, least(1.0, ((q.x - s.ax) * (s.bx - s.ax) + (q.y - s.ay) * (s.by_ - s.ay))
+                                             / ((s.bx - s.ax) ^ 2 + (s.by_ - s.ay) ^ 2)))
+              ELSE 0.0 END AS t
+  FROM req q CROSS JOIN segs s WHERE q.x IS NOT NULL AND q.y IS NOT NULL
+),
+seg_d AS (
+  SELECT site, reach_id,
+         sqrt((x - (ax + t * (bx - ax))) ^ 2 + (y - (ay + t * (by_ - ay))) ^ 2) AS d
+  FROM seg_t
+),
+snapped AS (SELECT site, arg_min(reach_id, (d, reach_id)) AS reach_id, min(d) AS distance FROM seg_d GROUP BY site),
+up(site, reach_id, depth) AS (
+  SELECT site, reach_id, 0 FROM snapped
+  UNION ALL
+  SELECT u.site, r.reach_id, u.depth + 1 FROM up u JOIN reaches r ON r.downstream_id = u.reach_id
+),
+in_cells AS (
+  SELECT s.site, r.reach_id
+  FROM sites s CROSS JOIN reaches r
+  WHERE s.x IS NOT NULL AND s.y IS NOT NULL AND r.cell IS NOT NULL AND len(r.cell) > 0
+    AND list_sum(list_transform(r.cell, lambda ring: coalesce(list_sum(list_transform(range(1, len(ring) + 1), lambda i:
+      CASE WHEN ((ring[i].y > s.y) <> (ring[i % len(ring) + 1].y > s.y))
+             AND CASE WHEN ring[i % len(ring) + 1].y > ring[i].y
+                      THEN (s.x - ring[i].x) * (ring[i % len(ring) + 1].y - ring[i].y)
+                           < (s.y - ring[i].y) * (ring[i % len(ring) + 1].x - ring[i].x)
+                      ELSE (s.x - ring[i].x) * (ring[i % len(ring) + 1].y - ring[i].y)
+                           > (s.y - ring[i].y) * (ring[i % len(ring) + 1].x - ring[i].x) END
+           THEN 1 ELSE 0 END)), 0))) % 2 = 1
+),
+consented AS (SELECT DISTINCT wap FROM consents WHERE status IN {CONSENT_STATUS_LIST}),
+takes AS (
+  SELECT p.site, p.wap, s.zone_group, s.zone, s.x, s.y
+  FROM (SELECT DISTINCT u.site, c.site AS wap FROM up u JOIN in_cells c ON c.reach_id = u.reach_id
+        WHERE c.site IN (SELECT wap FROM consented)) p
+  JOIN sites s ON s.site = p.wap
+)
+"""
+SNAP_SITES_TO_REACHES = f"WITH RECURSIVE {CATCH_CTES} SELECT * FROM snapped"
+UPSTREAM_REACHES = f"WITH RECURSIVE {CATCH_CTES} SELECT * FROM up"
+SITES_IN_CELLS = f"WITH RECURSIVE {CATCH_CTES} SELECT * FROM in_cells"
+UPSTREAM_TAKES = f"WITH RECURSIVE {CATCH_CTES} SELECT * FROM takes"
+SITE_ALLOCATIONS = f"""WITH RECURSIVE {CATCH_CTES}
+SELECT DISTINCT t.site, c.consent_id, c.wap, c.status, c.water_use, c.from_date, c.to_date,
+       c.from_month, c.to_month, c.daily_volume
+FROM takes t JOIN consents c ON c.wap = t.wap
+WHERE c.status IN {CONSENT_STATUS_LIST} AND c.from_date <= DATE '2018-06-30'
+  AND (c.to_date IS NULL OR c.to_date >= DATE '2007-07-31')
+"""
+CATCHMENT_AREAS = f"""WITH RECURSIVE {CATCH_CTES},
+areas AS (
+  SELECT reach_id, CASE WHEN cell IS NULL OR len(cell) = 0 THEN 0.0 ELSE
+    list_sum(list_transform(range(1, len(cell) + 1), lambda k: (CASE WHEN k = 1 THEN 1 ELSE -1 END) * abs(
+      list_sum(list_transform(range(1, len(cell[k]) + 1), lambda i:
+        cell[k][i].x * cell[k][i % len(cell[k]) + 1].y - cell[k][i % len(cell[k]) + 1].x * cell[k][i].y)) / 2)))
+  END AS area
+  FROM reaches
+)
+SELECT u.site, count(*) AS reaches, sum(a.area) / 1e6 AS area_km2 FROM up u JOIN areas a USING (reach_id) GROUP BY u.site
+"""
+SITE_TREE = f"""WITH RECURSIVE {CATCH_CTES},
+down(site, start, cur, steps) AS (
+  SELECT s.site, s.reach_id, r.downstream_id, 1 FROM snapped s JOIN reaches r ON r.reach_id = s.reach_id
+  WHERE r.downstream_id IS NOT NULL
+  UNION ALL
+  SELECT d.site, d.start, r.downstream_id, d.steps + 1 FROM down d JOIN reaches r ON r.reach_id = d.cur
+  WHERE r.downstream_id IS NOT NULL AND d.cur NOT IN (SELECT reach_id FROM snapped)
+),
+first_hit AS (
+  SELECT d.site, min(d.steps) AS steps FROM down d WHERE d.cur IN (SELECT reach_id FROM snapped) GROUP BY d.site
+)
+SELECT f.site, s.site AS downstream_site, CAST(f.steps AS INTEGER) AS steps
+FROM first_hit f JOIN down d ON d.site = f.site AND d.steps = f.steps JOIN snapped s ON s.reach_id = d.cur
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query with a statement here."""
     return {
@@ -371,4 +480,11 @@ def oracle_queries() -> dict[str, str]:
         "monthly_first": MONTHLY_FIRST,
         "met_monthly_stream": MONTHLY_FIRST,
         "monthly_met": MONTHLY_MET,
+        "snap_sites_to_reaches": SNAP_SITES_TO_REACHES,
+        "upstream_reaches": UPSTREAM_REACHES,
+        "sites_in_cells": SITES_IN_CELLS,
+        "upstream_takes": UPSTREAM_TAKES,
+        "site_allocations": SITE_ALLOCATIONS,
+        "catchment_areas": CATCHMENT_AREAS,
+        "site_tree": SITE_TREE,
     }
