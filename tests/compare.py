@@ -25,6 +25,8 @@ def duck_result(base: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -65,6 +67,10 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def _same(a, b, rel=1e-7, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and all(
+            _same(x, y, rel, abs_tol) for x, y in zip(a, b)
+        )
     if isinstance(a, float) or isinstance(b, float):
         try:
             fa, fb = float(a), float(b)

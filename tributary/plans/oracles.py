@@ -104,7 +104,7 @@ FILL_GAPS = f"WITH {FLOW_CTES} SELECT site, date, flow, filled FROM filled"
 RECORDER_FLOWS = f"WITH {FLOW_CTES} SELECT site, date, flow, filled FROM rflows"
 RECORDERS_IN_RANGE = f"WITH {FLOW_CTES} SELECT * FROM in_range"
 PAIR_GAUGINGS = f"WITH {FLOW_CTES} SELECT * FROM pairs"
-FIT_ONE_RECORDER = f"""WITH {FLOW_CTES}
+FIT_ONE_SELECT = """
 SELECT site, recorder, n, intercept, slope, r2,
        CASE WHEN r2 >= 1 THEN 'Infinity'::DOUBLE ELSE r2 / ((1 - r2) / (n - 2)) END AS f
 FROM (
@@ -117,6 +117,7 @@ FROM (
   FROM pairs GROUP BY site, recorder
 ) WHERE n >= 8 AND vx > 0
 """
+FIT_ONE_RECORDER = f"WITH {FLOW_CTES} {FIT_ONE_SELECT}"
 
 CONSENT_STATUS_LIST = (
     "('Issued - Active', 'Terminated - Surrendered', 'Terminated - Expired', "
@@ -444,6 +445,82 @@ FROM first_hit f JOIN down d ON d.site = f.site AND d.steps = f.steps JOIN snapp
 """
 
 
+FLOW_TAIL = f"""
+fit2 AS (
+  SELECT site, recorder_1, recorder_2, n, my - b1 * m1 - b2 * m2 AS intercept, b1 AS slope_1, b2 AS slope_2,
+         CASE WHEN cyy = 0 THEN 1.0 ELSE (b1 * c1y + b2 * c2y) / cyy END AS r2
+  FROM (
+    SELECT *, (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) AS b1,
+              (c11 * c2y - c12 * c1y) / (c11 * c22 - c12 * c12) AS b2
+    FROM (
+      SELECT a.site, a.recorder AS recorder_1, b.recorder AS recorder_2, count(*) AS n,
+             var_pop(ln(a.recorded)) AS c11, var_pop(ln(b.recorded)) AS c22, var_pop(ln(a.gauged)) AS cyy,
+             covar_pop(ln(a.recorded), ln(b.recorded)) AS c12, covar_pop(ln(a.recorded), ln(a.gauged)) AS c1y,
+             covar_pop(ln(b.recorded), ln(a.gauged)) AS c2y,
+             avg(ln(a.recorded)) AS m1, avg(ln(b.recorded)) AS m2, avg(ln(a.gauged)) AS my
+      FROM pairs a JOIN pairs b ON a.site = b.site AND a.date = b.date AND a.recorder < b.recorder
+      GROUP BY a.site, a.recorder, b.recorder
+    ) WHERE n >= 8 AND c11 > 0 AND c22 > 0 AND c11 * c22 - c12 * c12 > 1e-12 * c11 * c22
+  )
+),
+fit2f AS (SELECT *, CASE WHEN r2 >= 1 THEN 'Infinity'::DOUBLE ELSE (r2 / 2) / ((1 - r2) / (n - 3)) END AS f FROM fit2),
+fit1 AS ({FIT_ONE_SELECT}),
+cands AS (
+  SELECT site, [recorder] AS predictors, [slope] AS slopes, intercept, r2, f, n, 1 AS k FROM fit1
+  UNION ALL
+  SELECT site, [recorder_1, recorder_2], [slope_1, slope_2], intercept, r2, f, n, 2 FROM fit2f
+),
+models AS (
+  SELECT site, predictors, slopes, intercept, r2, f, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY site ORDER BY f DESC, k, predictors) AS rn FROM cands
+  ) WHERE rn = 1
+),
+terms AS (
+  SELECT site, intercept, unnest(predictors) AS recorder, unnest(slopes) AS slope, len(predictors) AS nk FROM models
+),
+predicted AS (
+  SELECT t.site, f.date, greatest(0.0, exp(any_value(t.intercept) + sum(t.slope * ln(CASE WHEN f.flow <= 0 THEN 0.001 ELSE f.flow END)))) AS flow
+  FROM terms t JOIN rflows f ON f.site = t.recorder
+  GROUP BY t.site, f.date HAVING count(*) = any_value(t.nk)
+),
+estimation AS (
+  SELECT f.site, f.date, f.flow, 'recorded' AS source FROM rflows f JOIN split s ON s.site = f.site AND s.role = 'recorded'
+  UNION ALL
+  SELECT site, date, flow, 'predicted' FROM predicted
+),
+ids AS (
+  SELECT DISTINCT regexp_replace(site, '^\\s+|\\s+$', '', 'g') AS site FROM site_list
+  WHERE regexp_replace(site, '^\\s+|\\s+$', '', 'g') <> ''
+),
+gcount AS (
+  SELECT site, count(DISTINCT date) AS gaugings FROM (
+    SELECT v.site, v.dataset_id, v.date, avg(v.value) AS value FROM (
+      SELECT DISTINCT site, dataset_id, date, value FROM daily_values
+      WHERE dataset_id IN (SELECT dataset_id FROM cls WHERE kind = 'manual')
+        AND value IS NOT NULL AND NOT isnan(value) AND date BETWEEN {PERIOD}) v
+    GROUP BY ALL) WHERE value > 0 GROUP BY site
+),
+status AS (
+  SELECT i.site,
+    CASE WHEN s.site IS NULL THEN 'unknown_site'
+         WHEN sp.role = 'recorded' AND i.site IN (SELECT site FROM rflows) THEN 'recorded'
+         WHEN sp.role = 'recorded' THEN 'recorder_incomplete'
+         WHEN i.site IN (SELECT site FROM models) THEN 'predicted'
+         WHEN s.x IS NULL OR s.y IS NULL THEN 'no_coordinates'
+         WHEN i.site NOT IN (SELECT site FROM in_range) THEN 'no_recorder_in_range'
+         ELSE 'too_few_gaugings' END AS status,
+    coalesce(g.gaugings, 0) AS gaugings
+  FROM ids i LEFT JOIN sites s ON s.site = i.site LEFT JOIN split sp ON sp.site = i.site
+  LEFT JOIN gcount g ON g.site = i.site
+)
+"""
+FIT_TWO_RECORDERS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM fit2f"
+BEST_FLOW_MODEL = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM models"
+PREDICT_FLOWS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM predicted"
+FLOW_ESTIMATION = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM estimation"
+FLOW_STATUS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM status"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query with a statement here."""
     return {
@@ -487,4 +564,9 @@ def oracle_queries() -> dict[str, str]:
         "site_allocations": SITE_ALLOCATIONS,
         "catchment_areas": CATCHMENT_AREAS,
         "site_tree": SITE_TREE,
+        "fit_two_recorders": FIT_TWO_RECORDERS,
+        "best_flow_model": BEST_FLOW_MODEL,
+        "predict_flows": PREDICT_FLOWS,
+        "flow_estimation": FLOW_ESTIMATION,
+        "flow_status": FLOW_STATUS,
     }
