@@ -353,7 +353,7 @@ bad AS (
   SELECT l.start AS reach_id FROM last_node l LEFT JOIN reaches r ON r.reach_id = l.cur
   WHERE r.reach_id IS NULL OR r.downstream_id IS NOT NULL
 ),
-req AS (
+creq AS (
   SELECT DISTINCT t.site, s.x, s.y
   FROM (SELECT regexp_replace(site, '^\\s+|\\s+$', '', 'g') AS site FROM site_list) t
   JOIN sites s ON s.site = t.site
@@ -373,7 +373,7 @@ seg_t AS (
               THEN greatest(0.0, least(1.0, ((q.x - s.ax) * (s.bx - s.ax) + (q.y - s.ay) * (s.by_ - s.ay))
                                              / ((s.bx - s.ax) ^ 2 + (s.by_ - s.ay) ^ 2)))
               ELSE 0.0 END AS t
-  FROM req q CROSS JOIN segs s WHERE q.x IS NOT NULL AND q.y IS NOT NULL
+  FROM creq q CROSS JOIN segs s WHERE q.x IS NOT NULL AND q.y IS NOT NULL
 ),
 seg_d AS (
   SELECT site, reach_id,
@@ -521,6 +521,80 @@ FLOW_ESTIMATION = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM estimation"
 FLOW_STATUS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM status"
 
 
+PEER_USAGE_CTES = (
+    USAGE_CTES.replace(
+        "FROM current_readings GROUP BY ALL",
+        "FROM current_readings WHERE wap IN (SELECT wap FROM peer_waps) GROUP BY ALL",
+    ).replace(
+        "crows AS (SELECT DISTINCT * FROM consents)",
+        "crows AS (SELECT DISTINCT * FROM consents WHERE wap IN (SELECT wap FROM peer_waps))",
+    )
+)
+
+NAT_CTES = f"""
+{CATCH_CTES},
+peer_waps AS (
+  SELECT site AS wap FROM sites
+  WHERE zone_group IN (SELECT zone_group FROM takes WHERE zone_group IS NOT NULL)
+),
+{PEER_USAGE_CTES},
+rates AS (
+  SELECT wap, month, coalesce(sum(usage_filled), 0) / (day(last_day(month)) * 86400) AS usage_rate
+  FROM imputed GROUP BY wap, month
+),
+up_rates AS (SELECT * FROM rates WHERE wap IN (SELECT wap FROM takes)),
+knots AS (
+  SELECT wap, month - CAST(round_even(day(last_day(month)) / 2, 0) AS INTEGER) AS date, usage_rate AS rate, 'mid' AS kind
+  FROM up_rates
+  UNION ALL
+  SELECT wap, CAST(date_trunc('month', min(month)) AS DATE), arg_min(usage_rate, month), 'start' FROM up_rates GROUP BY wap
+  UNION ALL
+  SELECT wap, max(month), arg_max(usage_rate, month), 'end' FROM up_rates GROUP BY wap
+),
+kx AS (SELECT wap, rate AS y, datediff('day', DATE '1970-01-01', date) AS x FROM knots),
+kw AS (
+  SELECT *, lag(x) OVER w AS xp, lag(y) OVER w AS yp, lead(x) OVER w AS xn, lead(y) OVER w AS yn
+  FROM kx WINDOW w AS (PARTITION BY wap ORDER BY x)
+),
+ks AS (
+  SELECT *, CASE WHEN xp IS NULL OR xn IS NULL THEN 0.0
+                 WHEN ((y - yp) / (x - xp)) * ((yn - y) / (xn - x)) <= 0 THEN 0.0
+                 ELSE (3 * (xn - x) + 3 * (x - xp))
+                      / ((2 * (xn - x) + (x - xp)) / ((y - yp) / (x - xp)) + ((xn - x) + 2 * (x - xp)) / ((yn - y) / (xn - x)))
+            END AS d
+  FROM kw
+),
+kd AS (SELECT *, lead(d) OVER (PARTITION BY wap ORDER BY x) AS dn FROM ks),
+pdays AS (SELECT *, unnest(range(x, coalesce(xn, x + 1))) AS dayn FROM kd),
+daily AS (
+  SELECT wap, CAST(DATE '1970-01-01' + CAST(dayn AS INTEGER) AS DATE) AS date,
+         CASE WHEN xn IS NULL OR dayn = x THEN y
+              ELSE (2 * t * t * t - 3 * t * t + 1) * y + (t * t * t - 2 * t * t + t) * h * d
+                   + (3 * t * t - 2 * t * t * t) * yn + (t * t * t - t * t) * h * dn END AS rate
+  FROM (SELECT *, CAST(dayn - x AS DOUBLE) / (xn - x) AS t, xn - x AS h FROM pdays)
+),
+site_usage AS (
+  SELECT t.site, d.date, sum(d.rate) AS usage_rate
+  FROM (SELECT DISTINCT site, wap FROM takes) t JOIN daily d ON d.wap = t.wap GROUP BY t.site, d.date
+)
+"""
+USAGE_ESTIMATION = f"WITH RECURSIVE {NAT_CTES} SELECT * FROM rates"
+MID_MONTH_KNOTS = f"WITH RECURSIVE {NAT_CTES} SELECT * FROM knots"
+DAILY_USAGE_RATE = f"WITH RECURSIVE {NAT_CTES} SELECT * FROM daily"
+SITE_DAILY_USAGE = f"WITH RECURSIVE {NAT_CTES} SELECT * FROM site_usage"
+SITE_MONTHLY_ALLOCATION_USAGE = f"""WITH RECURSIVE {NAT_CTES},
+per_wap AS (
+  SELECT wap, month, sum(restr_allo) AS ra, coalesce(sum(usage_filled), 0) AS u FROM imputed GROUP BY wap, month
+)
+SELECT t.site, p.month, count(DISTINCT p.wap) AS waps, sum(p.ra) AS restr_allo, sum(p.u) AS usage
+FROM (SELECT DISTINCT site, wap FROM takes) t JOIN per_wap p ON p.wap = t.wap GROUP BY t.site, p.month
+"""
+NATURAL_FLOW = f"""WITH RECURSIVE {FLOW_CTES}, {FLOW_TAIL}, {NAT_CTES}
+SELECT e.site, e.date, e.flow, coalesce(u.usage_rate, 0) AS usage_rate, e.flow + coalesce(u.usage_rate, 0) AS nat_flow
+FROM estimation e LEFT JOIN site_usage u ON u.site = e.site AND u.date = e.date
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query with a statement here."""
     return {
@@ -569,4 +643,12 @@ def oracle_queries() -> dict[str, str]:
         "predict_flows": PREDICT_FLOWS,
         "flow_estimation": FLOW_ESTIMATION,
         "flow_status": FLOW_STATUS,
+        "usage_estimation": USAGE_ESTIMATION,
+        "mid_month_knots": MID_MONTH_KNOTS,
+        "daily_usage_rate": DAILY_USAGE_RATE,
+        "site_daily_usage": SITE_DAILY_USAGE,
+        "site_monthly_allocation_usage": SITE_MONTHLY_ALLOCATION_USAGE,
+        "natural_flow": NATURAL_FLOW,
+        "naturalisation": NATURAL_FLOW,
+        "naturalisation_rerun": NATURAL_FLOW,
     }
