@@ -17,7 +17,28 @@ from pyspark.sql import functions as F
 from tributary.session import cut_lineage
 
 
-def resolve_paths(edges: DataFrame, stops: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def _jump(state: DataFrame) -> DataFrame:
+    """Move every unresolved pointer to its pointer's pointer."""
+    todo = state.where(F.col("kind").isNull())
+    done = state.where(F.col("kind").isNotNull())
+    nxt = state.select(
+        F.col("reach_id").alias("ptr"),
+        F.col("ptr").alias("_ptr2"),
+        F.col("dist").alias("_dist2"),
+        F.col("kind").alias("_kind2"),
+    )
+    jumped = todo.drop("kind").join(nxt, "ptr").select(
+        "reach_id",
+        F.col("_ptr2").alias("ptr"),
+        (F.col("dist") + F.col("_dist2")).alias("dist"),
+        F.col("_kind2").alias("kind"),
+    )
+    return done.unionByName(jumped)
+
+
+def resolve_paths(
+    edges: DataFrame, stops: DataFrame | None = None, max_rounds: int = 64, jumps_per_round: int = 2
+) -> DataFrame:
     """Follow each reach downstream to its first terminal node.
 
     Terminals are the ``stops`` (a one-column DataFrame of reach ids), then
@@ -26,6 +47,10 @@ def resolve_paths(edges: DataFrame, stops: DataFrame | None = None, max_rounds:
     where ``target`` is the terminal reached after ``dist`` downstream moves
     and ``kind`` is 'stop', 'outlet' or 'dangling'; reaches whose path loops
     get kind 'cycle' and NULL target.
+
+    Each round applies ``jumps_per_round`` doublings before checkpointing,
+    so a path of length L needs about log2(L) / jumps_per_round rounds.
+    Jumping past a terminal is harmless: terminals point at themselves.
     """
     e = edges.select("reach_id", "downstream_id")
     ids = e.select(F.col("reach_id").alias("downstream_id"), F.lit(True).alias("_ds_exists"))
@@ -55,21 +80,9 @@ def resolve_paths(edges: DataFrame, stops: DataFrame | None = None, max_rounds:
     rounds = 0
     while pending > 0 and rounds < max_rounds:
         rounds += 1
-        todo = state.where(F.col("kind").isNull())
-        done = state.where(F.col("kind").isNotNull())
-        nxt = state.select(
-            F.col("reach_id").alias("ptr"),
-            F.col("ptr").alias("_ptr2"),
-            F.col("dist").alias("_dist2"),
-            F.col("kind").alias("_kind2"),
-        )
-        jumped = todo.drop("kind").join(nxt, "ptr").select(
-            "reach_id",
-            F.col("_ptr2").alias("ptr"),
-            (F.col("dist") + F.col("_dist2")).alias("dist"),
-            F.col("_kind2").alias("kind"),
-        )
-        state = cut_lineage(done.unionByName(jumped))
+        for _ in range(jumps_per_round):
+            state = _jump(state)
+        state = cut_lineage(state)
         still = state.where(F.col("kind").isNull()).count()
         if still == pending:
             break
