@@ -595,6 +595,28 @@ FROM estimation e LEFT JOIN site_usage u ON u.site = e.site AND u.date = e.date
 """
 
 
+ZONE_CENTROIDS = """
+WITH rings AS (
+  SELECT zone, zone_group, k, geometry[k] AS r
+  FROM (SELECT zone, zone_group, geometry, unnest(range(1, len(geometry) + 1)) AS k FROM zones)
+),
+ring_stats AS (
+  SELECT zone, zone_group, CASE WHEN k = 1 THEN 1 ELSE -1 END AS w,
+    list_sum(list_transform(range(1, len(r) + 1), lambda i:
+      r[i].x * r[i % len(r) + 1].y - r[i % len(r) + 1].x * r[i].y)) / 2 AS a,
+    list_sum(list_transform(range(1, len(r) + 1), lambda i:
+      (r[i].x + r[i % len(r) + 1].x) * (r[i].x * r[i % len(r) + 1].y - r[i % len(r) + 1].x * r[i].y))) AS mx,
+    list_sum(list_transform(range(1, len(r) + 1), lambda i:
+      (r[i].y + r[i % len(r) + 1].y) * (r[i].x * r[i % len(r) + 1].y - r[i % len(r) + 1].x * r[i].y))) AS my
+  FROM rings
+)
+SELECT zone, zone_group, sum(w * abs(a)) AS area,
+       sum(w * sign(a) * mx / 6) / sum(w * abs(a)) AS x,
+       sum(w * sign(a) * my / 6) / sum(w * abs(a)) AS y
+FROM ring_stats GROUP BY zone, zone_group
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query with a statement here."""
     return {
@@ -631,6 +653,7 @@ def oracle_queries() -> dict[str, str]:
         "monthly_first": MONTHLY_FIRST,
         "met_monthly_stream": MONTHLY_FIRST,
         "monthly_met": MONTHLY_MET,
+        "zone_centroids": ZONE_CENTROIDS,
         "snap_sites_to_reaches": SNAP_SITES_TO_REACHES,
         "upstream_reaches": UPSTREAM_REACHES,
         "sites_in_cells": SITES_IN_CELLS,
