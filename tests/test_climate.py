@@ -69,3 +69,37 @@ def test_interpolation_reproduces_planes_and_clamps(spark):
     neg = vals.withColumn("value", F.col("value") - 100)
     got = {r.key: r.value for r in interpolate_points(neg, targets, "linear", 0.0).collect()}
     assert got["in"] == 0.0
+
+
+def test_station_eto_fills_interior_months_and_uses_adjacent_months_for_g(spark):
+    import datetime as dt
+
+    from tributary.plans.climate import station_eto
+
+    def me(y, m):
+        return (dt.date(y + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1))
+
+    months = [me(2010, 1), me(2010, 2), me(2010, 3), me(2011, 1)]
+    rows = [("S", m, -44.0, 172.0, 20.0 + i, 10.0, None, 3.0, 6.0, None, 70.0) for i, m in enumerate(months)]
+    mm = spark.createDataFrame(
+        rows,
+        "station string, month date, lat double, lon double, tmax double, tmin double, ea double, "
+        "u10 double, n double, rs double, rh double",
+    )
+    out = {r.month: r for r in station_eto(mm).collect()}
+    assert len(out) == 13
+    known = [out[m] for m in months]
+    assert not any(r.filled for r in known)
+    for m in range(4, 13):
+        r = out[me(2010, m)]
+        assert r.filled
+        d0, d1 = me(2010, 3), me(2011, 1)
+        frac = (me(2010, m) - d0).days / (d1 - d0).days
+        want = known[2].eto_day + (known[3].eto_day - known[2].eto_day) * frac
+        assert abs(r.eto_day - want) < 1e-12
+        assert abs(r.eto_month - r.eto_day * me(2010, m).day) < 1e-12
+    # January 2011 has no adjacent months, so G is 0; February 2010 uses both neighbours.
+    alone = station_eto(mm.where(F.col("month") == me(2011, 1))).collect()[0]
+    assert abs(alone.eto_day - known[3].eto_day) < 1e-12
+    feb_alone = station_eto(mm.where(F.col("month") == me(2010, 2))).collect()[0]
+    assert feb_alone.eto_day != out[me(2010, 2)].eto_day
