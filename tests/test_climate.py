@@ -103,3 +103,42 @@ def test_station_eto_fills_interior_months_and_uses_adjacent_months_for_g(spark)
     assert abs(alone.eto_day - known[3].eto_day) < 1e-12
     feb_alone = station_eto(mm.where(F.col("month") == me(2010, 2))).collect()[0]
     assert feb_alone.eto_day != out[me(2010, 2)].eto_day
+
+
+def test_linear_interpolation_matches_brute_force_delaunay(spark):
+    import itertools
+
+    import numpy as np
+
+    rnd = np.random.default_rng(11)
+    pts = rnd.uniform(0, 100, size=(12, 2))
+    vals = rnd.uniform(0, 5, size=12)
+    targets = rnd.uniform(10, 90, size=(25, 2))
+
+    def brute(q):
+        # The Delaunay triangle holding q is the containing triangle with the least sum of lambda * distance^2.
+        best = None
+        for t in itertools.combinations(range(len(pts)), 3):
+            (ax, ay), (bx, by), (cx, cy) = pts[list(t)]
+            det = (by - cy) * (ax - cx) + (cx - bx) * (ay - cy)
+            if abs(det) < 1e-12:
+                continue
+            l1 = ((by - cy) * (q[0] - cx) + (cx - bx) * (q[1] - cy)) / det
+            l2 = ((cy - ay) * (q[0] - cx) + (ax - cx) * (q[1] - cy)) / det
+            lam = np.array([l1, l2, 1 - l1 - l2])
+            if lam.min() < -1e-12:
+                continue
+            score = float(lam @ ((pts[list(t)] - q) ** 2).sum(1))
+            if best is None or score < best[0]:
+                best = (score, float(lam @ vals[list(t)]))
+        return None if best is None else best[1]
+
+    v = spark.createDataFrame([(1, float(x), float(y), float(z)) for (x, y), z in zip(pts, vals)], "grp int, x double, y double, value double")
+    t = spark.createDataFrame([(1, i, float(x), float(y)) for i, (x, y) in enumerate(targets)], "grp int, key int, x double, y double")
+    got = {r.key: r.value for r in interpolate_points(v, t, "linear", None).collect()}
+    for i, q in enumerate(targets):
+        want = brute(q)
+        if want is None:
+            assert got[i] is None or math.isnan(got[i])
+        else:
+            assert abs(got[i] - want) < 1e-9, (i, got[i], want)
