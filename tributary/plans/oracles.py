@@ -617,6 +617,35 @@ FROM ring_stats GROUP BY zone, zone_group
 """
 
 
+# Transverse Mercator by the classic power series in longitude difference
+# (Snyder 1987, eqs. 8-9 to 8-10), an independent statement of the grid
+# coordinates: GRS80, central meridian 173, scale 0.9996, false easting
+# 1,600,000 m and false northing 10,000,000 m.
+_A, _F = 6378137.0, 1 / 298.257222101
+_E2 = _F * (2 - _F)
+_EP2 = _E2 / (1 - _E2)
+PROJECT_STATIONS = f"""
+WITH {MET_CTES},
+p AS (SELECT station, radians(lat) AS phi, radians(lon - 173.0) AS dl FROM box),
+q AS (
+  SELECT station, phi,
+         {_A} / sqrt(1 - {_E2} * sin(phi) ^ 2) AS nu,
+         tan(phi) ^ 2 AS t, {_EP2} * cos(phi) ^ 2 AS c, dl * cos(phi) AS aa,
+         {_A} * ((1 - {_E2} / 4 - 3 * {_E2 ** 2} / 64 - 5 * {_E2 ** 3} / 256) * phi
+                 - (3 * {_E2} / 8 + 3 * {_E2 ** 2} / 32 + 45 * {_E2 ** 3} / 1024) * sin(2 * phi)
+                 + (15 * {_E2 ** 2} / 256 + 45 * {_E2 ** 3} / 1024) * sin(4 * phi)
+                 - (35 * {_E2 ** 3} / 3072) * sin(6 * phi)) AS m
+  FROM p
+)
+SELECT station,
+       1600000 + 0.9996 * nu * (aa + (1 - t + c) * aa ^ 3 / 6
+                                + (5 - 18 * t + t ^ 2 + 72 * c - 58 * {_EP2}) * aa ^ 5 / 120) AS x,
+       10000000 + 0.9996 * (m + nu * tan(phi) * (aa ^ 2 / 2 + (5 - t + 9 * c + 4 * c ^ 2) * aa ^ 4 / 24
+                                + (61 - 58 * t + t ^ 2 + 600 * c - 330 * {_EP2}) * aa ^ 6 / 720)) AS y
+FROM q
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query with a statement here."""
     return {
@@ -654,6 +683,7 @@ def oracle_queries() -> dict[str, str]:
         "met_monthly_stream": MONTHLY_FIRST,
         "monthly_met": MONTHLY_MET,
         "zone_centroids": ZONE_CENTROIDS,
+        "project_stations": PROJECT_STATIONS,
         "snap_sites_to_reaches": SNAP_SITES_TO_REACHES,
         "upstream_reaches": UPSTREAM_REACHES,
         "sites_in_cells": SITES_IN_CELLS,
