@@ -646,6 +646,89 @@ FROM q
 """
 
 
+# FAO-56 monthly ETo per station: elevation 500 m, wind sensor at 10 m,
+# soil heat flux from adjacent calendar months, and forward-limited linear
+# gap filling (at most 10 missing months after each known month).
+STATION_ETO = f"""
+WITH {MET_CTES},
+mm AS (
+  SELECT m.station, m.month, b.lat,
+         max(CASE WHEN variable = 'tmax' THEN value END) AS tmax,
+         max(CASE WHEN variable = 'tmin' THEN value END) AS tmin,
+         max(CASE WHEN variable = 'ea' THEN value END) AS ea,
+         max(CASE WHEN variable = 'u10' THEN value END) AS u10,
+         max(CASE WHEN variable = 'n' THEN value END) AS n,
+         max(CASE WHEN variable = 'rs' THEN value END) AS rs,
+         max(CASE WHEN variable = 'rh' THEN value END) AS rh
+  FROM mfirst m JOIN box b ON b.station = m.station
+  GROUP BY m.station, m.month, b.lat
+  HAVING max(CASE WHEN variable = 'tmax' THEN value END) IS NOT NULL
+     AND max(CASE WHEN variable = 'tmin' THEN value END) IS NOT NULL
+),
+tt AS (
+  SELECT mm.*, (tmax + tmin) / 2 AS t, year(month) * 12 + month(month) AS mi,
+         radians(lat) AS phi, dayofyear(make_date(year(month), month(month), 15)) AS j
+  FROM mm
+),
+adj AS (
+  SELECT a.*, p.t AS tp, n_.t AS tn FROM tt a
+  LEFT JOIN tt p ON p.station = a.station AND p.mi = a.mi - 1
+  LEFT JOIN tt n_ ON n_.station = a.station AND n_.mi = a.mi + 1
+),
+terms AS (
+  SELECT *,
+    0.6108 * exp(17.27 * tmax / (tmax + 237.3)) AS etx, 0.6108 * exp(17.27 * tmin / (tmin + 237.3)) AS etn,
+    0.6108 * exp(17.27 * t / (t + 237.3)) AS et,
+    1 + 0.033 * cos(2 * pi() * j / 365) AS dr, 0.409 * sin(2 * pi() * j / 365 - 1.39) AS dec,
+    CASE WHEN tp IS NOT NULL AND tn IS NOT NULL THEN 0.07 * (tn - tp)
+         WHEN tp IS NOT NULL THEN 0.14 * (t - tp) ELSE 0.0 END AS g,
+    0.000665 * 101.3 * pow((293 - 0.0065 * 500) / 293, 5.26) AS gamma
+  FROM adj
+),
+rad AS (
+  SELECT *, acos(greatest(-1.0, least(1.0, -tan(phi) * tan(dec)))) AS ws FROM terms
+),
+rad2 AS (
+  SELECT *, 24 * 60 / pi() * 0.0820 * dr * (ws * sin(phi) * sin(dec) + cos(phi) * cos(dec) * sin(ws)) AS ra,
+         24 * ws / pi() AS daylight FROM rad
+),
+full_terms AS (
+  SELECT *, (etx + etn) / 2 AS es,
+    coalesce(ea, rh / 100 * (etx + etn) / 2, etn) AS ea_, coalesce(u10 * 4.87 / ln(67.8 * 10 - 5.42), 2.0) AS u2,
+    coalesce(rs, (0.25 + 0.5 * n / daylight) * ra, 0.16 * sqrt(greatest(tmax - tmin, 0)) * ra) AS rs_,
+    4098 * et / ((t + 237.3) ^ 2) AS delta, (0.75 + 2e-5 * 500) * ra AS rso
+  FROM rad2
+),
+known AS (
+  SELECT station, month, mi,
+    (0.408 * delta * ((0.77 * rs_ - 4.903e-9 * ((tmax + 273.16) ^ 4 + (tmin + 273.16) ^ 4) / 2
+                        * (0.34 - 0.14 * sqrt(ea_)) * (1.35 * least(1.0, rs_ / rso) - 0.35)) - g)
+     + gamma * 900 / (t + 273) * u2 * (es - ea_)) / (delta + gamma * (1 + 0.34 * u2)) AS eto
+  FROM full_terms
+),
+nexts AS (
+  SELECT *, lead(mi) OVER w AS mi1, lead(month) OVER w AS m1, lead(eto) OVER w AS eto1
+  FROM known WINDOW w AS (PARTITION BY station ORDER BY mi)
+),
+spine AS (
+  SELECT station, month AS m0, mi, mi1, m1, eto, eto1, unnest(range(mi, coalesce(mi1, mi + 1))) AS k FROM nexts
+),
+filled AS (
+  SELECT station, last_day(make_date(CAST((k - 1) // 12 AS INTEGER), CAST((k - 1) % 12 + 1 AS INTEGER), 1)) AS month,
+         k, mi, m0, m1, eto, eto1, mi1
+  FROM spine
+)
+SELECT station, month,
+       CASE WHEN k = mi THEN eto
+            WHEN k - mi <= 10 THEN eto + (eto1 - eto) * datediff('day', m0, month) / datediff('day', m0, m1) END AS eto_day,
+       CASE WHEN k = mi THEN eto
+            WHEN k - mi <= 10 THEN eto + (eto1 - eto) * datediff('day', m0, month) / datediff('day', m0, m1) END
+         * day(month) AS eto_month,
+       (k > mi AND k - mi <= 10) AS filled
+FROM filled
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query with a statement here."""
     return {
@@ -684,6 +767,7 @@ def oracle_queries() -> dict[str, str]:
         "monthly_met": MONTHLY_MET,
         "zone_centroids": ZONE_CENTROIDS,
         "project_stations": PROJECT_STATIONS,
+        "station_eto": STATION_ETO,
         "snap_sites_to_reaches": SNAP_SITES_TO_REACHES,
         "upstream_reaches": UPSTREAM_REACHES,
         "sites_in_cells": SITES_IN_CELLS,
