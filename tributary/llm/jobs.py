@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import decontaminate, language_id, licenses, packing, personal_data, quality, simhash, vector_graph
+from tributary.llm import decontaminate, kneser_ney, language_id, licenses, packing, personal_data, quality, simhash, substring_dedup, vector_graph
 from tributary.llm.text import hash_bucket
 
 
@@ -131,3 +131,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding, by inner product."""
     vectors = _table(spark, folder, "embeddings")
     return vector_graph.search_nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = hash_bucket("doc_id", 5) == 1
+    model = kneser_ney.fit(docs.where(~held_out))
+    scored, result = kneser_ney.score_texts(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        f"{result}.n_tokens",
+        f"{result}.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        f"{result}.base_score",
+        f"{result}.score",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    left = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return left.select(F.col("key").alias("doc_id"), "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
