@@ -138,13 +138,12 @@ def _pairs(rows: pa.RecordBatch, text: np.ndarray, values: np.ndarray, name: str
     return pa.RecordBatch.from_pydict({name: values[fresh].view(np.int64), "key": keys})
 
 
-def _shared(rows: DataFrame, name: str) -> DataFrame:
-    """Values that more than one key has, with the least and greatest of them."""
-    return rows.groupBy(name).agg(F.min("key").alias("least"), F.max("key").alias("greatest")).where("least < greatest")
-
-
 def find_repeats(texts: DataFrame, window: int) -> DataFrame:
-    """Fingerprints of the windows that also start in a text with a smaller key: ``key, repeats``."""
+    """Fingerprints of the windows that also start in a text with a smaller key: ``key, repeats``.
+
+    A window can be a source only if every symbol in it occurs under a greater key, and a repeat only if every one
+    occurs under a smaller key, so most windows are neither.
+    """
     kind = texts.schema["key"].dataType.simpleString()
 
     def name_anchors(block: HashedBlock, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -154,28 +153,29 @@ def find_repeats(texts: DataFrame, window: int) -> DataFrame:
     def print_windows(block: HashedBlock, rows: pa.RecordBatch) -> pa.RecordBatch:
         found = anchors(block, window)
         prints, possible = window_prints(block, window)
-        named = {}
-        for part in ("earlier", "later"):
-            column = rows.column(rows.schema.get_field_index(part))
-            lengths = np.diff(column.offsets.to_numpy())
-            owner = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
-            values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            named[part] = np.isin(mix(found.name + found.text.astype(np.uint64) * _STEP), mix(values + owner * _STEP))
-        ruled_out = [_covered(len(prints), np.maximum(found.high - window, 0)[~s], (found.low + 1)[~s]) for s in named.values()]
-        at = np.flatnonzero(possible & ~(ruled_out[0] & ruled_out[1]))
+        lengths = np.diff(rows.column(2).offsets.to_numpy())
+        owner = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+        values = rows.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        shared = np.isin(mix(found.name + found.text.astype(np.uint64) * _STEP), mix(values + owner * _STEP))
+        ruled_out = _covered(len(prints), np.maximum(found.high - window, 0)[~shared], (found.low + 1)[~shared])
+        at = np.flatnonzero(possible & ~ruled_out)
         return _pairs(rows, np.searchsorted(block.offsets, at, "right") - 1, prints[at], "print")
 
     named = _mapped(texts, name_anchors, f"name bigint, key {kind}")
-    known = named.join(_shared(named, "name"), "name")
-    known = known.groupBy("key").agg(
-        F.collect_list(F.when(F.col("least") < F.col("key"), F.col("name"))).alias("earlier"),
-        F.collect_list(F.when(F.col("greatest") > F.col("key"), F.col("name"))).alias("later"),
+    ends = named.groupBy("name").agg(F.min("key").alias("least"), F.max("key").alias("greatest")).where("least < greatest")
+    known = named.join(ends, "name").groupBy("key")
+    known = known.agg(
+        F.collect_list(F.when(F.col("greatest") > F.col("key"), F.col("name"))).alias("sources"),
+        F.collect_list(F.when(F.col("least") < F.col("key"), F.col("name"))).alias("repeats"),
+    )
+    marked = texts.join(known, "key", "left")
+    none = F.array().cast("array<bigint>")
+    sources, repeats = (
+        _mapped(marked.select("key", "text", F.coalesce(side, none)), print_windows, f"print bigint, key {kind}")
+        for side in ("sources", "repeats")
     )
-    nothing = F.array().cast("array<bigint>")
-    marked = texts.join(known, "key", "left").withColumns({c: F.coalesce(c, nothing) for c in ("earlier", "later")})
-    prints = _mapped(marked, print_windows, f"print bigint, key {kind}")
-    repeats = prints.join(_shared(prints, "print"), "print").where("key > least")
-    return repeats.groupBy("key").agg(F.collect_list("print").alias("repeats"))
+    first = sources.groupBy("print").agg(F.min("key").alias("least"))
+    return repeats.join(first, "print").where("key > least").groupBy("key").agg(F.collect_list("print").alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -184,7 +184,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     Returns ``key, n_words, n_removed, kept``, where ``kept`` joins the words that are left by single spaces.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    found = find_repeats(rows.where("key is not null"), window)
+    found = find_repeats(rows, window)
     marked = rows.join(found, "key", "left").withColumn("repeats", F.coalesce("repeats", F.array().cast("array<bigint>")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
