@@ -15,6 +15,7 @@ probability one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -33,7 +34,7 @@ _ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_sc
 _END = np.uint64(0x454E44)
 _FLUSH_TOKENS = 2_000_000
 _BLOCK_TEXT = 4 << 20
-_STAT_WORDS = 1 << 17
+_STAT_WORDS = 1 << 14
 _STATS = ("endings", "total", "once", "twice", "more")
 
 
@@ -165,13 +166,7 @@ def _write_buckets(folder: str, bucket: np.ndarray, key: np.ndarray, n: np.ndarr
         yield {"bucket": int(bucket[a]), "size": b - a, "total": int(n[a:b].sum()), "ones": ones, "files": list(files)}
 
 
-_WRITTEN = "bucket int, size bigint, total bigint, ones array<bigint>, files array<string>"
-_WRITTEN_ARROW = pa.schema(
-    [("bucket", pa.int32()), ("size", pa.int64()), ("total", pa.int64()), ("ones", pa.list_(pa.int64())), ("files", pa.list_(pa.string()))]
-)
-
-
-def _table(rows: list, bits: int) -> SortedCounts:
+def _table(rows: list[dict], bits: int) -> SortedCounts:
     by_bucket = {row["bucket"]: row for row in rows}
     names = [by_bucket[k]["files"] if k in by_bucket else ("", "") for k in range(1 << bits)]
     sizes = [by_bucket[k]["size"] if k in by_bucket else 0 for k in range(1 << bits)]
@@ -192,9 +187,11 @@ def count_words(docs: DataFrame, text: str, folder: str) -> Model:
     bits = max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist(list(_write_buckets(folder, *_gathered(batches))), _WRITTEN_ARROW)
+        written = map(json.dumps, _write_buckets(folder, *_gathered(batches)))
+        yield pa.RecordBatch.from_pydict({"written": pa.array(written, pa.string())})
 
-    rows = _counted(docs, text, lambda block: (_top(block.hashes, bits), block.hashes)).mapInArrow(write, _WRITTEN).collect()
+    counted = _counted(docs, text, lambda block: (_top(block.hashes, bits), block.hashes))
+    rows = [json.loads(row.written) for row in counted.mapInArrow(write, "written string").collect()]
     model = Model(_table(rows, bits), sum(row["total"] for row in rows))
     if model.distinct >= 1 << 32:
         raise ValueError("Word ids have 32 bits; split the corpus or map rare words to one.")
@@ -211,51 +208,44 @@ def count_pairs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
 
     def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, key, n = _gathered(batches)
-        written = pa.Table.from_pylist(list(_write_buckets(folder, bucket, key, n)), _WRITTEN_ARROW)
-        blank = pa.nulls(len(written), pa.int32())
-        yield from written.append_column("block", blank).append_column("id", blank.cast(pa.int64())).append_column(
-            "sums", pa.nulls(len(written), pa.list_(pa.int64()))
-        ).to_batches()
+        written = pa.array(map(json.dumps, _write_buckets(folder, bucket, key, n)), pa.string())
+        zeros = np.zeros(len(written), np.int64)
+        yield pa.RecordBatch.from_pydict({"block": zeros - 1, "id": zeros} | dict.fromkeys(_STATS, zeros) | {"written": written})
         first, second = (key >> np.uint64(32)).astype(np.int64), (key & low).astype(np.int64)
         ids, at = np.unique(np.concatenate([first, second]), return_inverse=True)
         begins, ends = at[: len(first)], at[len(first) :]
-        weights = [n, n == 1, n == 2, n > 2]
-        sums = [np.bincount(ends, minlength=len(ids)), *[np.bincount(begins, w, len(ids)) for w in weights]]
-        for some in np.array_split(np.arange(len(ids)), -(-len(ids) // 100_000) or 1):
-            values = np.column_stack(sums)[some].astype(np.int64)
-            offsets = np.arange(len(some) + 1, dtype=np.int32) * len(_STATS)
-            columns = {name: pa.nulls(len(some), _WRITTEN_ARROW.field(name).type) for name in _WRITTEN_ARROW.names}
-            yield pa.RecordBatch.from_pydict(
-                columns
-                | {
-                    "block": (ids[some] // _STAT_WORDS).astype(np.int32),
-                    "id": ids[some],
-                    "sums": pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel())),
-                }
-            )
+        sums = [np.bincount(ends, minlength=len(ids)), *(np.bincount(begins, w, len(ids)) for w in (n, n == 1, n == 2, n > 2))]
+        columns = {name: values.astype(np.int64) for name, values in zip(_STATS, sums, strict=True)}
+        yield pa.RecordBatch.from_pydict(
+            {"block": ids // _STAT_WORDS, "id": ids} | columns | {"written": pa.nulls(len(ids), pa.string())}
+        )
 
     def write_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            done = batch.filter(batch.column("files").is_valid())
-            if done.num_rows:
-                yield done.select([*_WRITTEN_ARROW.names, "block"])
-            rest = batch.filter(batch.column("files").is_null())
-            blocks, ids = rest.column("block").to_numpy(zero_copy_only=False), rest.column("id").to_numpy(zero_copy_only=False)
-            sums = rest.column("sums").flatten().to_numpy().reshape(-1, len(_STATS))
-            for k in np.unique(blocks).astype(int).tolist():
-                total = totals.setdefault(k, np.zeros((_STAT_WORDS, len(_STATS)), np.float64))
-                np.add.at(total, (ids[blocks == k] - k * _STAT_WORDS).astype(np.int64), sums[blocks == k])
+            done = batch.column("written").drop_null()
+            yield pa.RecordBatch.from_pydict({"written": done})
+            rest = batch.filter(batch.column("written").is_null())
+            blocks, ids = rest.column("block").to_numpy(), rest.column("id").to_numpy()
+            sums = np.column_stack([rest.column(name).to_numpy() for name in _STATS])
+            for k in np.unique(blocks).tolist():
+                if k not in totals:
+                    totals[k] = np.zeros((_STAT_WORDS, len(_STATS)))
+                np.add.at(totals[k], ids[blocks == k] - k * _STAT_WORDS, sums[blocks == k])
+        made = []
         for k, total in totals.items():
             endings = total[:, 0]
             ones = [int((endings == c).sum()) for c in (1, 2, 3, 4)] + [int((endings > 2).sum())]
-            made = {"size": 0, "total": int(endings.sum()), "ones": ones, "files": [write_array(folder, total.astype("<f4"))], "block": k}
-            yield pa.RecordBatch.from_pylist([made], _WRITTEN_ARROW.append(pa.field("block", pa.int32())))
-
-    counted = _counted(docs, text, pairs).mapInArrow(write_pairs, f"{_WRITTEN}, block int, id bigint, sums array<bigint>")
-    rows = counted.repartition("block").mapInArrow(write_sums, f"{_WRITTEN}, block int").collect()
-    blocks = [row for row in rows if row["block"] is not None]
-    written = [row for row in rows if row["block"] is None]
+            file = write_array(folder, total.astype("<f4"))
+            made.append(json.dumps({"block": k, "total": int(endings.sum()), "ones": ones, "files": [file]}))
+        yield pa.RecordBatch.from_pydict({"written": pa.array(made, pa.string())})
+
+    kind = ", ".join(f"{name} bigint" for name in ("block", "id", *_STATS))
+    counted = _counted(docs, text, pairs).mapInArrow(write_pairs, f"{kind}, written string")
+    found = counted.repartition("block").mapInArrow(write_sums, "written string").collect()
+    rows = [json.loads(row.written) for row in found]
+    blocks = [row for row in rows if "block" in row]
+    written = [row for row in rows if "bucket" in row]
     ones = np.sum([row["ones"] for row in blocks], 0)
     model.pairs = _table(written, model.words.bits)
     model.pair_discounts = discounts(np.sum([row["ones"] for row in written], 0))
