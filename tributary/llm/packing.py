@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tributary.session import cut_lineage
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 GROUP_PIECES = 20_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 RESULT = "array<struct<start: bigint, length: bigint, ids: binary>>"
 _ARROW = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
@@ -36,32 +37,48 @@ _ARROW = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("id
 class WordTokens(dict):
     """Token ids (little-endian, 32 bits each) of words, for tokenizers that never join what white space separates.
 
-    Words of plain letters go straight to the vocabulary's merges; all others take the tokenizer's whole path. The
-    table is emptied when it is full, so its memory stays bounded.
+    Words of plain letters go straight to the vocabulary's merges; all others take the tokenizer's whole path. When half
+    of the places are taken, only words that are met again stay, so memory is bounded and frequent words are kept.
     """
 
     #: Letters below this character keep their form under composition and change case one by one.
     _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-į]+")
+    #: A plain word before marks, which are a piece of their own; apostrophes may belong to the word.
+    _ENDED = re.compile(r"([A-Za-zÀ-ÖØ-öø-į]+)([!-&(-/:-@\[-`{-~]+)")
 
     def __init__(self, path_text: str) -> None:
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(path_text)
         shown = ByteLevel(add_prefix_space=False, use_regex=False)
         letters = map(chr, range(0x41, 0x130))
         self.shown = {ord(c): shown.pre_tokenize_str(c)[0][0] for c in letters if c.isalpha()}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if 2 * len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
+        if word in self.older:
+            self[word] = found = self.older[word]
+            return found
         text = word.decode()
         if self._PLAIN.fullmatch(text):
             ids = [token.id for token in self.tokenizer.model.tokenize(text.lower().translate(self.shown))]
+        elif ended := self._ENDED.fullmatch(text):
+            self[word] = found = self[ended[1].encode()] + self[ended[2].encode()]
+            return found
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(vocabulary: str) -> WordTokens:
+    """The word table of this worker, which later tasks find filled."""
+    return WordTokens(vocabulary)
+
+
 def tokenise(
     docs: DataFrame, tokenizer: str, text: str = "text", limit: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN
 ) -> tuple[DataFrame, str]:
@@ -79,7 +96,7 @@ def tokenise(
         return [{"start": at // 4, "length": len(ids[at : at + 4 * limit]) // 4, "ids": ids[at : at + 4 * limit]} for at in cuts]
 
     def work(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordTokens(vocabulary.value)
+        words = _word_tokens(vocabulary.value)
         for column in columns:
             yield pa.array([pieces(t, words) for t in blobs(column)], _ARROW)
 

@@ -65,16 +65,18 @@ def _segments(mark: Column) -> list[Column]:
     return [mark.bitwiseAND(low), F.shiftrightunsigned(mark, 32).bitwiseAND(low).bitwiseOR(F.lit(1 << 32))]
 
 
+def _cleared(segment: Column) -> Column:
+    """The segment with each of its set bits cleared in turn."""
+    bits = F.array(*[F.lit(1 << bit) for bit in range(32)])
+    ones = F.filter(bits, lambda bit: segment.bitwiseAND(bit) != 0)
+    return F.transform(ones, lambda bit: segment.bitwiseXOR(bit))
+
+
 def link_fingerprints(marks: DataFrame, mark: str) -> DataFrame:
     """Pairs ``a, b`` of distinct fingerprints that differ in one to three bits; a pair may come twice."""
     segments = _segments(F.col(mark))
     plain = marks.select(F.col(mark).alias("a"), F.explode(F.array(*segments)).alias("key"))
-    bits = F.array(*[F.lit(1 << bit) for bit in range(32)])
-    cleared = [
-        F.transform(F.filter(bits, lambda bit, s=s: s.bitwiseAND(bit) != 0), lambda bit, s=s: s.bitwiseXOR(bit))
-        for s in segments
-    ]
-    variants = marks.select(F.col(mark).alias("b"), F.explode(F.concat(F.array(*segments), *cleared)).alias("key"))
+    variants = marks.select(F.col(mark).alias("b"), F.explode(F.concat(F.array(*segments), *map(_cleared, segments))).alias("key"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, DISTANCE)
     return plain.join(variants, "key").where(near).select("a", "b")
 
