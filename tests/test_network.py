@@ -129,3 +129,15 @@ def test_outline_of_tiles(spark):
     df = spark.createDataFrame([(r.geometry,)], "poly array<array<struct<x:double,y:double>>>")
     inside = lambda x, y: df.select(point_in_polygon(str(x), str(y), "poly")).first()[0]
     assert inside(0.5, 0.5) and not inside(1.5, 1.5) and inside(5.5, 5.5) and not inside(4.0, 4.0)
+
+
+def test_points_on_sloped_edges_belong_to_the_polygon_above(spark):
+    corners = [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0)]
+    cases = []
+    for a, b, below, above in ((0, 2, 1, 3), (3, 1, 0, 2)):
+        for third, want in ((below, False), (above, True)):
+            ring = [corners[k] for k in (a, b, third, a)]
+            cases.append((2.0, 2.0, [ring], want))
+    df = spark.createDataFrame(cases, "px double, py double, poly array<array<struct<x:double,y:double>>>, want boolean")
+    for r in df.select("want", point_in_polygon("px", "py", "poly").alias("got")).collect():
+        assert r.want == r.got

@@ -42,13 +42,13 @@ def test_gap_fill_is_linear_in_days_on_the_observed_axis(spark):
     assert a == {0: 0.0, 2: 2.0, 4: 4.0}
 
 
-def test_monthly_gap_fill_limits_each_gap(spark):
-    months = [dt.date(2010, 1, 31), dt.date(2010, 2, 28), dt.date(2011, 2, 28)]
+def test_monthly_gaps_fill_from_both_sides(spark):
+    months = [dt.date(2010, 1, 31), dt.date(2011, 4, 30), dt.date(2013, 3, 31)]
     known = spark.createDataFrame([("s", m, float(i)) for i, m in enumerate(months)], "station string, month date, v double")
     out = fill_monthly_gaps(known, ["station"], "month", "v", limit=10).orderBy("month").collect()
-    assert len(out) == 14
-    assert [r.filled for r in out].count(True) == 10
-    assert out[12].v is None and out[12].filled is False
+    assert len(out) == 39
+    assert [r.month for r in out if r.v is None] == [dt.date(2012, 3, 31), dt.date(2012, 4, 30)]
+    assert [r.filled for r in out].count(True) == 34
     assert out[-1].v == 2.0
 
 

@@ -72,3 +72,17 @@ def test_monthly_allocation_from_consents_and_restrictions(spark):
     assert got[("b", JAN)].usage is None
     assert ("a", dt.date(2010, 5, 31)) not in got
     assert got[("a", dt.date(2010, 4, 30))].allo == 30 * 50.0
+
+
+def test_wholly_restricted_month_allocates_exactly_nothing(spark):
+    start, end = dt.date(2010, 1, 1), dt.date(2010, 2, 28)
+    consents = spark.createDataFrame(
+        [("c", "w", "Issued - Active", "irrigation", start, None, 1, 12, 0.1 + k / 7) for k in range(3)],
+        "consent_id string, wap string, status string, water_use string, from_date date, to_date date, "
+        "from_month int, to_month int, daily_volume double",
+    )
+    days = [(("c", start + dt.timedelta(days=k), 0.0)) for k in range(31)]
+    restrictions = spark.createDataFrame(days, "consent_id string, date date, allowed_fraction double")
+    meter = spark.createDataFrame([("w", dt.date(2010, 1, 31), 5.0)], "wap string, month date, volume double")
+    rows = monthly_allocation_usage(consents, restrictions, meter, start, end).orderBy("month").collect()
+    assert [r.restr_allo for r in rows] == [0.0, rows[1].allo] and rows[0].allo > 0

@@ -105,9 +105,9 @@ def point_in_polygon(px: str, py: str, poly: str) -> Column:
     """
     a, b = "r[i]", "r[(i + 1) % size(r)]"
     crosses = (
-        f"((({a}.y > {py}) != ({b}.y > {py})) AND "
-        f"if({b}.y > {a}.y, ({px} - {a}.x) * ({b}.y - {a}.y) < ({py} - {a}.y) * ({b}.x - {a}.x), "
-        f"({px} - {a}.x) * ({b}.y - {a}.y) > ({py} - {a}.y) * ({b}.x - {a}.x)))"
+        f"((({a}.x > {px}) != ({b}.x > {px})) AND "
+        f"if({b}.x > {a}.x, ({px} - {a}.x) * ({b}.y - {a}.y) > ({py} - {a}.y) * ({b}.x - {a}.x), "
+        f"({px} - {a}.x) * ({b}.y - {a}.y) < ({py} - {a}.y) * ({b}.x - {a}.x)))"
     )
     ring_parity = f"if(size(r) < 2, false, aggregate(sequence(0, size(r) - 1), false, (acc, i) -> acc != {crosses}))"
     sql = f"coalesce(aggregate({poly}, false, (inside, r) -> inside != {ring_parity}), false)"

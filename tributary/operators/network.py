@@ -37,7 +37,7 @@ def _jump(state: DataFrame) -> DataFrame:
 
 
 def resolve_paths(
-    edges: DataFrame, stops: DataFrame | None = None, max_rounds: int = 64, jumps_per_round: int = 2
+    edges: DataFrame, stops: DataFrame | None = None, jumps_per_round: int = 2
 ) -> DataFrame:
     """Follow each reach downstream to its first terminal node.
 
@@ -77,9 +77,7 @@ def resolve_paths(
     )
     state = cut_lineage(term.unionByName(first))
     pending = state.where(F.col("kind").isNull()).count()
-    rounds = 0
-    while pending > 0 and rounds < max_rounds:
-        rounds += 1
+    while pending > 0:
         for _ in range(jumps_per_round):
             state = _jump(state)
         state = cut_lineage(state)
@@ -121,7 +119,7 @@ def stop_tree(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return down.join(lab, "downstream_id").select("reach_id", "parent", (F.col("_d") + 1).cast("int").alias("steps"))
 
 
-def ancestor_closure(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_closure(tree: DataFrame) -> DataFrame:
     """All (reach_id, ancestor, steps) pairs of a forest, self pairs included.
 
     Doubles path length each round (pairs composed with pairs), so a forest
@@ -130,9 +128,7 @@ def ancestor_closure(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
     nodes = tree.select("reach_id").unionByName(tree.select(F.col("parent").alias("reach_id"))).distinct()
     pairs = cut_lineage(tree.select("reach_id", F.col("parent").alias("ancestor"), "steps"))
     count = pairs.count()
-    rounds = 0
-    while count > 0 and rounds < max_rounds:
-        rounds += 1
+    while count > 0:
         a = pairs.select("reach_id", F.col("ancestor").alias("_mid"), F.col("steps").alias("_s1"))
         b = pairs.select(F.col("reach_id").alias("_mid"), "ancestor", F.col("steps").alias("_s2"))
         longer = a.join(b, "_mid").select("reach_id", "ancestor", (F.col("_s1") + F.col("_s2")).alias("steps"))

@@ -115,8 +115,7 @@ def nearest_segments(
     seg_id: str,
     cell_size: float,
     point_xy: tuple[str, str] = ("x", "y"),
-    growth: float = 8.0,
-    max_rounds: int = 12,
+    growth: float = 4.0,
 ) -> DataFrame:
     """For each point, the segment owner nearest to it, ties to the smaller id.
 
@@ -125,15 +124,21 @@ def nearest_segments(
     3x3 block around its cell, and a best distance of at most ``g`` is
     final, because any closer segment must pass through that block. Points
     still unresolved go to the next round with a grid ``growth`` times
-    coarser. Rounds stop when every point is resolved. Output:
-    (point_key, seg_id, distance).
+    coarser. Rounds stop when every point is resolved. Points without finite
+    coordinates, and all points where there is no segment, have no row.
+    Output: (point_key, seg_id, distance).
     """
     px, py = point_xy
     pts = points.select(point_key, F.col(px).alias("_px"), F.col(py).alias("_py"))
     resolved: DataFrame | None = None
-    remaining = pts
+    finite = [F.abs(c) < float("inf") for c in ("_px", "_py")]
+    remaining = pts.where(finite[0] & finite[1])
+    ends = [F.abs(c) < float("inf") for c in ("ax", "ay", "bx", "by")]
+    segments = segments.where(ends[0] & ends[1] & ends[2] & ends[3])
+    if segments.isEmpty():
+        remaining = remaining.limit(0)
     g = float(cell_size)
-    for _ in range(max_rounds):
+    while True:
         segs = segments.select(
             seg_id,
             "ax",
@@ -164,5 +169,4 @@ def nearest_segments(
         if remaining.isEmpty():
             break
         g *= growth
-    assert resolved is not None
     return resolved

@@ -117,7 +117,8 @@ def fill_monthly_gaps(
     grid = grid.withColumn(month_col, month)
     step = F.col("_j") - F.col("_mi")
     frac = F.datediff(month_col, "_m0") / F.datediff("_m1", "_m0")
-    in_limit = (step > 0) & (step <= limit) & F.col("_mi1").isNotNull()
+    near = (step <= limit) | (F.col("_mi1") - F.col("_j") <= limit)
+    in_limit = (step > 0) & near & F.col("_mi1").isNotNull()
     value = F.when(step == 0, F.col("_v")).when(in_limit, F.col("_v") + (F.col("_v1") - F.col("_v")) * frac)
     return grid.select(*keys, month_col, value.alias(value_col), in_limit.alias("filled"))
 

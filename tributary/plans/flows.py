@@ -251,7 +251,8 @@ def flow_estimation(split: DataFrame, rec_flows: DataFrame, predicted: DataFrame
 def gauging_counts(daily_values: DataFrame, classified: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """Distinct dates in the period with a positive manual gauging, per site: (site, gaugings)."""
     manual = F.broadcast(classified.where(F.col("kind") == "manual").select("dataset_id"))
-    v = clean_values(daily_values.join(manual, "dataset_id", "left_semi"), start, end).where(F.col("value") > 0)
+    gauged = daily_values.join(manual, "dataset_id", "left_semi").where(F.col("date").between(F.lit(start), F.lit(end)))
+    v = gauged.where((F.col("value") > 0) & ~F.isnan("value"))
     return v.groupBy("site").agg(F.countDistinct("date").alias("gaugings"))
 
 

@@ -391,12 +391,12 @@ in_cells AS (
   FROM sites s CROSS JOIN reaches r
   WHERE s.x IS NOT NULL AND s.y IS NOT NULL AND r.cell IS NOT NULL AND len(r.cell) > 0
     AND list_sum(list_transform(r.cell, lambda ring: coalesce(list_sum(list_transform(range(1, len(ring) + 1), lambda i:
-      CASE WHEN ((ring[i].y > s.y) <> (ring[i % len(ring) + 1].y > s.y))
-             AND CASE WHEN ring[i % len(ring) + 1].y > ring[i].y
+      CASE WHEN ((ring[i].x > s.x) <> (ring[i % len(ring) + 1].x > s.x))
+             AND CASE WHEN ring[i % len(ring) + 1].x > ring[i].x
                       THEN (s.x - ring[i].x) * (ring[i % len(ring) + 1].y - ring[i].y)
-                           < (s.y - ring[i].y) * (ring[i % len(ring) + 1].x - ring[i].x)
+                           > (s.y - ring[i].y) * (ring[i % len(ring) + 1].x - ring[i].x)
                       ELSE (s.x - ring[i].x) * (ring[i % len(ring) + 1].y - ring[i].y)
-                           > (s.y - ring[i].y) * (ring[i % len(ring) + 1].x - ring[i].x) END
+                           < (s.y - ring[i].y) * (ring[i % len(ring) + 1].x - ring[i].x) END
            THEN 1 ELSE 0 END)), 0))) % 2 = 1
 ),
 consented AS (SELECT DISTINCT wap FROM consents WHERE status IN {CONSENT_STATUS_LIST}),
@@ -493,12 +493,10 @@ ids AS (
   WHERE regexp_replace(site, '^\\s+|\\s+$', '', 'g') <> ''
 ),
 gcount AS (
-  SELECT site, count(DISTINCT date) AS gaugings FROM (
-    SELECT v.site, v.dataset_id, v.date, avg(v.value) AS value FROM (
-      SELECT DISTINCT site, dataset_id, date, value FROM daily_values
-      WHERE dataset_id IN (SELECT dataset_id FROM cls WHERE kind = 'manual')
-        AND value IS NOT NULL AND NOT isnan(value) AND date BETWEEN {PERIOD}) v
-    GROUP BY ALL) WHERE value > 0 GROUP BY site
+  SELECT site, count(DISTINCT date) AS gaugings FROM daily_values
+  WHERE dataset_id IN (SELECT dataset_id FROM cls WHERE kind = 'manual')
+    AND value > 0 AND NOT isnan(value) AND date BETWEEN {PERIOD}
+  GROUP BY site
 ),
 status AS (
   SELECT i.site,
@@ -720,11 +718,11 @@ filled AS (
 )
 SELECT station, month,
        CASE WHEN k = mi THEN eto
-            WHEN k - mi <= 10 THEN eto + (eto1 - eto) * datediff('day', m0, month) / datediff('day', m0, m1) END AS eto_day,
+            WHEN k - mi <= 10 OR mi1 - k <= 10 THEN eto + (eto1 - eto) * datediff('day', m0, month) / datediff('day', m0, m1) END AS eto_day,
        CASE WHEN k = mi THEN eto
-            WHEN k - mi <= 10 THEN eto + (eto1 - eto) * datediff('day', m0, month) / datediff('day', m0, m1) END
+            WHEN k - mi <= 10 OR mi1 - k <= 10 THEN eto + (eto1 - eto) * datediff('day', m0, month) / datediff('day', m0, m1) END
          * day(month) AS eto_month,
-       (k > mi AND k - mi <= 10) AS filled
+       (k > mi AND (k - mi <= 10 OR mi1 - k <= 10)) AS filled
 FROM filled
 """
 

@@ -79,6 +79,7 @@ def _consent_rows(consents: DataFrame) -> DataFrame:
     return c.select(
         "consent_id",
         "wap",
+        "status",
         F.coalesce("water_use", F.lit("other")).alias("water_use"),
         "from_date",
         "to_date",
@@ -118,7 +119,6 @@ def monthly_allocation_usage(
     lo = F.greatest("_ms", "from_date")
     hi = F.least("month", F.coalesce("to_date", F.col("month")))
     months = months.withColumn("_days", F.datediff(hi, lo) + 1).where(F.col("_days") > 0)
-    allo = months.groupBy("wap", "water_use", "month").agg(F.sum(F.col("share") * F.col("_days")).alias("allo"))
 
     # Restricted days: the least non-NULL fraction per consent and day.
     fr = (
@@ -127,8 +127,12 @@ def monthly_allocation_usage(
         .agg(F.min("allowed_fraction").alias("_f"))
         .where(F.col("date").between(F.trunc(F.lit(start), "month"), F.lit(end)))
     )
+    # Restricted days are counted per consent row, so that a wholly restricted month is exactly 0.
+    row = ["consent_id", "wap", "water_use", "status", "from_date", "_until", "from_month", "to_month", "share", "month"]
+    until = F.coalesce("to_date", F.lit("9999-12-31").cast("date"))
     cut = (
-        c.join(fr, "consent_id")
+        c.withColumn("_until", until)
+        .join(fr, "consent_id")
         .where(
             (F.col("date") >= F.col("from_date"))
             & (F.col("to_date").isNull() | (F.col("date") <= F.col("to_date")))
@@ -136,11 +140,20 @@ def monthly_allocation_usage(
         )
         .withColumn("month", F.last_day("date"))
         .where(F.col("month") >= F.lit(start))
+        .groupBy(*row)
+        .agg(F.count(F.lit(1)).alias("_cut_days"), F.sum(F.col("share") * F.col("_f")).alias("_allowed"))
+    )
+    free = F.col("share") * (F.col("_days") - F.coalesce("_cut_days", F.lit(0)))
+    a = (
+        months.withColumn("_until", until)
+        .join(cut, row, "left")
         .groupBy("wap", "water_use", "month")
-        .agg(F.sum(F.col("share") * (1 - F.col("_f"))).alias("_cut"))
+        .agg(
+            F.sum(F.col("share") * F.col("_days")).alias("allo"),
+            F.sum(free + F.coalesce("_allowed", F.lit(0.0))).alias("restr_allo"),
+        )
+        .where(F.col("allo") > 0)
     )
-    a = allo.join(cut, ["wap", "water_use", "month"], "left").where(F.col("allo") > 0)
-    a = a.withColumn("restr_allo", F.col("allo") - F.coalesce("_cut", F.lit(0.0)))
     wap_allo = F.sum("allo").over(Window.partitionBy("wap", "month"))
     a = a.withColumn("_wap_allo", wap_allo)
     mm = monthly_meter.select("wap", "month", F.col("volume").alias("_vol"))

@@ -54,18 +54,16 @@ class MeterReadingStore:
             .distinct()
             .withColumn("month", reading_month())
         )
-        key = ["meter_id", "reading_time", "loaded_at"]
-        months = self.spark.createDataFrame(
-            load.select(reading_month().alias("month")).distinct().collect(), "month date"
-        )
+        months = [row.month for row in load.select(reading_month().alias("month")).distinct().collect()]
         if self._exists("versions"):
-            stored = self.read("versions").join(F.broadcast(months), "month", "left_semi")
-            versions = versions.join(stored.select(*key, "month"), [*key, "month"], "left_anti")
+            stored = self.read("versions").where(F.col("month").isin(months)).alias("stored")
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in versions.columns]
+            versions = versions.alias("new").join(stored, same, "left_anti")
         versions.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(self._path("versions"))
         self._refresh(months)
 
-    def _refresh(self, months: DataFrame) -> None:
-        touched = self.read("versions").join(F.broadcast(months), "month", "left_semi")
+    def _refresh(self, months: list) -> None:
+        touched = self.read("versions").where(F.col("month").isin(months))
         winners = current_readings(touched).withColumn("month", reading_month())
         winners = winners.withColumn("reason", reading_quarantine_reason())
         usable = F.col("reason").isNull()
