@@ -28,7 +28,7 @@ from tributary.session import cut_lineage
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 GROUP_PIECES = 20_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 RESULT = "array<struct<start: bigint, length: bigint, ids: binary>>"
 _ARROW = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
