@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _SPACES = b"\x09\x0a\x0b\x0c\x0d\x20"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -117,8 +119,12 @@ def with_result(
 
     The other columns do not pass through Python. The column takes a name that is free in the frame, so columns
     of the input never clash with it. The work runs once for each row, also where a later filter reads its result.
+    Whole texts are long rows, so the session's Arrow batches are made smaller if they have more than ``BATCH_ROWS`` rows.
     """
     name = free_name(frame, wanted)
+    settings = frame.sparkSession.conf
+    if not 0 < int(settings.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        settings.set(_BATCH_SETTING, str(BATCH_ROWS))
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return work(columns)
