@@ -12,8 +12,10 @@ only documents longer than a sequence are cut.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +24,24 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tributary.llm.text import blobs, free_name, with_result
+from tributary.llm.text import HashedBlock, free_name, hashed_blocks, with_result
 from tributary.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 GROUP_PIECES = 20_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 2_000_000
 
 RESULT = "array<struct<start: bigint, length: bigint, ids: binary>>"
 _ARROW = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
 
 
-class WordTokens(dict):
-    """Token ids (little-endian, 32 bits each) of words, for tokenizers that never join what white space separates.
+class WordTokens:
+    """Token ids of words, for tokenizers that never join what white space separates.
 
-    Words of plain letters go straight to the vocabulary's merges; all others take the tokenizer's whole path. When half
-    of the places are taken, only words that are met again stay, so memory is bounded and frequent words are kept.
+    Known words are kept in arrays sorted by 64-bit word hash, so a block of texts is looked up at once. Words of plain
+    letters go straight to the vocabulary's merges; all others take the tokenizer's whole path. A full table starts anew
+    with the words of the current block, so memory is bounded and frequent words are found again.
     """
 
     #: Letters below this character keep their form under composition and change case one by one.
@@ -46,31 +49,68 @@ class WordTokens(dict):
     #: A plain word before marks, which are a piece of their own; apostrophes may belong to the word.
     _ENDED = re.compile(r"([A-Za-zÀ-ÖØ-öø-į]+)([!-&(-/:-@\[-`{-~]+)")
 
-    def __init__(self, path_text: str) -> None:
-        super().__init__()
-        self.older: dict[bytes, bytes] = {}
-        self.tokenizer = Tokenizer.from_str(path_text)
+    def __init__(self, vocabulary: str) -> None:
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.marks = lru_cache(maxsize=10_000)(self._by_whole_path)
         shown = ByteLevel(add_prefix_space=False, use_regex=False)
         letters = map(chr, range(0x41, 0x130))
         self.shown = {ord(c): shown.pre_tokenize_str(c)[0][0] for c in letters if c.isalpha()}
+        self._start_anew()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if 2 * len(self) >= CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        if word in self.older:
-            self[word] = found = self.older[word]
-            return found
+    def _start_anew(self) -> None:
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, "<u4")
+        self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _by_whole_path(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _by_merges(self, text: str) -> list[int]:
+        low = text.lower()
+        return [token.id for token in self.tokenizer.model.tokenize(low if low.isascii() else low.translate(self.shown))]
+
+    def encode(self, word: bytes) -> list[int]:
+        """Token ids of one word."""
         text = word.decode()
         if self._PLAIN.fullmatch(text):
-            ids = [token.id for token in self.tokenizer.model.tokenize(text.lower().translate(self.shown))]
-        elif ended := self._ENDED.fullmatch(text):
-            self[word] = found = self[ended[1].encode()] + self[ended[2].encode()]
-            return found
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
-        return found
+            return self._by_merges(text)
+        if ended := self._ENDED.fullmatch(text):
+            return self._by_merges(ended[1]) + self.marks(ended[2])
+        return self._by_whole_path(text)
+
+    def _learn(self, hashes: np.ndarray, words: Iterable[bytes]) -> None:
+        """Add words whose hashes come in order."""
+        made, ends = array("I"), []
+        for word in words:
+            made.extend(self.encode(word))
+            ends.append(len(made))
+        counts = np.diff(ends, prepend=0)
+        starts = len(self.ids) + np.array(ends) - counts
+        self.ids = np.concatenate([self.ids, np.array(made, "<u4")])
+        places = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.starts = np.insert(self.starts, places, starts)
+        self.counts = np.insert(self.counts, places, counts)
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.hashes, hashes)
+        known = places < len(self.hashes)
+        known[known] = self.hashes[places[known]] == hashes[known]
+        return np.flatnonzero(~known)
+
+    def of_block(self, block: HashedBlock) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts of a block, text ``k`` owning ids ``bounds[k]:bounds[k + 1]``; return ids and bounds."""
+        distinct, first, codes = np.unique(block.hashes, return_index=True, return_inverse=True)
+        new = self._unknown(distinct)
+        if len(self.hashes) + len(new) > CACHED_WORDS:
+            self._start_anew()
+            new = np.arange(len(distinct))
+        if len(new):
+            self._learn(distinct[new], map(block.word, first[new].tolist()))
+        places = np.searchsorted(self.hashes, distinct)[codes]
+        counts = self.counts[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(self.starts[places] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, ends[block.offsets]
 
 
 @lru_cache(maxsize=1)
@@ -88,17 +128,22 @@ def tokenise(
     """
     with open(tokenizer, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_token], "<u4").tobytes()
+    end = np.array([end_token], "<u4")
+
+    def cut(ids: np.ndarray) -> list[dict]:
+        parts = {at: ids[at : at + limit] for at in range(0, len(ids), limit)}
+        return [{"start": at, "length": len(part), "ids": part.tobytes()} for at, part in parts.items()]
 
-    def pieces(content: bytes | None, words: WordTokens) -> list[dict]:
-        ids = b"".join([*map(words.__getitem__, (content or b"").split()), end])
-        cuts = range(0, len(ids), 4 * limit)
-        return [{"start": at // 4, "length": len(ids[at : at + 4 * limit]) // 4, "ids": ids[at : at + 4 * limit]} for at in cuts]
+    def pieces(column: pa.Array, words: WordTokens) -> Iterator[list[dict]]:
+        for block in hashed_blocks(column):
+            ids, bounds = words.of_block(block)
+            for start, stop in pairwise(bounds.tolist()):
+                yield cut(np.concatenate([ids[start:stop], end]))
 
     def work(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _word_tokens(vocabulary.value)
         for column in columns:
-            yield pa.array([pieces(t, words) for t in blobs(column)], _ARROW)
+            yield pa.array(list(pieces(column, words)), _ARROW)
 
     return with_result(docs, "pieces", work, RESULT, text)
 
