@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tributary.llm.text import HashedBlock, free_name, hashed_blocks, with_result
+from tributary.llm.text import TextBlock, free_name, hashed_blocks, with_result
 from tributary.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
@@ -97,7 +97,7 @@ class WordTokens:
         known[known] = self.hashes[places[known]] == hashes[known]
         return np.flatnonzero(~known)
 
-    def of_block(self, block: HashedBlock) -> tuple[np.ndarray, np.ndarray]:
+    def of_block(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts of a block, text ``k`` owning ids ``bounds[k]:bounds[k + 1]``; return ids and bounds."""
         distinct, first, codes = np.unique(block.hashes, return_index=True, return_inverse=True)
         new = self._unknown(distinct)

@@ -58,14 +58,17 @@ _POWERS = _Powers()
 
 @dataclass
 class HashedBlock:
-    """Words of some consecutive texts: ``hashes`` in order, text ``k`` owning words ``offsets[k]:offsets[k + 1]``.
-
-    Word ``w`` stands in the bytes ``starts[w]:stops[w]`` of ``data``.
-    """
+    """Words of some consecutive texts: ``hashes`` in order, text ``k`` owning words ``offsets[k]:offsets[k + 1]``."""
 
     first: int
     hashes: np.ndarray
     offsets: np.ndarray
+
+
+@dataclass
+class TextBlock(HashedBlock):
+    """Hashed words with their letters: word ``w`` stands in the bytes ``starts[w]:stops[w]`` of ``data``."""
+
     data: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
@@ -92,23 +95,23 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
         yield first, block
 
 
-def hash_block(first: int, texts: list[bytes], fold_case: bool) -> HashedBlock:
+def hash_block(first: int, texts: list[bytes], fold_case: bool) -> TextBlock:
     """Hash every white-space separated word of the texts to 64 bits, A-Z as a-z if ``fold_case``."""
     data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
     if not len(data):
         none = np.empty(0, np.int64)
-        return HashedBlock(first, np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), data, none, none)
+        return TextBlock(first, np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), data, none, none)
     up, down = _POWERS.of(len(data))
     sums = np.cumsum(_VALUES[fold_case][data] * up, dtype=np.uint64)
     edges = np.flatnonzero(np.diff(_INSIDE[data], prepend=np.int8(0)))
     starts, stops = edges[0::2], edges[1::2]
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     hashes = mix((sums[stops - 1] - before) * down[starts] + (stops - starts).astype(np.uint64))
-    return HashedBlock(first, hashes, np.concatenate([[0], np.searchsorted(starts, ends)]), data, starts, stops)
+    return TextBlock(first, hashes, np.concatenate([[0], np.searchsorted(starts, ends)]), data, starts, stops)
 
 
-def hashed_blocks(column: pa.Array, fold_case: bool = False) -> Iterator[HashedBlock]:
+def hashed_blocks(column: pa.Array, fold_case: bool = False) -> Iterator[TextBlock]:
     """Word hashes of a text column, block by block."""
     for first, texts in text_blocks(column):
         yield hash_block(first, texts, fold_case)
