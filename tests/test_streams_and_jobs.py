@@ -6,13 +6,16 @@ import random
 
 from compare import assert_same_rows, rows_of
 
+from tributary.params import Settings
+from tributary.plans import queries
 from tributary.plans.climate import monthly_first, standardise_met, stations_in_box
-from tributary.plans.naturalise import NaturalisationStage
+from tributary.plans.naturalise import NaturalisationStage, site_daily_usage
 from tributary.plans.usage import current_readings, meter_monthly_usage
 from tributary.plans.workflow import run_naturalisation
 from tributary.sources.landing import land_consents, land_daily_values
 from tributary.sources.meters import MeterReadingStore
 from tributary.sources.schemas import SCHEMAS
+from tributary.sources.stages import latest_run
 from tributary.sources.tables import Tables
 from tributary.streaming import jobs
 
@@ -110,8 +113,47 @@ def test_consent_quarantine(spark):
     assert {r.consent_id: r.reason for r in bad.collect()} == {"C2": "bad_dates", "C3": "bad_month"}
 
 
+def test_jobs_save_their_tables(spark, data_root, scratch):
+    base, run = f"{data_root}/sf0.001", dt.date(2020, 1, 2)
+    for job in (queries.upstream_takes, queries.flow_estimation, queries.usage_estimation, queries.station_eto):
+        main = job(spark, base, scratch, run)
+        assert latest_run(spark, scratch, "usage_rates" if job is queries.usage_estimation else job.__name__) == run
+        assert main.columns
+    saved = {
+        "requested_sites": ["site", "x", "y"],
+        "catchment_outline": ["site", "geometry", "area_km2"],
+        "flow_status": ["site", "status", "gaugings"],
+        "monthly_met": None,
+        "site_allocations": None,
+        "flow_models": None,
+        "peer_ratios": None,
+        "usage_filled": None,
+    }
+    for name, columns in saved.items():
+        table = spark.read.parquet(f"{scratch}/{name}/run_date=20200102")
+        assert columns is None or table.columns == columns
+        assert name == "flow_models" or table.count() > 0, name
+    assert spark.read.csv(f"{scratch}/flow_report_csv/run_date=20200102", header=True).columns[0] == "date"
+    assert latest_run(spark, scratch, "natural_flow") is None
+
+
+def test_naturalisation_settings_reach_every_stage(spark, data_root, scratch):
+    """A shorter period keeps only its own days, and without consents nothing is added to the flow."""
+    base, run = f"{data_root}/sf0.01", dt.date(2020, 1, 2)
+    short = Settings(start=dt.date(2012, 7, 1), end=dt.date(2013, 6, 30), statuses=("no such status",))
+    got = queries.naturalisation(spark, base, scratch, run, short)
+    first, last, added, n = got.selectExpr("min(date)", "max(date)", "max(usage_rate)", "count(*)").first()
+    assert n > 0 and short.start <= first <= last <= short.end and added == 0
+
+
+def test_daily_usage_counts_a_take_at_every_site_below(spark):
+    takes = spark.createDataFrame([("a", "w1"), ("b", "w1"), ("b", "w2"), ("b", "w2"), ("c", "w3")], "site string, wap string")
+    daily = spark.createDataFrame([(w, dt.date(2020, 1, 1), r) for w, r in (("w1", 1.0), ("w2", 2.0), ("w3", 4.0))], "wap string, date date, rate double")
+    assert {r.site: r.usage_rate for r in site_daily_usage(takes, daily).collect()} == {"a": 1.0, "b": 3.0, "c": 4.0}
+
+
 def test_naturalisation_restart_reuses_complete_stages(spark, data_root, scratch):
-    t = Tables(spark, f"{data_root}/sf0.001")
+    t = Tables(spark, f"{data_root}/sf0.01")
     run = dt.date(2020, 1, 2)
     first = run_naturalisation(t, scratch, run, write_reports=False)
     cols = ["site", "date", "flow", "usage_rate", "nat_flow"]
@@ -120,9 +162,12 @@ def test_naturalisation_restart_reuses_complete_stages(spark, data_root, scratch
     # A stop in the middle of a stage leaves no commit marker.
     os.remove(f"{scratch}/usage_rates/run_date=20200102/_SUCCESS")
     os.remove(f"{scratch}/natural_flow/run_date=20200102/_SUCCESS")
+    kept = [f"{scratch}/{stage}/run_date=20200102/_SUCCESS" for stage in ("upstream_takes", "flow_estimation", "peer_ratios")]
+    written = [os.stat(path).st_mtime_ns for path in kept]
     other = run_naturalisation(t, scratch, dt.date(2020, 1, 3), write_reports=False)
     again = run_naturalisation(t, scratch, run)
     assert_same_rows(rows_of(again.toPandas(), cols), want, "restart")
+    assert want and written == [os.stat(path).st_mtime_ns for path in kept]
     assert_same_rows(rows_of(other.toPandas(), cols), want, "other run date")
     dated = spark.read.parquet(f"{scratch}/requested_sites").groupBy("run_date").count().collect()
     assert sorted(r.run_date for r in dated) == [20200102, 20200103]

@@ -7,6 +7,7 @@ defaults of the published workflow.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 # Naturalisation period, inclusive.
 PERIOD_START = _dt.date(2007, 7, 31)
@@ -55,3 +56,14 @@ MET_PROPERTIES = (
     ("relative_humidity_mean", "rh", 1.0),
 )
 MET_VARIABLES = tuple(v for _, v, _ in MET_PROPERTIES)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What a user chooses for one naturalisation run."""
+
+    start: _dt.date = PERIOD_START
+    end: _dt.date = PERIOD_END
+    radius: float = SEARCH_RADIUS_M
+    min_gaugings: int = MIN_GAUGINGS
+    statuses: tuple[str, ...] = CONSENT_STATUSES

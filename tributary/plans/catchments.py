@@ -104,7 +104,7 @@ def catchment_areas(upstream: DataFrame, reaches: DataFrame) -> DataFrame:
 
 def catchment_outline(upstream: DataFrame, reaches: DataFrame) -> DataFrame:
     """(site, geometry, area_km2): merged outline of the cells above each site."""
-    tiles = upstream.join(reaches.select("reach_id", "cell"), "reach_id").select("site", "cell")
+    tiles = upstream.join(reaches.select("reach_id", "cell"), "reach_id").select("site", "cell").distinct()
     outline = merge_outlines(tiles, "site", "cell")
     return outline.select("site", "geometry", (polygon_oriented_area("geometry") / 1e6).alias("area_km2"))
 
@@ -146,9 +146,14 @@ def site_allocations(
 class CatchmentStage:
     """Catchment intermediates for one set of input tables."""
 
-    def __init__(self, t: Tables, statuses=P.CONSENT_STATUSES):
-        self.t = t
-        self.statuses = statuses
+    def __init__(
+        self,
+        t: Tables,
+        statuses=P.CONSENT_STATUSES,
+        start: _dt.date = P.PERIOD_START,
+        end: _dt.date = P.PERIOD_END,
+    ):
+        self.t, self.statuses, self.start, self.end = t, statuses, start, end
 
     @cached_property
     def requested(self) -> DataFrame:
@@ -184,4 +189,4 @@ class CatchmentStage:
 
     @cached_property
     def allocations(self) -> DataFrame:
-        return site_allocations(self.takes, self.t.consents, self.statuses)
+        return site_allocations(self.takes, self.t.consents, self.statuses, self.start, self.end)

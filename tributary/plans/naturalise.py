@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.calendar import mid_month
 from tributary.operators.timeseries import pchip_daily
+from tributary.params import Settings
 from tributary.plans.catchments import CatchmentStage
 from tributary.plans.flows import FlowStage, wide_report
 from tributary.plans.usage import UsageStage, peer_waps
@@ -49,9 +50,14 @@ def daily_usage_rate(knots: DataFrame) -> DataFrame:
 
 
 def site_daily_usage(takes: DataFrame, daily: DataFrame) -> DataFrame:
-    """(site, date, usage_rate): daily rates summed over each site's upstream WAPs, each counted once."""
-    pairs = takes.select("site", "wap").distinct()
-    return pairs.join(daily, "wap").groupBy("site", "date").agg(F.sum("rate").alias("usage_rate"))
+    """(site, date, usage_rate): daily rates summed over each site's upstream WAPs, each counted once.
+
+    WAPs above the same sites form one stretch of river. Days are summed per stretch first, and only these sums are
+    repeated for every site below, so the rows to shuffle do not grow with how deep catchments nest.
+    """
+    stretches = takes.groupBy("wap").agg(F.array_sort(F.collect_set("site")).alias("sites"))
+    summed = stretches.join(daily, "wap").groupBy("sites", "date").agg(F.sum("rate").alias("rate"))
+    return summed.select(F.explode("sites").alias("site"), "date", "rate").groupBy("site", "date").agg(F.sum("rate").alias("usage_rate"))
 
 
 def naturalise(flows: DataFrame, site_usage: DataFrame) -> DataFrame:
@@ -86,10 +92,10 @@ def site_monthly_allocation_usage(takes: DataFrame, imputed: DataFrame) -> DataF
 class NaturalisationStage:
     """The whole workflow over one set of input tables, as lazy DataFrames."""
 
-    def __init__(self, t: Tables):
-        self.t = t
-        self.catchments = CatchmentStage(t)
-        self.flows = FlowStage(t)
+    def __init__(self, t: Tables, settings: Settings = Settings()):
+        self.t, self.settings = t, settings
+        self.catchments = CatchmentStage(t, settings.statuses, settings.start, settings.end)
+        self.flows = FlowStage(t, settings.start, settings.end, settings.radius, settings.min_gaugings)
 
     @cached_property
     def takes(self) -> DataFrame:
@@ -97,7 +103,7 @@ class NaturalisationStage:
 
     @cached_property
     def usage(self) -> UsageStage:
-        return UsageStage(self.t, peer_waps(self.takes, self.t.sites))
+        return UsageStage(self.t, peer_waps(self.takes, self.t.sites), self.settings.start, self.settings.end)
 
     @cached_property
     def knots(self) -> DataFrame:

@@ -11,10 +11,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary.params import Settings
 from tributary.plans import catalogue, catchments, climate, flows, naturalise, usage, workflow
-from tributary.session import work_dir
+from tributary.session import cut_lineage, work_dir
 from tributary.sources import landing
 from tributary.sources.meters import MeterReadingStore
+from tributary.sources.stages import StageStore
 from tributary.sources.tables import Tables
 from tributary.streaming import jobs
 
@@ -80,12 +82,20 @@ def flow_status(spark: SparkSession, base: str) -> DataFrame:
     return _flow(spark, base).status
 
 
-def flow_estimation(spark: SparkSession, base: str) -> DataFrame:
-    return _flow(spark, base).estimation
+def _store(spark: SparkSession, job: str, results: str | None, run_date: datetime.date | None) -> StageStore:
+    """Where a job saves its tables: by default today's run in a fresh folder under the shared checkpoint folder."""
+    return StageStore(spark, results or work_dir(spark, job), run_date or datetime.date.today())
+
+
+def flow_estimation(
+    spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Estimate flows; saves them with the chosen models, each site's status and the wide report."""
+    return workflow.save_flows(Tables(spark, base), _store(spark, "flow_estimation", results, run_date))
 
 
 def flow_report(spark: SparkSession, base: str) -> DataFrame:
-    return flows.wide_report(_flow(spark, base).estimation, ["flow"])
+    return flows.wide_report(cut_lineage(_flow(spark, base).estimation), ["flow"])
 
 
 def _catch(spark: SparkSession, base: str) -> catchments.CatchmentStage:
@@ -121,8 +131,11 @@ def consented_waps(spark: SparkSession, base: str) -> DataFrame:
     return _catch(spark, base).consented
 
 
-def upstream_takes(spark: SparkSession, base: str) -> DataFrame:
-    return _catch(spark, base).takes
+def upstream_takes(
+    spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Find upstream WAPs; saves them with the site points, catchment outlines and consent listing."""
+    return workflow.save_takes(Tables(spark, base), _store(spark, "upstream_takes", results, run_date))
 
 
 def site_allocations(spark: SparkSession, base: str) -> DataFrame:
@@ -178,8 +191,12 @@ def _nat(spark: SparkSession, base: str) -> naturalise.NaturalisationStage:
     return naturalise.NaturalisationStage(Tables(spark, base))
 
 
-def usage_estimation(spark: SparkSession, base: str) -> DataFrame:
-    return _nat(spark, base).usage.rates
+def usage_estimation(
+    spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Estimate monthly abstraction rates; saves them with the peer ratios and the filled usage."""
+    t = Tables(spark, base)
+    return workflow.save_usage(t, _store(spark, "usage_estimation", results, run_date), _catch(spark, base).takes)
 
 
 def site_monthly_allocation_usage(spark: SparkSession, base: str) -> DataFrame:
@@ -200,22 +217,30 @@ def site_daily_usage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def natural_flow_report(spark: SparkSession, base: str) -> DataFrame:
-    return naturalise.natural_flow_report(_nat(spark, base).natural)
+    return naturalise.natural_flow_report(cut_lineage(_nat(spark, base).natural))
 
 
-def naturalisation(spark: SparkSession, base: str) -> DataFrame:
-    """The staged job in a fresh run folder under the shared checkpoint folder."""
-    root = work_dir(spark, "naturalisation")
-    return workflow.run_naturalisation(Tables(spark, base), root, datetime.date.today())
+def naturalisation(
+    spark: SparkSession,
+    base: str,
+    results: str | None = None,
+    run_date: datetime.date | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """The staged job; given the results folder and run date of a stopped run, it finishes that run."""
+    root = results or work_dir(spark, "naturalisation")
+    return workflow.run_naturalisation(Tables(spark, base), root, run_date or datetime.date.today(), settings=settings)
 
 
-def naturalisation_rerun(spark: SparkSession, base: str) -> DataFrame:
-    """The staged job run twice on one run folder: the second run reuses every complete stage."""
-    root = work_dir(spark, "naturalisation")
-    t = Tables(spark, base)
-    run_date = datetime.date.today()
-    workflow.run_naturalisation(t, root, run_date, write_reports=False)
-    return workflow.run_naturalisation(t, root, run_date)
+def naturalisation_rerun(
+    spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Resume the run saved in a results folder; without one, save a run without reports and resume that."""
+    run_date = run_date or datetime.date.today()
+    if results is None:
+        results = work_dir(spark, "naturalisation")
+        workflow.run_naturalisation(Tables(spark, base), results, run_date, write_reports=False)
+    return naturalisation(spark, base, results, run_date)
 
 
 def _climate(spark: SparkSession, base: str) -> climate.ClimateStage:
@@ -242,8 +267,11 @@ def monthly_met(spark: SparkSession, base: str) -> DataFrame:
     return _climate(spark, base).monthly
 
 
-def station_eto(spark: SparkSession, base: str) -> DataFrame:
-    return _climate(spark, base).eto
+def station_eto(
+    spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Evapotranspiration at stations; saves it with the standardised monthly table."""
+    return workflow.save_station_eto(Tables(spark, base), _store(spark, "station_eto", results, run_date))
 
 
 def project_stations(spark: SparkSession, base: str) -> DataFrame:
@@ -308,5 +336,5 @@ def met_monthly_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def natural_flow(spark: SparkSession, base: str) -> DataFrame:
-    """Natural flow as one lazy plan, without writing stage tables."""
+    """Natural flow without saved stage tables; steps that several others read are still checkpointed."""
     return _nat(spark, base).natural
