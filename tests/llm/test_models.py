@@ -1,5 +1,6 @@
 """Learned scorers on small made-up corpora: held-out accuracy and exact sums."""
 
+import collections
 import itertools
 import math
 import random
@@ -72,3 +73,44 @@ def test_model_probabilities_sum_to_one_and_beat_single_words(docs):
     assert math.isclose(rows[31].base_score, plain)
     blank, name = kneser_ney.score_texts(docs(["a"]), kneser_ney.fit(docs(texts).limit(0)))
     assert blank.first()[name].score == 0
+
+
+def test_model_uses_two_words_of_context(docs):
+    # the middle word alone does not tell what follows; the word before it does
+    texts = ["red door opens", "blue door closes"] * 50
+    model = kneser_ney.fit(docs(texts))
+
+    def chance(text):
+        return 10 ** kneser_ney.token_scores(model, hash_block(0, [text.encode()], fold_case=True))[1][2]
+
+    assert chance("red door opens") > 0.9 > 0.1 > chance("blue door opens")
+
+
+def test_model_matches_counts_by_hand(docs):
+    texts = [prose(k, n=25) for k in range(12)] + ["", "ba"]
+    model = kneser_ney.fit(docs(texts))
+    start = "<start>"
+    split = [[start, start, *t.lower().split(), "</end>"] for t in texts]
+    triples = collections.Counter(tuple(t[i - 2 : i + 1]) for t in split for i in range(2, len(t)))
+    pairs = collections.Counter()
+    for (_, v, w), n in triples.items():
+        pairs[v, w] += n if v == start else 1
+    words = collections.Counter(w for _, w in pairs)
+    taken = [kneser_ney.discounts(np.array([sum(n == c for n in level.values()) for c in (1, 2, 3, 4)])) for level in (words, pairs)]
+    inner = {run: n for run, n in triples.items() if run[1] != start}
+    taken.append(kneser_ney.discounts(np.array([sum(n == c for n in inner.values()) for c in (1, 2, 3, 4)])))
+
+    def chance(level, taken, context, word, shorter):
+        after = [n for run, n in level.items() if run[:-1] == context]
+        n = level.get((*context, word), 0)
+        return (n - taken[min(n, 3)] + sum(taken[min(m, 3)] for m in after) * shorter) / sum(after) if after else shorter
+
+    text = split[0]
+    found = kneser_ney.token_scores(model, next(kneser_ney._tokens(pa.array([texts[0]]))))[1]
+    for i, score in enumerate(found, 2):
+        spare = sum(taken[0][min(n, 3)] for n in words.values()) / words.total() / (len(words) + 1)
+        n = words[text[i]]
+        p = (n - taken[0][min(n, 3)]) / words.total() + spare
+        p = chance(pairs, taken[1], (text[i - 1],), text[i], p)
+        p = chance(inner, taken[2], (text[i - 2], text[i - 1]), text[i], p)
+        assert math.isclose(10**score, p, rel_tol=1e-5)

@@ -1,10 +1,11 @@
-"""Interpolated modified Kneser-Ney language model over word pairs, counted in Spark and read through memory maps.
+"""Interpolated modified Kneser-Ney language model over runs of three words, counted in Spark and read through memory maps.
 
 Training runs in two Spark jobs. The first counts every word; each bucket of word hashes is written as one sorted
-array, and a word's place in them is its id. The second counts every pair of ids, writes the pairs as sorted arrays,
-and sums for every word how many pairs it begins and ends, which is what smoothing needs. Tasks combine counts before
-they are shuffled, and the pairs of a frequent first word are spread over all buckets. Only file names and totals reach
-the driver. Scoring maps the arrays into each worker's memory, where the operating system shares and drops their pages.
+array, and a word's place in them is its id. The second counts every run of three ids and writes the runs as sorted
+arrays. From them it sums for every pair of words how many different words stand before it and what follows it, and from
+the pairs the same for every word, which is what smoothing needs. Tasks combine counts before they are shuffled, and
+the runs that begin with two frequent words are spread over all buckets. Only file names and totals reach the driver.
+Scoring maps the arrays into each worker's memory, where the operating system shares and drops their pages.
 
 Tokens are white-space separated words with A-Z in lower case, and one end for each text. Words never seen share the
 probability that an even choice among all words leaves them.
@@ -16,6 +17,7 @@ probability one.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -34,46 +36,71 @@ _ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_sc
 _END = np.uint64(0x454E44)
 _FLUSH_TOKENS = 2_000_000
 _BLOCK_TEXT = 4 << 20
-_STAT_WORDS = 1 << 14
+_BATCH_BYTES = 8 << 20
+_STAT_BITS = 14
+_LOW = np.uint64(0xFFFFFFFF)
+
+#: What is summed for a pair or a word: different words before it, then words after it, by how often each follows.
 _STATS = ("endings", "total", "once", "twice", "more")
+_ROW = "bucket int, chunk binary, written string"
+_WORDS = ("<u8", "<i8")
+_TRIPLES = ("<u8", "<u4", "<i8")
+_SUMS = ("<u8", *("<i8",) * len(_STATS))
 
 
 @dataclass
 class SortedCounts:
-    """Sorted 64-bit keys with counts in ``1 << bits`` buckets; places number all keys through."""
+    """Sorted 64-bit keys with ``width`` counts each, one file for each value of their top ``bits``.
+
+    A file holds the keys, its distinct rows of counts, and for each key the number of its row. ``starts`` numbers all
+    keys through.
+    """
 
     bits: int
-    keys: list[str]
-    counts: list[str]
+    width: int
+    files: list[str]
+    kinds: list[int]
     starts: np.ndarray
 
-    def find(self, bucket: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place (-1 if missing) and count of each key, given the keys in order of bucket and value."""
-        places, counts = np.full(len(wanted), -1, np.int64), np.zeros(len(wanted), np.int64)
-        edges = np.searchsorted(bucket, np.arange((1 << self.bits) + 1))
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place (-1 if missing) and counts of each of some sorted keys."""
+        places, counts = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), self.width), np.int64)
+        edges = np.searchsorted(_top(wanted, self.bits), np.arange((1 << self.bits) + 1))
         for k in np.flatnonzero(np.diff(edges)).tolist():
-            if not self.keys[k]:
+            if not self.files[k]:
                 continue
-            part, keys = slice(edges[k], edges[k + 1]), mapped_array(self.keys[k], "<u8")
-            at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
+            part, data, n = slice(edges[k], edges[k + 1]), mapped_array(self.files[k], "u1"), int(self.starts[k + 1] - self.starts[k])
+            rows_end = 8 * (n + self.kinds[k] * self.width)
+            keys, rows = data[: 8 * n].view("<u8"), data[8 * n : rows_end].view("<i8").reshape(-1, self.width)
+            numbers = data[rows_end:].view(f"<u{(len(data) - rows_end) // n}")
+            at = np.minimum(np.searchsorted(keys, wanted[part]), n - 1)
             known = keys[at] == wanted[part]
             places[part] = np.where(known, at + self.starts[k], -1)
-            counts[part] = np.where(known, mapped_array(self.counts[k], "<i8")[at], 0)
+            counts[part] = np.where(known[:, None], rows[numbers[at]], 0)
         return places, counts
 
+    def counts_of(self, keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Counts of the wanted keys, in any order; 0 for the others."""
+        counts, at = np.zeros((len(keys), self.width), np.int64), np.flatnonzero(wanted)
+        at = at[np.argsort(keys[at])]
+        counts[at] = self.find(keys[at])[1]
+        return counts
+
 
 @dataclass
 class Model:
-    """Word and pair counts, per-word sums for smoothing, and the totals and discounts of both levels."""
+    """Counts of words, pairs and runs of three, per-word sums for smoothing, and the totals and discounts of all levels."""
 
     words: SortedCounts
     tokens: int
     pairs: SortedCounts | None = None
+    triples: SortedCounts | None = None
     stats: dict[int, str] = field(default_factory=dict)
     endings: float = 1.0
     spare: float = 1.0
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    triple_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
     @property
     def distinct(self) -> int:
@@ -82,30 +109,40 @@ class Model:
     def word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id (-1 if unknown) and training count of every word."""
         distinct, back = np.unique(hashes, return_inverse=True)
-        ids, counts = self.words.find(_top(distinct, self.words.bits), distinct)
-        return ids[back], counts[back]
+        ids, counts = self.words.find(distinct)
+        return ids[back], counts[back, 0]
 
-    def pair_buckets(self, first: np.ndarray, second: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-        """A rare first word keeps its pairs in one bucket; a frequent one has them everywhere."""
-        salt = np.where(frequent, mix(second.astype(np.uint64) + np.uint64(1)), np.uint64(0))
-        return _top(mix(first.astype(np.uint64) + salt), self.words.bits)
+    def triple_buckets(self, pair: np.ndarray, last: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """What follows a pair is kept in one bucket, unless both of its words are frequent; then it is everywhere."""
+        salt = np.where(frequent, mix(last.astype(np.uint64) + np.uint64(1)), np.uint64(0))
+        return _top(mix(pair + salt), self.words.bits)
 
-    def contexts(self, block: HashedBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: id, training count, id of the token before (``distinct`` at a start), whether that is frequent."""
+    def triple_keys(self, bucket: np.ndarray, pair: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The bucket, then a hash of the three ids."""
+        bits = np.uint64(self.words.bits)
+        return bucket.astype(np.uint64) << np.uint64(64) - bits | mix(mix(pair) + last.astype(np.uint64)) >> bits
+
+    def contexts(self, block: HashedBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: id, training count, ids of the token before and of the one before that, whether both are frequent.
+
+        Before the start of a text stands the id ``distinct``.
+        """
         ids, counts = self.word_ids(block.hashes)
-        before, often = np.roll(ids, 1), np.roll(counts, 1) > self.tokens >> self.words.bits
         starts = block.offsets[:-1]
+        before, often = np.roll(ids, 1), np.roll(counts, 1) > self.tokens >> self.words.bits
         before[starts], often[starts] = self.distinct, True
-        return ids, counts, before, often
+        earlier, both = np.roll(before, 1), np.roll(often, 1)
+        earlier[starts], both[starts] = self.distinct, True
+        return ids, counts, before, earlier, both & often
 
     def word_stats(self, ids: np.ndarray) -> np.ndarray:
         """The per-word sums of known ids, one column each."""
         distinct, back = np.unique(ids, return_inverse=True)
-        found = np.zeros((len(distinct), len(_STATS)))
-        edges = np.searchsorted(distinct, np.arange(0, self.distinct + _STAT_WORDS + 1, _STAT_WORDS))
+        found, size = np.zeros((len(distinct), len(_STATS))), 1 << _STAT_BITS
+        edges = np.searchsorted(distinct, np.arange(0, self.distinct + size + 1, size))
         for k in np.flatnonzero(np.diff(edges)).tolist():
             part = slice(edges[k], edges[k + 1])
-            found[part] = mapped_array(self.stats[k], "<f4").reshape(-1, len(_STATS))[distinct[part] - k * _STAT_WORDS]
+            found[part] = mapped_array(self.stats[k], "<f4").reshape(-1, len(_STATS))[distinct[part] - k * size]
         return found[back]
 
 
@@ -113,6 +150,11 @@ def _top(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two ids as one number."""
+    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+
+
 def _tokens(column: pa.Array) -> Iterator[HashedBlock]:
     """Word hashes of each text followed by its end."""
     for first, texts in text_blocks(column, _BLOCK_TEXT):
@@ -121,21 +163,74 @@ def _tokens(column: pa.Array) -> Iterator[HashedBlock]:
         yield HashedBlock(first, hashes, block.offsets + np.arange(len(block.offsets)))
 
 
-def _combined(bucket: np.ndarray, key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sum the counts of equal keys and sort by bucket and key."""
-    order = np.lexsort((key, bucket))
-    bucket, key = bucket[order], key[order]
-    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])])[: len(key)])
-    return bucket[first], key[first], np.add.reduceat(n[order], first) if len(first) else n
+def _summed(key: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands, in order of the keys, and the sum of its counts."""
+    order = np.argsort(key)
+    ordered = key[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(key)])
+    return order[first], np.add.reduceat(counts[order], first, axis=0) if len(first) else counts
+
+
+def _edges(bucket: np.ndarray) -> list[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
+    return list(zip(edges[:-1], edges[1:], strict=True))
+
+
+def _rows(bucket: list[int], chunk: list[bytes | None], written: list[str | None]) -> pa.RecordBatch:
+    kinds = pa.int32(), pa.binary(), pa.string()
+    columns = [pa.array(x, kind) for x, kind in zip((bucket, chunk, written), kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "chunk", "written"])
+
 
+def _notes(notes: list[dict]) -> pa.RecordBatch:
+    return _rows([note["bucket"] for note in notes], [None] * len(notes), list(map(json.dumps, notes)))
 
-def _counted(docs: DataFrame, text: str, parts: Callable[[HashedBlock], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Rows ``bucket, key, n``: what ``parts`` makes of the tokens, combined over some million tokens at a time."""
 
-    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        bucket, key = map(np.concatenate, zip(*held, strict=True))
-        bucket, key, n = _combined(bucket, key, np.ones(len(key), np.int64))
-        return pa.RecordBatch.from_pydict({"bucket": bucket.astype(np.int32), "key": key.view(np.int64), "n": n})
+def _chunks(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket (given in order): first all low bytes of a column, then the next ones, which packs well."""
+    numbers, chunks, size = [], [], 0
+    for a, b in _edges(bucket):
+        order = a + np.argsort(columns[0][a:b])
+        numbers.append(int(bucket[a]))
+        chunks.append(b"".join(c[order].view(np.uint8).reshape(b - a, -1).T.tobytes() for c in columns))
+        size += len(chunks[-1])
+        if size >= _BATCH_BYTES:
+            yield _rows(numbers, chunks, [None] * len(chunks))
+            numbers, chunks, size = [], [], 0
+    yield _rows(numbers, chunks, [None] * len(chunks))
+
+
+def _unpacked(chunks: list[bytes], kinds: tuple[str, ...]) -> list[np.ndarray]:
+    """The columns of all chunks."""
+    parts, widths = [[] for _ in kinds], [np.dtype(kind).itemsize for kind in kinds]
+    for chunk in chunks:
+        n, at = len(chunk) // sum(widths), 0
+        for part, kind, width in zip(parts, kinds, widths, strict=True):
+            turned = np.frombuffer(chunk, np.uint8, n * width, at).reshape(width, n).T
+            part.append(np.ascontiguousarray(turned).view(kind).ravel())
+            at += n * width
+    return [np.concatenate(part) for part in parts]
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], kinds: tuple[str, ...]) -> tuple[list[str], Iterator[tuple[int, list[np.ndarray]]]]:
+    """The notes among the rows, and the columns of one bucket after the other."""
+    notes, chunks = [], defaultdict(list)
+    for batch in batches:
+        for bucket, chunk, note in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if chunk is None:
+                notes.append(note)
+            else:
+                chunks[bucket].append(chunk)
+    return notes, ((bucket, _unpacked(chunks.pop(bucket), kinds)) for bucket in sorted(chunks))
+
+
+def _counted(docs: DataFrame, text: str, bits: int, parts: Callable[[HashedBlock], tuple[np.ndarray, ...]]) -> DataFrame:
+    """Count what ``parts`` makes of the tokens, a key and its columns, combined over some million tokens at a time."""
+
+    def flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        key, *columns = map(np.concatenate, zip(*held, strict=True))
+        at, n = _summed(key, np.ones(len(key), np.int64))
+        yield from _chunks(_top(key[at], bits), *(column[at] for column in columns), n)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -144,33 +239,32 @@ def _counted(docs: DataFrame, text: str, parts: Callable[[HashedBlock], tuple[np
                 held.append(parts(block))
                 size += len(held[-1][0])
                 if size >= _FLUSH_TOKENS:
-                    yield flush(held)
+                    yield from flush(held)
                     held, size = [], 0
         if held:
-            yield flush(held)
+            yield from flush(held)
 
-    return docs.select(F.col(text).cast("string")).mapInArrow(work, "bucket int, key bigint, n bigint").repartition("bucket")
+    return docs.select(F.col(text).cast("string")).mapInArrow(work, _ROW).repartition("bucket")
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    table = [[b.column(k).to_numpy() for k in range(3)] for b in batches if b.num_rows]
-    bucket, key, n = map(np.concatenate, zip(*table, strict=True)) if table else (np.empty(0, np.int64),) * 3
-    return _combined(bucket, key.view(np.uint64), n)
+def _write_bucket(folder: str, level: str, bucket: int, key: np.ndarray, counts: np.ndarray) -> dict:
+    """Write sorted keys with their rows of counts, and note what the file holds."""
+    mark = np.zeros(len(key), np.uint64)
+    for column in counts.T:
+        mark = mix(mark + column.astype(np.uint64) + np.uint64(1))
+    _, first, numbers = np.unique(mark, return_index=True, return_inverse=True)
+    parts = key, counts[first].ravel(), numbers.astype(np.min_scalar_type(len(first)))
+    file = write_array(folder, np.concatenate([part.view(np.uint8) for part in parts]))
+    ones = [int((counts[:, 0] == c).sum()) for c in (1, 2, 3, 4)]
+    size = {"size": len(key), "kinds": len(first), "total": int(counts[:, 0].sum())}
+    return {"level": level, "bucket": bucket, "ones": ones, "file": file} | size
 
 
-def _write_buckets(folder: str, bucket: np.ndarray, key: np.ndarray, n: np.ndarray) -> Iterator[dict]:
-    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        ones = [int((n[a:b] == c).sum()) for c in (1, 2, 3, 4)]
-        files = write_array(folder, key[a:b]), write_array(folder, n[a:b])
-        yield {"bucket": int(bucket[a]), "size": b - a, "total": int(n[a:b].sum()), "ones": ones, "files": list(files)}
-
-
-def _table(rows: list[dict], bits: int) -> SortedCounts:
-    by_bucket = {row["bucket"]: row for row in rows}
-    names = [by_bucket[k]["files"] if k in by_bucket else ("", "") for k in range(1 << bits)]
-    sizes = [by_bucket[k]["size"] if k in by_bucket else 0 for k in range(1 << bits)]
-    return SortedCounts(bits, [n[0] for n in names], [n[1] for n in names], np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
+def _table(notes: list[dict], bits: int, width: int) -> SortedCounts:
+    by_bucket = {note["bucket"]: note for note in notes}
+    found = [by_bucket.get(k, {"file": "", "kinds": 0, "size": 0}) for k in range(1 << bits)]
+    starts = np.concatenate([[0], np.cumsum([note["size"] for note in found])]).astype(np.int64)
+    return SortedCounts(bits, width, [note["file"] for note in found], [note["kinds"] for note in found], starts)
 
 
 def discounts(ones: np.ndarray) -> np.ndarray:
@@ -187,71 +281,92 @@ def count_words(docs: DataFrame, text: str, folder: str) -> Model:
     bits = max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = map(json.dumps, _write_buckets(folder, *_gathered(batches)))
-        yield pa.RecordBatch.from_pydict({"written": pa.array(written, pa.string())})
+        for bucket, (key, n) in _gathered(batches, _WORDS)[1]:
+            at, n = _summed(key, n)
+            yield _notes([_write_bucket(folder, "word", bucket, key[at], n[:, None])])
 
-    counted = _counted(docs, text, lambda block: (_top(block.hashes, bits), block.hashes))
-    rows = [json.loads(row.written) for row in counted.mapInArrow(write, "written string").collect()]
-    model = Model(_table(rows, bits), sum(row["total"] for row in rows))
+    counted = _counted(docs, text, bits, lambda block: (block.hashes, block.hashes))
+    notes = [json.loads(row.written) for row in counted.mapInArrow(write, _ROW).collect()]
+    model = Model(_table(notes, bits, 1), sum(note["total"] for note in notes))
     if model.distinct >= 1 << 32:
         raise ValueError("Word ids have 32 bits; split the corpus or map rare words to one.")
     return model
 
 
-def count_pairs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
-    """Second job: the pair table and the per-word sums."""
-    low = np.uint64(0xFFFFFFFF)
+def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
+    """Second job: the tables of runs of three words and of pairs, and the per-word sums.
 
-    def pairs(block: HashedBlock) -> tuple[np.ndarray, np.ndarray]:
-        ids, _, before, often = model.contexts(block)
-        return model.pair_buckets(before, ids, often), before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64)
+    A pair or word counts once for each different word before it. At the start of a text nothing differs, so there
+    every occurrence counts.
+    """
+    bits = model.words.bits
+
+    def triples(block: HashedBlock) -> tuple[np.ndarray, ...]:
+        ids, _, before, earlier, frequent = model.contexts(block)
+        pair = _joined(earlier, before)
+        return model.triple_keys(model.triple_buckets(pair, ids, frequent), pair, ids), pair, ids.astype(np.uint32)
+
+    def sums(place: np.ndarray, shift: int, key: np.ndarray, *counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Combined sums of pairs or words: of what stands before them (one column) or after them (the others)."""
+        at, summed = _summed(place, np.column_stack(counts))
+        none = [np.broadcast_to(np.int64(0), len(at))]
+        columns = [*summed.T, *none * 4] if len(counts) == 1 else [*none, *summed.T]
+        yield from _chunks((place[at] >> np.uint64(shift)).astype(np.int64), key[at], *columns)
+
+    def followers(n: np.ndarray) -> list[np.ndarray]:
+        return [n, *(which.astype(np.int64) for which in (n == 1, n == 2, n > 2))]
+
+    def write_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        endings = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for bucket, (pair, last, n) in _gathered(batches, _TRIPLES)[1]:
+            key = model.triple_keys(np.array([bucket]), pair, last)
+            at, n = _summed(key, n)
+            key, pair, last = key[at], pair[at], last[at]
+            middle = pair & _LOW
+            inner = middle != np.uint64(model.distinct)
+            endings.append((_joined(middle, last), np.where(inner, 1, n)))
+            if inner.any():
+                yield _notes([_write_bucket(folder, "triple", bucket, key[inner], n[inner, None])])
+                yield from sums(mix(pair[inner]), 64 - bits, pair[inner], *followers(n[inner]))
+        pair, n = map(np.concatenate, zip(*endings, strict=True))
+        yield from sums(mix(pair), 64 - bits, pair, n)
 
     def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, key, n = _gathered(batches)
-        written = pa.array(map(json.dumps, _write_buckets(folder, bucket, key, n)), pa.string())
-        zeros = np.zeros(len(written), np.int64)
-        yield pa.RecordBatch.from_pydict({"block": zeros - 1, "id": zeros} | dict.fromkeys(_STATS, zeros) | {"written": written})
-        first, second = (key >> np.uint64(32)).astype(np.int64), (key & low).astype(np.int64)
-        ids, at = np.unique(np.concatenate([first, second]), return_inverse=True)
-        begins, ends = at[: len(first)], at[len(first) :]
-        sums = [np.bincount(ends, minlength=len(ids)), *(np.bincount(begins, w, len(ids)) for w in (n, n == 1, n == 2, n > 2))]
-        columns = {name: values.astype(np.int64) for name, values in zip(_STATS, sums, strict=True)}
-        yield pa.RecordBatch.from_pydict(
-            {"block": ids // _STAT_WORDS, "id": ids} | columns | {"written": pa.nulls(len(ids), pa.string())}
-        )
+        notes, buckets = _gathered(batches, _SUMS)
+        yield _rows([0] * len(notes), [None] * len(notes), notes)
+        found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for bucket, (pair, *counts) in buckets:
+            key = mix(pair)
+            at, summed = _summed(key, np.column_stack(counts))
+            yield _notes([_write_bucket(folder, "pair", bucket, key[at], summed)])
+            found.append((pair[at], summed[:, 0]))
+        pair, n = map(np.concatenate, zip(*found, strict=True))
+        first, second = pair >> np.uint64(32), pair & _LOW
+        yield from sums(second, _STAT_BITS, second, np.ones(len(pair), np.int64))
+        yield from sums(first, _STAT_BITS, first, *followers(n))
 
     def write_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            done = batch.column("written").drop_null()
-            yield pa.RecordBatch.from_pydict({"written": done})
-            rest = batch.filter(batch.column("written").is_null())
-            blocks, ids = rest.column("block").to_numpy(), rest.column("id").to_numpy()
-            sums = np.column_stack([rest.column(name).to_numpy() for name in _STATS])
-            for k in np.unique(blocks).tolist():
-                if k not in totals:
-                    totals[k] = np.zeros((_STAT_WORDS, len(_STATS)))
-                np.add.at(totals[k], ids[blocks == k] - k * _STAT_WORDS, sums[blocks == k])
-        made = []
-        for k, total in totals.items():
-            endings = total[:, 0]
+        notes, blocks = _gathered(batches, _SUMS)
+        yield _rows([0] * len(notes), [None] * len(notes), notes)
+        for block, (ids, *counts) in blocks:
+            at, summed = _summed(ids, np.column_stack(counts))
+            total, endings = np.zeros((1 << _STAT_BITS, len(_STATS)), "<f4"), summed[:, 0]
+            total[ids[at].astype(np.int64) - (block << _STAT_BITS)] = summed
             ones = [int((endings == c).sum()) for c in (1, 2, 3, 4)] + [int((endings > 2).sum())]
-            file = write_array(folder, total.astype("<f4"))
-            made.append(json.dumps({"block": k, "total": int(endings.sum()), "ones": ones, "files": [file]}))
-        yield pa.RecordBatch.from_pydict({"written": pa.array(made, pa.string())})
-
-    kind = ", ".join(f"{name} bigint" for name in ("block", "id", *_STATS))
-    counted = _counted(docs, text, pairs).mapInArrow(write_pairs, f"{kind}, written string")
-    found = counted.repartition("block").mapInArrow(write_sums, "written string").collect()
-    rows = [json.loads(row.written) for row in found]
-    blocks = [row for row in rows if "block" in row]
-    written = [row for row in rows if "bucket" in row]
-    ones = np.sum([row["ones"] for row in blocks], 0)
-    model.pairs = _table(written, model.words.bits)
-    model.pair_discounts = discounts(np.sum([row["ones"] for row in written], 0))
+            file = write_array(folder, total)
+            yield _notes([{"level": "sums", "bucket": block, "total": int(endings.sum()), "ones": ones, "file": file}])
+
+    found = _counted(docs, text, bits, triples).mapInArrow(write_triples, _ROW).repartition("bucket")
+    found = found.mapInArrow(write_pairs, _ROW).repartition("bucket").mapInArrow(write_sums, _ROW)
+    notes = [json.loads(row.written) for row in found.select("written").collect()]
+    triple, pair, blocks = ([note for note in notes if note["level"] == level] for level in ("triple", "pair", "sums"))
+    model.triples, model.pairs = _table(triple, bits, 1), _table(pair, bits, len(_STATS))
+    model.triple_discounts = discounts(np.sum([note["ones"] for note in triple] or [[0] * 4], 0))
+    model.pair_discounts = discounts(np.sum([note["ones"] for note in pair], 0))
+    ones = np.sum([note["ones"] for note in blocks], 0)
     model.word_discounts = discounts(ones[:4])
-    model.stats = {row["block"]: row["files"][0] for row in blocks}
-    model.endings = float(sum(row["total"] for row in blocks))
+    model.stats = {note["bucket"]: note["file"] for note in blocks}
+    model.endings = float(sum(note["total"] for note in blocks))
     model.spare = float(model.word_discounts[1:] @ [ones[0], ones[1], ones[4]]) / model.endings
     return model
 
@@ -260,29 +375,36 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     """Train on all texts. The arrays lie in a new folder under the checkpoint folder, as long as that is kept."""
     folder = work_dir(docs.sparkSession, "kneser-ney")
     model = count_words(docs, text, folder)
-    return count_pairs(docs, text, folder, model) if model.tokens else model
+    return count_runs(docs, text, folder, model) if model.tokens else model
+
+
+def _interpolated(n: np.ndarray, followers: np.ndarray, taken: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability after a context, given what follows it; that after the shorter context where it was never seen."""
+    total = followers[:, 0]
+    joint = (n - taken[np.minimum(n, 3)] + followers[:, 1:] @ taken[1:] * shorter) / np.where(total > 0, total, 1)
+    return np.where(total > 0, joint, shorter)
 
 
 def token_scores(model: Model, block: HashedBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Training count and log10 probability of every token after the one before it."""
-    if model.pairs is None:
+    """Training count and log10 probability of every token after the two before it."""
+    if model.pairs is None or model.triples is None:
         return np.zeros(len(block.hashes), np.int64), np.zeros(len(block.hashes))
-    ids, counts, before, often = model.contexts(block)
+    ids, counts, before, earlier, frequent = model.contexts(block)
     known = ids >= 0
     even = model.spare / (model.distinct + 1)
     endings = np.where(known, model.word_stats(np.maximum(ids, 0))[:, 0], 0)
     alone = (endings - model.word_discounts[np.minimum(endings, 3).astype(int)]) / model.endings + even
 
-    key = before.astype(np.uint64) << np.uint64(32) | np.maximum(ids, 0).astype(np.uint64)
-    bucket = np.where(known & (before >= 0), model.pair_buckets(before, ids, often), 1 << model.pairs.bits)
-    order = np.lexsort((key, bucket))
-    together = np.zeros(len(ids), np.int64)
-    together[order] = model.pairs.find(bucket[order], key[order])[1]
-    _, total, once, twice, more = model.word_stats(np.maximum(before, 0)).T
-    spared = np.column_stack([once, twice, more]) @ model.pair_discounts[1:]
-    seen = (before >= 0) & (total > 0)
-    joint = (together - model.pair_discounts[np.minimum(together, 3)] + spared * alone) / np.where(seen, total, 1)
-    return counts, np.log10(np.where(seen, joint, alone))
+    pairs = model.pairs.counts_of(mix(_joined(before, ids)), known & (before >= 0))
+    after_word = np.where((before >= 0)[:, None], model.word_stats(np.maximum(before, 0))[:, 1:], 0)
+    second = _interpolated(pairs[:, 0], after_word, model.pair_discounts, alone)
+
+    after_pair = np.roll(pairs[:, 1:], 1, axis=0)
+    after_pair[block.offsets[:-1]] = 0
+    context = _joined(earlier, before)
+    keys = model.triple_keys(model.triple_buckets(context, ids, frequent), context, ids)
+    triples = model.triples.counts_of(keys, known & (after_pair[:, 0] > 0))
+    return counts, np.log10(_interpolated(triples[:, 0], after_pair, model.triple_discounts, second))
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text") -> tuple[DataFrame, str]:
