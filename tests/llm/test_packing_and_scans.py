@@ -68,6 +68,39 @@ def test_licences_and_phrase_places(docs):
     assert [r.score for r in rows] == [0.9, 0.6, 0.6, 0.0, 0.0, 0.0, 1.0]
 
 
+def test_licence_tags_and_texts_without_a_name(docs):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+        * modification, are permitted provided that the following conditions are met: 1. Redistributions of source code
+        * must retain the above copyright notice. 2. Redistributions in binary form must reproduce it in the
+        * documentation and/or other materials provided with the distribution."""
+    advertising = "3. All advertising materials mentioning features must display this."
+    endorse = "Neither the name of the holder may be used to endorse or promote products derived from this software."
+    disclaimer = "THIS SOFTWARE IS PROVIDED AS IS."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    expected = {
+        "# SPDX-License-Identifier: MIT": ["mit"],
+        "// SPDX-License-Identifier: Apache-2.0": ["apache"],
+        "SPDX-License-Identifier: GPL-3.0-only": ["gpl"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later x": ["lgpl"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC": ["apache", "isc", "mit"],
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR MIT": ["gpl", "mit"],
+        "SPDX-License-Identifier: MIT-0": ["mit-0"],
+        "a license mit Apache und isc": [],
+        mit: ["mit"],
+        mit.replace("deal in", "deal with"): ["ncsa"],
+        f"{bsd} {disclaimer}": ["bsd-2-clause"],
+        f"{bsd} {endorse} {disclaimer}": ["bsd-3-clause"],
+        f"{bsd} {advertising} {endorse} {disclaimer}": ["bsd-4-clause"],
+        f"{isc}, provided that the above copyright notice appears": ["isc"],
+        f"{isc}.": ["0bsd"],
+    }
+    rows = licenses.find_licenses(docs(list(expected))).orderBy("key").collect()
+    assert {text: row["labels"] for text, row in zip(expected, rows, strict=True)} == expected
+
+
 def test_nearest_vectors_match_brute_force(spark):
     points = np.random.RandomState(1).normal(size=(600, 12)).astype(np.float32)
     points[50:80] = points[50]

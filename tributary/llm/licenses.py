@@ -1,7 +1,8 @@
 """Licence notices found by ordered signature rules, with built-in Spark expressions only.
 
 Each licence name gives several rules: a tag, a grant ("licensed under ..."), a pointer ("see the ... for details") and
-a bare mention. A keyword check decides which texts, and then which rules, need regular expressions at all. Matches
+a bare mention. SPDX tags name licences by identifiers, and licence texts that never say their name are known by their
+wording. A keyword check decides which texts, and then which rules, need regular expressions at all. Matches
 become intervals of words; an interval that lies inside one of a rule with the same or a higher priority is dropped, so
 the mention inside a grant does not count again. Four common phrases are also counted wherever they stand.
 
@@ -102,12 +103,123 @@ FORMS = [
 ]
 _VERSION = r"(?: version)?(?: v?\d+){0,3}"
 
-#: A text without any of these has none of the names.
-GATE = r"(?i)licen[sc]e|gpl|(?<![a-z0-9])cc(?![a-z])|reserved|creative"
+#: Identifiers in SPDX tags, without their version, in lower-case words.
+SPDX = {
+    "0bsd": ["0bsd"],
+    "afl": ["afl"],
+    "agpl": ["agpl"],
+    "apache": ["apache"],
+    "apsl": ["apsl"],
+    "artistic": ["artistic"],
+    "beerware": ["beerware"],
+    "boost": ["bsl"],
+    "bsd-2-clause": ["bsd 2 clause"],
+    "bsd-3-clause": ["bsd 3 clause"],
+    "bsd-4-clause": ["bsd 4 clause"],
+    "busl": ["busl"],
+    "cc-by": ["cc by"],
+    "cc-by-nc": ["cc by nc"],
+    "cc-by-nc-nd": ["cc by nc nd"],
+    "cc-by-nc-sa": ["cc by nc sa"],
+    "cc-by-nd": ["cc by nd"],
+    "cc-by-sa": ["cc by sa"],
+    "cc0": ["cc0"],
+    "cddl": ["cddl"],
+    "cecill": ["cecill", "cecill b", "cecill c"],
+    "cpl": ["cpl"],
+    "epl": ["epl"],
+    "eupl": ["eupl"],
+    "gfdl": ["gfdl"],
+    "gpl": ["gpl"],
+    "ipl": ["ipl"],
+    "isc": ["isc"],
+    "json": ["json"],
+    "lgpl": ["lgpl"],
+    "libpng": ["libpng"],
+    "mit": ["mit", "x11"],
+    "mit-0": ["mit 0"],
+    "mpl": ["mpl"],
+    "ms-pl": ["ms pl"],
+    "ms-rl": ["ms rl"],
+    "mulan": ["mulanpsl"],
+    "ncsa": ["ncsa"],
+    "odbl": ["odbl"],
+    "odc-by": ["odc by"],
+    "ofl": ["ofl"],
+    "openssl": ["openssl"],
+    "osl": ["osl"],
+    "php": ["php"],
+    "postgresql": ["postgresql"],
+    "python": ["python", "psf"],
+    "qpl": ["qpl"],
+    "ruby": ["ruby"],
+    "sleepycat": ["sleepycat"],
+    "unicode": ["unicode", "unicode dfs"],
+    "unlicense": ["unlicense"],
+    "vim": ["vim"],
+    "w3c": ["w3c"],
+    "wtfpl": ["wtfpl"],
+    "zlib": ["zlib"],
+    "zpl": ["zpl"],
+}
+_TAG = "spdx license identifier"
+_IDS = "|".join(sorted((name for names in SPDX.values() for name in names), key=lambda name: (-len(name), name)))
+#: An identifier in a tag that another one follows, as in "MIT OR Apache-2.0".
+_LISTED = (
+    rf"((?: {_TAG}|\G(?!^)) (?:{_IDS})(?: \d+){{0,3}}(?: only| or later)?(?: with(?: [a-z0-9]+){{1,6}}?)?) (?:or|and)(?! later)(?= )"
+)
+
+_GRANTED = "permission is hereby granted free of charge"
+_FREELY = "distribute this software for any purpose with or without fee is hereby granted"
+_FORMS_OF_CODE = "redistribution and use in source and binary forms"
+_ENDORSE = "endorse or promote products"
+#: Wordings of licence texts: label, words that must stand in the text, what follows them, and priority.
+TEXTS = [
+    ("mit", _GRANTED, r"(?! to any person or organization)(?! to any person obtaining a copy of (?:the )?(?:font|unicode|data))(?!.{0,120} to deal with the software)", 2),
+    ("mit-0", _GRANTED, r".{0,400}? is furnished to do so the software is provided", 2),
+    ("ncsa", _GRANTED, r" to any person obtaining a copy of this software.{0,60}? to deal with the software", 2),
+    ("boost", _GRANTED, r" to any person or organization obtaining a copy of the software", 2),
+    ("ofl", _GRANTED, r" to any person obtaining a copy of the font software", 2),
+    ("unicode", _GRANTED, r" to any person obtaining a copy of (?:the unicode )?data files", 2),
+    ("bsd", _FORMS_OF_CODE, "", 2),
+    ("bsd-2-clause", _FORMS_OF_CODE, r".{0,800}? provided with the distribution this software is provided", 2),
+    ("bsd-3-clause", _FORMS_OF_CODE, rf".{{0,1500}}? {_ENDORSE}", 2),
+    ("bsd-4-clause", _FORMS_OF_CODE, rf".{{0,900}}? all advertising materials mentioning.{{0,600}}? {_ENDORSE}", 3),
+    ("isc", _FREELY, r" provided that the above copyright notice", 2),
+    ("0bsd", _FREELY, r"(?! provided that)", 2),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted", "", 2),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "", 2),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "", 2),
+    ("apache", "you may not use this file except in compliance with the license", "", 2),
+    ("beerware", "as long as you retain this notice you can do whatever you want with this stuff", "", 2),
+    ("wtfpl", "do what the fuck you want to public license", "", 2),
+    ("cc0", "has dedicated the work to the public domain by waiving all", "", 2),
+]
+
+#: A text without any of these has none of the names, tags and wordings.
+GATE = r"(?i)licen[sc]e|gpl|(?<![a-z0-9])cc(?![a-z])|reserved|creative|hereby|redistribution|unencumbered|liable|retain|dedicated"
+
+
+def _fixed_rules() -> Column:
+    """The rules for tags and for licence texts."""
+    tags = [(label, f"{_TAG} {name}", _VERSION, 3, 1.0) for label, names in SPDX.items() for name in names]
+    texts = [(label, words, rest, priority, 0.9) for label, words, rest, priority in TEXTS]
+    return F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("label"),
+                F.lit(f" {words} ").alias("keyword"),
+                F.lit(f"(?<= ){words}{rest}(?= )").alias("pattern"),
+                F.lit(priority).alias("priority"),
+                F.lit(sure).alias("sure"),
+            )
+            for label, words, rest, priority, sure in tags + texts
+        ]
+    )
 
 
 def _rules() -> Column:
-    """All rules as one array; a rule's keyword is its licence name."""
+    """All rules as one array; a rule's keyword is its licence name, tag or wording."""
     named = F.map_from_entries(F.array(*[F.struct(F.lit(k), F.array(*map(F.lit, v))) for k, v in NAMES.items()]))
     forms = F.array(*[F.struct(F.lit(p).alias("form"), F.lit(n).alias("priority"), F.lit(s).alias("sure")) for p, n, s in FORMS])
 
@@ -126,7 +238,8 @@ def _rules() -> Column:
         )
 
     entries = F.map_entries(named)
-    return F.flatten(F.flatten(F.transform(entries, lambda e: F.transform(e["value"], lambda name: of_name(e["key"], name)))))
+    named_rules = F.flatten(F.flatten(F.transform(entries, lambda e: F.transform(e["value"], lambda name: of_name(e["key"], name)))))
+    return F.concat(named_rules, _fixed_rules())
 
 
 def _spaces(text: Column) -> Column:
@@ -144,6 +257,8 @@ def _phrase_places(words: Column, phrase: str) -> tuple[Column, Column, Column]:
 
 def match_rules(notices: DataFrame) -> DataFrame:
     """The detections that are left in ``key, words`` rows: ``key, label, sure``."""
+    tag_each = F.when(F.contains(F.col("words"), F.lit(f" {_TAG} ")), F.regexp_replace("words", _LISTED, f"$1 {_TAG}")).otherwise(F.col("words"))
+    notices = notices.select("key", tag_each.alias("words"))
     rule = notices.select("key", "words", F.explode(F.filter(_rules(), lambda r: F.contains(F.col("words"), r["keyword"]))).alias("r"))
     parts = F.split("words", F.col("r.pattern"), -1)
     # what precedes a match, and the match itself, which ends just before what follows
@@ -156,7 +271,7 @@ def match_rules(notices: DataFrame) -> DataFrame:
     placed = placed.withColumn("start", F.col("stop") - F.col("gaps"))
     wider = Window.partitionBy("key").orderBy("start", F.desc("stop"), F.desc("r.priority"), "r.pattern")
     wider = wider.rowsBetween(Window.unboundedPreceding, -1)
-    levels = sorted({priority for _, priority, _ in FORMS})
+    levels = sorted({priority for _, priority, _ in FORMS} | {priority for *_, priority in TEXTS})
     inside = [
         (F.col("r.priority") <= level) & (F.max(F.when(F.col("r.priority") == level, F.col("stop"))).over(wider) >= F.col("stop"))
         for level in levels
