@@ -51,6 +51,31 @@ def test_personal_data_is_found_and_masked(docs):
     assert clean[0].score == "kept"
 
 
+def test_short_grouped_and_assigned_values_are_candidates(docs):
+    # all numbers, keys and passwords below are made up for this test
+    secrets = [f'token = "{random.Random(k).getrandbits(160):040x}" end' for k in range(40)]
+    harmless = [f"order {random.Random(k).getrandbits(60):016d}7 shipped" for k in range(40)]
+    model = personal_data.fit(docs(secrets + harmless))
+    private = {
+        "password=tr0ub4dor3xyz now": "tr0ub4dor3xyz",
+        "API_KEY=9f8e7d6c5b4a39281706 end": "9f8e7d6c5b4a39281706",
+        "https://example.org/a?token=ab12cd34ef56ab78&page=2": "ab12cd34ef56ab78",
+        "SSN: 123-45-6789.": "123-45-6789",
+        "her ssn is 123-45-6789, he said": "123-45-6789",
+        "PIN: 4821": "4821",
+        "the PIN is 4821.": "4821",
+        "password: hunter2": "hunter2",
+        '{"password": "letmein", "n": 1}': "letmein",
+        "password=correcthorsebattery": "correcthorsebattery",
+        "IBAN DE89 3704 0044 0532 0130 00 at the bank": "DE89 3704 0044 0532 0130 00",
+        "IBAN: GB29 NWBK 6016 1331 9268 19": "GB29 NWBK 6016 1331 9268 19",
+    }
+    for text, value in private.items():
+        assert [text[a:b] for _, a, b in personal_data.private_spans(text, model)] == [value], text
+    for text in ("The secret: never stop.", "in session 2024 we met", "a key point", "pages 123-45-6789", "the author 1234"):
+        assert not personal_data.private_spans(text, model), text
+
+
 def test_licences_and_phrase_places(docs):
     texts = [
         "Licensed under the Apache License, Version 2.0.",

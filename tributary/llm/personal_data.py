@@ -1,13 +1,13 @@
 """Personal data in text: exact rules for common kinds, and weak supervision for credentials and account numbers.
 
-Emails, IP addresses, payment cards and phone numbers follow fixed rules. Other strings with digits are candidates:
-several labelers (patterns, a gazetteer of trigger words, the text just before) vote private, harmless or nothing on
+Emails, IP addresses, payment cards and phone numbers follow fixed rules. Candidates for the rest are longer strings with
+digits, and whatever a trigger word announces, such as a short password, a PIN or an account number in groups: several labelers (patterns, a gazetteer of trigger words, the text just before) vote private, harmless or nothing on
 each. Spark counts how often every combination of votes occurs; expectation-maximisation estimates from these counts
 how reliable each labeler is and how likely each combination is private, and a logistic span classifier is trained on
 those probabilities. Only the counts reach the driver, and their number is bounded by the possible combinations.
 
 Defined results: null and empty texts have no spans; spans of different kinds may overlap; a candidate that touches a
-fixed-rule span is left out; without candidates to learn from, only the fixed rules apply.
+fixed-rule span is left out, and so is a string that touches an announced value; without candidates to learn from, only the fixed rules apply.
 """
 
 from __future__ import annotations
@@ -36,15 +36,26 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{12,}={0,2}(?![A-Za-z0-9+/_=-])")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}(?![A-Za-z0-9+/_=-])")
 _HEX = re.compile(r"[0-9a-fA-F]+")
-_ASSIGNED = re.compile(r"[A-Za-z_]\s?[=:]\s?[\"']?$")
+_ASSIGNED = re.compile(r"[A-Za-z_][\"']?\s?[=:]\s?[\"']?$")
 #: Words that announce a credential or an account number.
 TRIGGERS = frozenset(
     "account apikey auth bearer credential iban key konto login passport passwd password passwort pin pwd secret session "
     "signature ssn token".split()
 )
 _WORD = re.compile(r"[a-z]+")
+_TRIGGER = re.compile(rf"(?<![A-Za-z])(?:{'|'.join(sorted(TRIGGERS))})(?![A-Za-z])", re.IGNORECASE | re.ASCII)
+_PASSWORD = re.compile(r"pass(?:wd|word|wort)|pwd", re.IGNORECASE)
+_SSN = r"[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9A-Za-z])"
+_IBAN = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
+_GROUPED = re.compile(f"{_SSN}|{_IBAN}")
+_PIN = re.compile(r"(?i)(?<![a-z])pin(?![a-z])[^0-9]*$")
+#: What may stand between a trigger word and its value, and the value: grouped, or up to the next space or delimiter.
+_ANNOUNCED = re.compile(
+    r"(?P<link>[\"']?(?:\s(?:code|is|ist|no|nr|number|nummer)\b\.?)?\s?(?:[=:]\s?)?[\"']?)"
+    rf"(?P<value>{_SSN}|{_IBAN}|[^\s\"'<>&,;=:][^\s\"'<>&,;]{{2,1000}}[^\s\"'<>&,;.:)\]}}])"
+)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -83,26 +94,56 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def labeler_votes(text: str, start: int, stop: int) -> tuple[int, ...]:
-    """1 for private, 0 for harmless, -1 for no opinion: by alphabet, mixture, trigger word, assignment and length."""
+    """1 for private, 0 for harmless, -1 for no opinion: by alphabet, mixture, trigger word, assignment, length and form."""
     value, before = text[start:stop], text[max(0, start - 24) : start]
     digits = sum(map(str.isdigit, value))
     trigger = any(word in TRIGGERS for word in _WORD.findall(before.lower()))
+    assigned = _ASSIGNED.search(before)
+    formed = _GROUPED.fullmatch(value) or value.isdigit() and len(value) <= 8 and _PIN.search(before)
+    wordy = digits * 8 < len(value) or "-" in value.strip("-") and digits * 4 < len(value)
     return (
         1 if _HEX.fullmatch(value) and digits < len(value) else -1,
-        0 if digits * 8 < len(value) or "-" in value.strip("-") and digits * 4 < len(value) else 1 if digits < len(value) else -1,
+        (-1 if trigger and assigned else 0) if wordy else 1 if digits < len(value) else -1,
         1 if trigger else -1,
-        1 if _ASSIGNED.search(before) else 0,
+        1 if assigned or trigger and formed else 0,
         1 if len(value) >= 20 else -1,
+        1 if trigger and formed else 0 if len(value) < 12 and not assigned else -1,
     )
 
 
-def candidates(text: str, fixed: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, tuple[int, ...]]]:
-    """Strings of at least 12 letters and digits, with at least one digit, that touch no fixed span."""
-    if not _DIGIT.search(text):
+def announced_values(text: str) -> Iterator[tuple[int, int]]:
+    """Values of at least 4 characters next to a trigger word.
+
+    A value without digits counts only if it is assigned to a password, or to another trigger word as in code: after
+    an equals sign or in quotes.
+    """
+    lower = text.lower()
+    if not any(word in lower for word in TRIGGERS):
         return
-    for m in _CANDIDATE.finditer(text):
-        start, stop = m.span()
-        if _DIGIT.search(m[0]) and not any(a < stop and start < b for _, a, b in fixed):
+    done = 0
+    for trigger in _TRIGGER.finditer(text):
+        found = _ANNOUNCED.match(text, trigger.end()) if trigger.start() >= done else None
+        if not found:
+            continue
+        link = found["link"]
+        coded = "=" in link or ":" in link and (link[-1] in "\"'" or _PASSWORD.fullmatch(trigger[0]))
+        if link and (coded or _DIGIT.search(found["value"])):
+            done = found.end()
+            yield found.span("value")
+
+
+def candidates(text: str, fixed: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, tuple[int, ...]]]:
+    """Announced values, and other strings of at least 12 letters and digits with a digit, that touch no fixed span."""
+    found = list(announced_values(text))
+    if _DIGIT.search(text):
+        at, announced = 0, len(found)
+        for m in _CANDIDATE.finditer(text):
+            while at < announced and found[at][1] <= m.start():
+                at += 1
+            if _DIGIT.search(m[0]) and (at == announced or m.end() <= found[at][0]):
+                found.append(m.span())
+    for start, stop in sorted(found):
+        if not any(a < stop and start < b for _, a, b in fixed):
             yield start, stop, labeler_votes(text, start, stop)
 
 
@@ -130,7 +171,8 @@ def aggregate_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 200
     keeps rare ones from deciding alone; the start trusts every labeler a little.
     """
     votes, weight = np.array([v for v, _ in counts]), np.array([n for _, n in counts], float)
-    share = 1 / (1 + np.exp(-((votes == 1).sum(1) - 1.5 * (votes == 0).sum(1) - 0.5)))
+    trust = (votes == 1).sum(1) - 1.5 * (votes == 0).sum(1) - 0.5
+    share = 1 / (1 + np.exp(-trust))
     options = np.stack([votes == option for option in (-1, 0, 1)], 2)
     for _ in range(rounds):
         log = []
@@ -138,7 +180,7 @@ def aggregate_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 200
             mass = np.einsum("n,nlo->lo", weight * part, options) + 1
             chance = np.log(mass / mass.sum(1, keepdims=True))
             log.append(np.log((weight @ part + 1) / (weight.sum() + 2)) + np.einsum("nlo,lo->n", options, chance))
-        share = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)))
+        share = 1 / (1 + np.exp(np.clip(log[1] - log[0] - 4 * trust, -500, 500)))
     return share
 
 
