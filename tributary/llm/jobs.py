@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import decontaminate, kneser_ney, language_id, licenses, packing, personal_data, quality, simhash, substring_dedup, vector_graph
+from tributary.llm import conversation_repair, decontaminate, kneser_ney, language_id, licenses, packing, periodic_runs, personal_data, quality, simhash, substring_dedup, token_files, vector_graph
 from tributary.llm.text import hash_bucket
+from tributary.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -154,3 +155,53 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier document has."""
     left = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
     return left.select(F.col("key").alias("doc_id"), "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def _repeats_more(a: Column, b: Column) -> Column:
+    """Order runs by length over period, greatest first, then by start and period."""
+    by_share = F.signum(b["length"] * a["period"] - a["length"] * b["period"])
+    by_place = F.signum(a["start"] - b["start"])
+    share_then_place = F.when(by_share != 0, by_share).when(by_place != 0, by_place)
+    return share_then_place.otherwise(F.signum(a["period"] - b["period"])).cast("int")
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Where every document repeats a phrase three times or more in a row, and digests of the runs and of what is left without them."""
+    found, name = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    runs = F.col(f"{name}.runs")
+    strongest = F.get(F.array_sort(runs, _repeats_more), F.lit(0))
+    listed = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    rows = found.select("doc_id", runs.alias("runs"), strongest.alias("run"), _sha256(listed).alias("listed"), _sha256(F.col(f"{name}.kept")).alias("kept"))
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "run.start",
+        "run.length",
+        "run.period",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.col("listed").alias("runs_sha256"),
+        F.col("kept").alias("collapsed_sha256"),
+    )
+
+
+def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files and say, from these files, where each document's ids are."""
+    written = work_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, folder, "documents"), written, tokenizer)
+    found = token_files.read_token_files(spark, written)
+    length = (F.length("ids") / 4).cast("long")
+    placed = token_files.place_in_corpus(found.withColumns({"n_tokens": length, "ids_crc32": F.crc32("ids")}).drop("ids"))
+    return placed.select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation that either table names; one without turns needs none."""
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    repaired = conversation_repair.repair_conversations(turns).select(
+        F.col("key").alias("conv_id"), *counts, "audit", _sha256(F.array_join(lines, "\n")).alias("repaired_sha256")
+    )
+    named = conversations.select("conv_id").distinct()
+    rows = named.join(repaired, named.conv_id.eqNullSafe(repaired.conv_id), "left").drop(repaired.conv_id)
+    return rows.na.fill(0, counts).na.fill("", ["audit"]).withColumn("repaired_sha256", F.coalesce("repaired_sha256", _sha256(F.lit(""))))
