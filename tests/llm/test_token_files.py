@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tributary.llm import jobs, token_files
-from tributary.llm.token_files import TokenFile, encode_file
+from tributary.llm.token_files import FileWriter, TokenFile
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,10 @@ def test_every_token_is_addressable():
         dice = random.Random(seed)
         values = [[1, 255, 256, 65_536, 2**32 - 1], [0, 3, 300], [7]][seed % 3]
         ids = np.array([dice.choice(values) for _ in range(dice.choice([0, 1, 511, 512, 513, 2048, 3000]))], "<u4")
-        file = TokenFile(encode_file((0, seed), np.array([5]), np.array([len(ids)]), ids) + b"\n")
+        writer = FileWriter()
+        writer.add(4, ids[:700])
+        writer.add(5, ids[700:])
+        file = TokenFile(writer.close((0, seed)) + b"\n")
         assert file.order == (0, seed) and file.size == len(ids) and file.tokens(0, len(ids)).tolist() == ids.tolist()
         for _ in range(20 if len(ids) else 0):
             start = dice.randrange(len(ids))

@@ -98,19 +98,43 @@ def _aligned(part: np.ndarray) -> bytes:
     return made + bytes(-len(made) % 8)
 
 
-def encode_file(order: tuple[int, int], keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
-    """A file of the documents' ids; ``order`` ranks it among the files."""
-    levels, parts, rest = [], [_aligned(keys.astype("<i8")), _aligned(np.cumsum(lengths).astype("<u8"))], ids
-    while len(rest) or not levels:
-        more = rest > 0xFF
-        bits = np.packbits(more, bitorder="little")
-        counts = np.add.reduceat(more, np.arange(0, len(more), RANK_BITS), dtype="<u4") if len(more) else np.empty(0, "<u4")
-        ranks = np.cumsum(counts, dtype="<u4") - counts
-        levels.append(len(rest))
-        parts += [_aligned((rest & 0xFF).astype("u1")), _aligned(bits), _aligned(ranks)]
-        rest = rest[more] >> 8
-    header = np.array([*order, len(keys), *levels, *[0] * (4 - len(levels))], "<u8")
-    return b"".join([MAGIC, header.tobytes(), *parts])
+class FileWriter:
+    """Encodes documents one by one; until the file is closed it holds about 3 bytes for each token."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self._keys: list[int] = []
+        self._ends: list[int] = []
+        self._levels: list[tuple[list[np.ndarray], list[np.ndarray]]] = []
+
+    def add(self, key: int, ids: np.ndarray) -> None:
+        """Append a document."""
+        self.size += len(ids)
+        self._keys.append(key)
+        self._ends.append(self.size)
+        depth = 0
+        while len(ids):
+            if depth == len(self._levels):
+                self._levels.append(([], []))
+            chunks, bits = self._levels[depth]
+            more = ids > 0xFF
+            chunks.append(ids.astype("u1"))
+            bits.append(more)
+            ids, depth = ids[more] >> 8, depth + 1
+
+    def close(self, order: tuple[int, int]) -> bytes:
+        """The whole file; ``order`` ranks it among the files."""
+        parts, sizes = [_aligned(np.array(self._keys, "<i8")), _aligned(np.array(self._ends, "<u8"))], []
+        for chunks, bits in self._levels:
+            more = np.concatenate(bits)
+            bits.clear()
+            counts = np.add.reduceat(more, np.arange(0, len(more), RANK_BITS), dtype="<u4")
+            sizes.append(len(more))
+            parts += [_aligned(np.concatenate(chunks)), _aligned(np.packbits(more, bitorder="little"))]
+            parts.append(_aligned(np.cumsum(counts, dtype="<u4") - counts))
+            chunks.clear()
+        header = np.array([*order, len(self._keys), *sizes, *[0] * (4 - len(sizes))], "<u8")
+        return b"".join([MAGIC, header.tobytes(), *parts])
 
 
 class TokenFile:
@@ -169,24 +193,17 @@ def write_token_files(
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, place = _tokens(vocabulary.value), TaskContext.get().partitionId(), 0
-        keys, ids, held = [], [], 0
-
-        def closed() -> pa.RecordBatch:
-            content = encode_file((part, place), np.array(keys), np.fromiter(map(len, ids), np.int64), np.concatenate(ids))
-            return pa.RecordBatch.from_pydict({"content": pa.array([content], pa.binary())})
-
+        file = FileWriter()
         for batch in batches:
-            numbers = batch.column(0).fill_null(_NO_KEY).to_pylist()
+            keys = batch.column(0).fill_null(_NO_KEY).to_pylist()
             for first, texts in text_blocks(batch.column(1)):
-                for number, made in zip(numbers[first:], words.of_texts(texts), strict=False):
-                    keys.append(number)
-                    ids.append(np.concatenate([made, end]))
-                    held += len(ids[-1])
-                    if held >= FILE_TOKENS:
-                        yield closed()
-                        keys, ids, held, place = [], [], 0, place + 1
-        if keys:
-            yield closed()
+                for number, ids in zip(keys[first : first + len(texts)], words.of_texts(texts), strict=True):
+                    file.add(number, np.concatenate([ids, end]))
+                    if file.size >= FILE_TOKENS:
+                        yield pa.RecordBatch.from_pydict({"content": pa.array([file.close((part, place))], pa.binary())})
+                        file, place = FileWriter(), place + 1
+        if file.size:
+            yield pa.RecordBatch.from_pydict({"content": pa.array([file.close((part, place))], pa.binary())})
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).orderBy("key")
     made = rows.mapInArrow(files, "content binary").select(F.col("content").cast("string"))
