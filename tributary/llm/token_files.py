@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -180,6 +181,18 @@ class TokenFile:
         return int(self.tokens(number, number + 1)[0])
 
 
+@contextmanager
+def _rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Pass at most this many rows to a worker at once in the jobs that run inside."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text", end_token: int = END_TOKEN
 ) -> None:
@@ -207,7 +220,8 @@ def write_token_files(
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).orderBy("key")
     made = rows.mapInArrow(files, "content binary").select(F.col("content").cast("string"))
-    made.write.option("maxRecordsPerFile", 1).text(folder)
+    with _rows_per_batch(docs.sparkSession, 500):
+        made.write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,11 +247,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_in_corpus(documents: DataFrame) -> DataFrame:
-    """Count ``start`` from the first token of the first file on; needs ``part, place, start, n_tokens``, which are kept once.
+    """Count ``start`` from the first token of the first file on; needs ``part, place, start, n_tokens``.
 
-    One task adds up the sizes of the files, one row for each.
+    The files are read here, one at a time in each task, and what the rows hold is kept, so they should be narrow. One task
+    adds up the sizes of the files, one row for each.
     """
-    rows = cut_lineage(documents)
+    with _rows_per_batch(documents.sparkSession, 1):
+        rows = cut_lineage(documents)
     before = F.sum("size").over(Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1))
     files = rows.groupBy("part", "place").agg(F.sum("n_tokens").alias("size"))
     files = files.select("part", "place", F.coalesce(before, F.lit(0)).alias("before"))
