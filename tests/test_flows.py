@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 
+from tributary.operators.regression import leave_one_out
 from tributary.plans.flows import best_flow_model, fit_one_recorder, fit_two_recorders, predict_flows, recorders_in_range
 
 A = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
@@ -83,3 +84,29 @@ def test_prediction_replaces_nonpositive_predictors(spark):
     assert abs(got[1] - 6.1014) < 5e-5
     assert abs(got[2] - 0.008885) < 5e-7 and abs(got[3] - 0.008885) < 5e-7
     assert got[4] < got[2]
+
+
+def test_errors_without_a_row_equal_real_refits(spark):
+    dice = np.random.RandomState(2)
+    rows = []
+    for group, two in (("one", False), ("two", True), ("line", True), ("flat", False)):
+        x = np.exp(dice.normal(size=(12, 2)))
+        if group == "line":
+            x[1:, 1] = x[1:, 0] ** 2
+        if group == "flat":
+            x[1:, 0] = 3.7
+        y = x[:, 0] ** 0.8 * np.exp(dice.normal(size=12) / 5)
+        rows += [(group, k, float(x[k, 0]), float(x[k, 1]) if two else None, float(y[k])) for k in range(12)]
+    table = spark.createDataFrame(rows, "g string, k int, x1 double, x2 double, y double")
+    got = {(r.g, r.k): r.error for r in leave_one_out(table, ["g"], "x1", "x2", "y").collect()}
+    assert len(got) == 48
+    for group, k, *_ in rows:
+        mine = [r for r in rows if r[0] == group]
+        logs = np.log([[v for v in r[2:] if v is not None] for r in mine])
+        design = np.column_stack([np.ones(12), logs[:, :-1]])
+        if (group, k) in (("line", 0), ("flat", 0)):
+            assert got[group, k] is None
+            continue
+        others = np.arange(12) != k
+        fit = np.linalg.lstsq(design[others], logs[others, -1], rcond=None)[0]
+        assert abs(got[group, k] - (design[k] @ fit - logs[k, -1])) < 1e-9

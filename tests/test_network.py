@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.functions.geometry import point_in_polygon, polygon_area, polygon_centroid
-from tributary.operators.network import invalid_reaches, upstream_closure
+from tributary.operators.network import accumulate_downstream, invalid_reaches, upstream_closure
 from tributary.operators.spatial import line_segments, nearest_segments
 from tributary.plans.catchments import catchment_outline
 
@@ -141,3 +142,25 @@ def test_points_on_sloped_edges_belong_to_the_polygon_above(spark):
     df = spark.createDataFrame(cases, "px double, py double, poly array<array<struct<x:double,y:double>>>, want boolean")
     for r in df.select("want", point_in_polygon("px", "py", "poly").alias("got")).collect():
         assert r.want == r.got
+
+
+def test_sums_flow_down_long_chains_and_bushes(spark):
+    dice = random.Random(4)
+    pairs = [(0, None)] + [(k, k - 1) for k in range(1, 1200)] + [(k, dice.randrange(0, k)) for k in range(1200, 1600)] + [(5000, None)]
+    values = [(r, float(r % 7), 1) for r, _ in pairs if r % 3] + [(6, None, 2), (6, 1.5, 3)]
+    table = spark.createDataFrame(values, "reach_id long, volume double, waps long")
+    got = {r.reach_id: (r.volume, r.waps) for r in accumulate_downstream(_edges(spark, pairs), table, ["volume", "waps"]).collect()}
+    want = {r: [0.0, 0] for r, _ in pairs}
+    for reach, volume, waps in values:
+        want[reach][0] += volume or 0.0
+        want[reach][1] += waps
+    for reach, down in sorted(pairs, reverse=True):  # every reach here drains into a smaller id
+        if down is not None:
+            want[down][0] += want[reach][0]
+            want[down][1] += want[reach][1]
+    assert got == {r: tuple(v) for r, v in want.items()}
+
+
+def test_sums_refuse_a_loop(spark):
+    with pytest.raises(ValueError, match="loop"):
+        accumulate_downstream(_edges(spark, [(1, 2), (2, 1)]), spark.createDataFrame([(1, 1.0)], "reach_id long, v double"), ["v"])

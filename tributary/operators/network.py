@@ -163,3 +163,27 @@ def upstream_closure(edges: DataFrame, stop_reaches: DataFrame) -> tuple[DataFra
         F.col("ancestor").alias("stop"), "reach_id", (F.col("dist") + F.col("steps")).cast("int").alias("depth")
     )
     return closure, labels, tree
+
+
+def accumulate_downstream(edges: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """Sum ``columns`` of ``values`` over each reach and every reach that drains into it: (reach_id, *columns).
+
+    ``edges`` must be free of loops, and each ``downstream_id`` one of its reaches or NULL. Reaches without values, and NULL
+    values, count 0. After round k a reach has the sums of all reaches fewer than 2^k moves above it and points 2^k moves
+    down, so the next round adds the sums of the reaches that point at it. No list of upstream pairs is ever made: each
+    round handles every reach once, and log2 of the longest path gives the number of rounds.
+    """
+    known = values.groupBy("reach_id").agg(*[F.sum(c).alias(c) for c in columns])
+    state = edges.select("reach_id", F.col("downstream_id").alias("ptr")).join(known, "reach_id", "left")
+    state = cut_lineage(state.na.fill(0, columns))
+    reaches, span = state.count(), 1
+    while state.where("ptr IS NOT NULL").limit(1).count():
+        if span > reaches:
+            raise ValueError("the network has a loop")
+        above = state.where("ptr IS NOT NULL").groupBy(F.col("ptr").alias("reach_id"))
+        above = above.agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+        further = state.select(F.col("reach_id").alias("ptr"), F.col("ptr").alias("_ptr"))
+        moved = state.join(above, "reach_id", "left").join(further, "ptr", "left")
+        sums = [(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in columns]
+        state, span = cut_lineage(moved.select("reach_id", F.col("_ptr").alias("ptr"), *sums)), 2 * span
+    return state.select("reach_id", *columns)

@@ -86,3 +86,43 @@ def fit_pair(
         F.when(cyy == 0, F.lit(1.0)).otherwise((b1 * c1y + b2 * c2y) / cyy).alias("r2"),
     )
     return out.withColumn("f", _f_stat(F.col("r2"), F.col("n"), 2))
+
+
+def leave_one_out(rows: DataFrame, keys: Sequence[str], x1: str, x2: str, y: str, det_tol: float = 1e-12) -> DataFrame:
+    """Error of each row under a fit on the other rows of its group: ``rows`` with ``error``, ln(predicted) - ln(y).
+
+    ``x2`` is NULL in groups with one predictor. The fit without a row follows from the group's sums less the row's own
+    part, so nothing is fitted again. ``error`` is NULL where the others allow no fit: a predictor has no variance, or two
+    lie on one line as in :func:`fit_pair`.
+    """
+    logs = rows.withColumns({"l1": F.log(x1), "l2": F.log(x2), "ly": F.log(y)})
+    agg = logs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m{c}") for c in ("l1", "l2", "ly")],
+        *[F.covar_pop(a, b).alias(f"{a}{b}") for a, b in (("l1", "l1"), ("l2", "l2"), ("l1", "l2"), ("l1", "ly"), ("l2", "ly"))],
+    )
+    # Rounding can hide that all other rows share one value, so equal values are counted.
+    for c in ("l1", "l2"):
+        alike = logs.groupBy(*keys, c).agg(F.count(F.lit(1)).alias("same")).groupBy(*keys).agg(F.max("same").alias(f"same_{c}"), F.max_by(c, "same").alias(f"most_{c}"))
+        agg = agg.join(alike, list(keys))
+    j = logs.join(agg, list(keys))
+    n = F.col("n")
+
+    def varies(c: str):
+        others = F.col(f"same_{c}") - F.when(F.col(c) == F.col(f"most_{c}"), 1).otherwise(0)
+        return others < n - 1
+
+    def without(a: str, b: str):
+        return n * F.col(f"{a}{b}") - n / (n - 1) * (F.col(a) - F.col(f"m{a}")) * (F.col(b) - F.col(f"m{b}"))
+
+    j = j.withColumns({f"c{a}{b}": without(a, b) for a, b in (("l1", "l1"), ("l2", "l2"), ("l1", "l2"), ("l1", "ly"), ("l2", "ly"))})
+    c11, c22, c12, c1y, c2y = (F.col(c) for c in ("cl1l1", "cl2l2", "cl1l2", "cl1ly", "cl2ly"))
+    det = c11 * c22 - c12 * c12
+    # Distance from the mean of the other rows to this one.
+    d1, d2, dy = ((F.col(c) - F.col(f"m{c}")) * n / (n - 1) for c in ("l1", "l2", "ly"))
+    one = F.when(varies("l1"), c1y / c11 * d1 - dy)
+    two = F.when(
+        varies("l1") & varies("l2") & (det > det_tol * c11 * c22),
+        ((c22 * c1y - c12 * c2y) * d1 + (c11 * c2y - c12 * c1y) * d2) / det - dy,
+    )
+    return j.select(*rows.columns, F.when(n > 1, F.when(F.col(x2).isNull(), one).otherwise(two)).alias("error"))

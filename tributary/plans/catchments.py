@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tributary import params as P
 from tributary.functions.geometry import polygon_area, polygon_oriented_area
-from tributary.operators.network import invalid_reaches, upstream_closure
+from tributary.operators.network import accumulate_downstream, invalid_reaches, upstream_closure
 from tributary.operators.outline import merge_outlines
 from tributary.operators.spatial import line_segments, nearest_segments, points_in_polygons
 from tributary.plans.flows import requested_sites
@@ -126,6 +126,25 @@ def upstream_takes(
     return pairs.join(attrs, "wap").select("site", "wap", "zone_group", "zone", "x", "y")
 
 
+def network_abstraction(
+    reaches: DataFrame, invalid: DataFrame, in_cells: DataFrame, consented: DataFrame, imputed: DataFrame
+) -> DataFrame:
+    """(reach_id, area_km2, waps, volume) of the catchment above every valid reach, the reach itself included.
+
+    A WAP counts at the valid reach whose cell holds it, the smallest id if several do; ``volume`` is its filled usage in m^3.
+    """
+    valid = valid_reaches(reaches, invalid)
+    waps = in_cells.withColumnRenamed("site", "wap").join(consented, "wap", "left_semi").join(valid.select("reach_id"), "reach_id", "left_semi")
+    owners = waps.groupBy("wap").agg(F.min("reach_id").alias("reach_id"))
+    taken = owners.join(imputed.groupBy("wap").agg(F.sum("usage_filled").alias("volume")), "wap", "left")
+    zero = F.lit(0.0)
+    values = cell_areas(valid).select("reach_id", "area_m2", F.lit(0).cast("long").alias("waps"), zero.alias("volume")).unionByName(
+        taken.select("reach_id", zero.alias("area_m2"), F.lit(1).cast("long").alias("waps"), F.coalesce("volume", zero).alias("volume"))
+    )
+    sums = accumulate_downstream(valid, values, ["area_m2", "waps", "volume"])
+    return sums.select("reach_id", (F.col("area_m2") / 1e6).alias("area_km2"), "waps", "volume")
+
+
 def site_allocations(
     takes: DataFrame,
     consents: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tributary import params as P
 from tributary.functions.numeric import nan_to_null, positive_or_null, replace_nonpositive, round_report
-from tributary.operators.regression import fit_pair, fit_single
+from tributary.operators.regression import fit_pair, fit_single, leave_one_out
 from tributary.operators.spatial import distance_join
 from tributary.operators.timeseries import fill_gaps, keep_complete, observed_axis
 from tributary.session import cut_lineage
@@ -222,6 +222,32 @@ def best_flow_model(fit1: DataFrame, fit2: DataFrame) -> DataFrame:
     return best.select("site", "predictors", "slopes", "intercept", "r2", "f", "n")
 
 
+def flow_model_validation(models: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(site, n, tested, test_factor, fit_factor): how far each chosen model is off, on gaugings left out and on its own.
+
+    A factor is the exponential of the root mean square error in logs: 1.25 means typically 25 % off.
+    """
+    terms = models.select("site", "intercept", "predictors", "slopes", F.posexplode("predictors").alias("k", "recorder"))
+    rows = (
+        terms.join(pairs, ["site", "recorder"])
+        .groupBy("site", "date")
+        .agg(
+            F.first("gauged").alias("gauged"),
+            F.max(F.when(F.col("k") == 0, F.col("recorded"))).alias("x1"),
+            F.max(F.when(F.col("k") == 1, F.col("recorded"))).alias("x2"),
+            (F.first("intercept") + F.sum(F.expr("slopes[k]") * F.log("recorded")) - F.log(F.first("gauged"))).alias("fitted"),
+            F.count(F.lit(1)).alias("found"),
+            F.first(F.size("predictors")).alias("wanted"),
+        )
+        .where("found = wanted")
+    )
+    tested = leave_one_out(rows, ["site"], "x1", "x2", "gauged")
+    factor = lambda error: F.exp(F.sqrt(F.avg(F.col(error) * F.col(error))))
+    return tested.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n"), F.count("error").alias("tested"), factor("error").alias("test_factor"), factor("fitted").alias("fit_factor")
+    )
+
+
 def predict_flows(models: DataFrame, rec_flows: DataFrame, standin: float = P.NONPOSITIVE_STANDIN) -> DataFrame:
     """Daily flow at each modelled site: exp(a + sum b_k ln x_k), non-positive x as ``standin``."""
     terms = models.select("site", "intercept", F.posexplode(F.arrays_zip("predictors", "slopes")).alias("_k", "_t"))

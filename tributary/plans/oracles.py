@@ -268,6 +268,29 @@ MONTHLY_USAGE_RATE = f"""WITH {USAGE_CTES}
 SELECT wap, month, coalesce(sum(usage_filled), 0) / (day(last_day(month)) * 86400) AS usage_rate
 FROM imputed GROUP BY wap, month
 """
+# Each WAP's trusted ratios beside those of all other WAPs.
+USAGE_FILL_VALIDATION = f"""WITH {USAGE_CTES},
+own AS (
+  SELECT wap, zone_group, zone, water_use, mon, sum(mon_ratio) AS s, count(*) AS n FROM ratios WHERE trusted GROUP BY ALL
+),
+others AS (
+  SELECT a.wap, a.water_use, a.mon,
+         sum(b.s) FILTER (b.zone_group = a.zone_group AND b.zone = a.zone) / sum(b.n) FILTER (b.zone_group = a.zone_group AND b.zone = a.zone) AS rz,
+         sum(b.s) FILTER (b.zone_group = a.zone_group) / sum(b.n) FILTER (b.zone_group = a.zone_group) AS rg,
+         sum(b.s) / sum(b.n) AS ro
+  FROM own a JOIN own b ON b.water_use = a.water_use AND b.mon = a.mon AND b.wap <> a.wap
+  WHERE a.zone_group IS NOT NULL AND a.zone IS NOT NULL
+  GROUP BY ALL
+),
+estimates AS (
+  SELECT r.water_use, r.usage, r.restr_allo * coalesce(o.rz, o.rg, o.ro) AS estimate,
+         CASE WHEN o.rz IS NOT NULL THEN 'zone' WHEN o.rg IS NOT NULL THEN 'group' WHEN o.ro IS NOT NULL THEN 'overall' ELSE 'none' END AS level
+  FROM ratios r LEFT JOIN others o ON o.wap = r.wap AND o.water_use = r.water_use AND o.mon = r.mon
+  WHERE r.trusted
+)
+SELECT water_use, level, count(*) AS rows, sum(usage) AS usage, sum(estimate) AS estimated, sum(abs(estimate - usage)) AS abs_error
+FROM estimates GROUP BY water_use, level
+"""
 IMPUTATION_LEVELS = f"WITH {USAGE_CTES} SELECT source, count(*) AS rows FROM imputed GROUP BY source"
 USAGE_BY_ZONE_WATER_YEAR = f"""WITH {USAGE_CTES},
 y AS (SELECT *, year(month + INTERVAL 6 MONTH) AS water_year FROM imputed)
@@ -418,7 +441,7 @@ FROM takes t JOIN consents c ON c.wap = t.wap
 WHERE c.status IN {CONSENT_STATUS_LIST} AND c.from_date <= DATE '2018-06-30'
   AND (c.to_date IS NULL OR c.to_date >= DATE '2007-07-31')
 """
-CATCHMENT_AREAS = f"""WITH RECURSIVE {CATCH_CTES},
+CELL_AREAS = """
 areas AS (
   SELECT reach_id, CASE WHEN cell IS NULL OR len(cell) = 0 THEN 0.0 ELSE
     list_sum(list_transform(range(1, len(cell) + 1), lambda k: (CASE WHEN k = 1 THEN 1 ELSE -1 END) * abs(
@@ -427,8 +450,26 @@ areas AS (
   END AS area
   FROM reaches
 )
+"""
+CATCHMENT_AREAS = f"""WITH RECURSIVE {CATCH_CTES}, {CELL_AREAS}
 SELECT u.site, count(*) AS reaches, sum(a.area) / 1e6 AS area_km2 FROM up u JOIN areas a USING (reach_id) GROUP BY u.site
 """
+# Every reach with all reaches that a walk down from it passes.
+NETWORK_ABSTRACTION = f"""WITH RECURSIVE {CATCH_CTES}, {USAGE_CTES}, {CELL_AREAS},
+owners AS (
+  SELECT site AS wap, min(reach_id) AS reach_id FROM in_cells
+  WHERE reach_id NOT IN (SELECT reach_id FROM bad) AND site IN (SELECT wap FROM consented) GROUP BY site
+),
+volumes AS (SELECT wap, sum(usage_filled) AS volume FROM imputed GROUP BY wap),
+taken AS (
+  SELECT reach_id, count(*) AS waps, coalesce(sum(volume), 0) AS volume FROM owners LEFT JOIN volumes USING (wap) GROUP BY reach_id
+)
+SELECT w.cur AS reach_id, sum(a.area) / 1e6 AS area_km2, CAST(coalesce(sum(t.waps), 0) AS BIGINT) AS waps,
+       coalesce(sum(t.volume), 0.0) AS volume
+FROM walk w JOIN areas a ON a.reach_id = w.start LEFT JOIN taken t ON t.reach_id = w.start
+WHERE w.start NOT IN (SELECT reach_id FROM bad)
+GROUP BY w.cur
+"""
 SITE_TREE = f"""WITH RECURSIVE {CATCH_CTES},
 down(site, start, cur, steps) AS (
   SELECT s.site, s.reach_id, r.downstream_id, 1 FROM snapped s JOIN reaches r ON r.reach_id = s.reach_id
@@ -514,6 +555,30 @@ status AS (
 """
 FIT_TWO_RECORDERS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM fit2f"
 BEST_FLOW_MODEL = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM models"
+# Every gauging beside a fit on all other gaugings of its site.
+FLOW_MODEL_VALIDATION = f"""WITH {FLOW_CTES}, {FLOW_TAIL},
+used AS (
+  SELECT m.site, p.date, ln(p.recorded) AS x1, ln(q.recorded) AS x2, ln(p.gauged) AS y,
+         m.intercept + m.slopes[1] * ln(p.recorded) + coalesce(m.slopes[2] * ln(q.recorded), 0) - ln(p.gauged) AS fitted
+  FROM models m JOIN pairs p ON p.site = m.site AND p.recorder = m.predictors[1]
+  LEFT JOIN pairs q ON q.site = m.site AND q.recorder = m.predictors[2] AND q.date = p.date
+  WHERE len(m.predictors) = 1 OR q.site IS NOT NULL
+),
+refits AS (
+  SELECT a.site, a.date, a.x1, a.x2, a.y, a.fitted, avg(b.x1) AS m1, avg(b.x2) AS m2, avg(b.y) AS my,
+         var_pop(b.x1) AS c11, var_pop(b.x2) AS c22, covar_pop(b.x1, b.x2) AS c12, covar_pop(b.x1, b.y) AS c1y, covar_pop(b.x2, b.y) AS c2y
+  FROM used a JOIN used b ON b.site = a.site AND b.date <> a.date GROUP BY ALL
+),
+errors AS (
+  SELECT site, fitted,
+         CASE WHEN c11 > 0 AND x2 IS NULL THEN my + c1y / c11 * (x1 - m1) - y
+              WHEN c11 > 0 AND c22 > 0 AND c11 * c22 - c12 * c12 > 1e-12 * c11 * c22
+              THEN my + ((c22 * c1y - c12 * c2y) * (x1 - m1) + (c11 * c2y - c12 * c1y) * (x2 - m2)) / (c11 * c22 - c12 * c12) - y END AS error
+  FROM refits
+)
+SELECT site, count(*) AS n, count(error) AS tested, exp(sqrt(avg(error * error))) AS test_factor, exp(sqrt(avg(fitted * fitted))) AS fit_factor
+FROM errors GROUP BY site
+"""
 PREDICT_FLOWS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM predicted"
 FLOW_ESTIMATION = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM estimation"
 FLOW_STATUS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM status"
@@ -755,6 +820,7 @@ def oracle_queries() -> dict[str, str]:
         "peer_ratios": PEER_RATIOS,
         "impute_usage": IMPUTE_USAGE,
         "monthly_usage_rate": MONTHLY_USAGE_RATE,
+        "usage_fill_validation": USAGE_FILL_VALIDATION,
         "imputation_levels": IMPUTATION_LEVELS,
         "usage_by_zone_water_year": USAGE_BY_ZONE_WATER_YEAR,
         "stations_in_box": STATIONS_IN_BOX,
@@ -772,9 +838,11 @@ def oracle_queries() -> dict[str, str]:
         "upstream_takes": UPSTREAM_TAKES,
         "site_allocations": SITE_ALLOCATIONS,
         "catchment_areas": CATCHMENT_AREAS,
+        "network_abstraction": NETWORK_ABSTRACTION,
         "site_tree": SITE_TREE,
         "fit_two_recorders": FIT_TWO_RECORDERS,
         "best_flow_model": BEST_FLOW_MODEL,
+        "flow_model_validation": FLOW_MODEL_VALIDATION,
         "predict_flows": PREDICT_FLOWS,
         "flow_estimation": FLOW_ESTIMATION,
         "flow_status": FLOW_STATUS,

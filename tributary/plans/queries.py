@@ -74,6 +74,11 @@ def best_flow_model(spark: SparkSession, base: str) -> DataFrame:
     return _flow(spark, base).models
 
 
+def flow_model_validation(spark: SparkSession, base: str) -> DataFrame:
+    stage = _flow(spark, base)
+    return flows.flow_model_validation(stage.models, stage.pairs)
+
+
 def predict_flows(spark: SparkSession, base: str) -> DataFrame:
     return _flow(spark, base).predicted
 
@@ -131,6 +136,11 @@ def consented_waps(spark: SparkSession, base: str) -> DataFrame:
     return _catch(spark, base).consented
 
 
+def network_abstraction(spark: SparkSession, base: str) -> DataFrame:
+    c = _catch(spark, base)
+    return catchments.network_abstraction(c.t.reaches, cut_lineage(c.invalid), c.in_cells, c.consented, _usage(spark, base).imputed)
+
+
 def upstream_takes(
     spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
@@ -166,6 +176,10 @@ def peer_ratios(spark: SparkSession, base: str) -> DataFrame:
     return _usage(spark, base).peers
 
 
+def usage_fill_validation(spark: SparkSession, base: str) -> DataFrame:
+    return usage.usage_fill_validation(_usage(spark, base).ratios)
+
+
 def impute_usage(spark: SparkSession, base: str) -> DataFrame:
     return _usage(spark, base).imputed
 

@@ -268,6 +268,34 @@ def impute_usage(ratios: DataFrame, peers: DataFrame) -> DataFrame:
     )
 
 
+def usage_fill_validation(ratios: DataFrame) -> DataFrame:
+    """(water_use, level, rows, usage, estimated, abs_error): trusted usage beside its estimate from peers alone.
+
+    Each trusted row is estimated as if its WAP had no meter: by the mean ratio of the other WAPs in its zone, else its
+    group, else overall. These means come from the totals of each level less the WAP's own sums.
+    """
+    month = ["water_use", "mon"]
+    levels = {"zone": ["zone_group", "zone", *month], "group": ["zone_group", *month], "overall": month}
+    trusted = ratios.where("trusted")
+    own = Window.partitionBy("wap", *month)
+    rows = trusted.select("*", F.sum("mon_ratio").over(own).alias("own_sum"), F.count("mon_ratio").over(own).alias("own_n"))
+    placed = F.col("zone_group").isNotNull() & F.col("zone").isNotNull()
+    ratio, level = F.lit(None).cast("double"), F.lit(None).cast("string")
+    for name, keys in levels.items():
+        totals = trusted.groupBy(*keys).agg(F.sum("mon_ratio").alias(f"{name}_sum"), F.count("mon_ratio").alias(f"{name}_n"))
+        rows = rows.join(totals, keys, "left")
+        others = F.col(f"{name}_n") - F.col("own_n")
+        mean = F.when(placed & (others > 0), (F.col(f"{name}_sum") - F.col("own_sum")) / others)
+        ratio, level = F.coalesce(ratio, mean), F.coalesce(level, F.when(mean.isNotNull(), name))
+    rows = rows.select("water_use", F.coalesce(level, F.lit("none")).alias("level"), "usage", (F.col("restr_allo") * ratio).alias("estimate"))
+    return rows.groupBy("water_use", "level").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("usage").alias("usage"),
+        F.sum("estimate").alias("estimated"),
+        F.sum(F.abs(F.col("estimate") - F.col("usage"))).alias("abs_error"),
+    )
+
+
 def monthly_usage_rate(imputed: DataFrame) -> DataFrame:
     """(wap, month, usage_rate) in m^3/s, summed over uses; all-NULL months give 0."""
     return imputed.groupBy("wap", "month").agg(
