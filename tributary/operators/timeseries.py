@@ -7,9 +7,10 @@ period, so no task grows with the number of series.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.calendar import month_index
@@ -31,6 +32,14 @@ def observed_axis(known: DataFrame, date_col: str = "date") -> DataFrame:
     )
 
 
+def calendar_axis(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Index every date from ``start`` to ``end``, in the form of :func:`observed_axis`."""
+    days = (end - start).days + 1
+    return spark.range(days).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"), F.col("id").cast("int").alias("idx"), F.lit(days).alias("n_axis")
+    )
+
+
 def fill_gaps(
     known: DataFrame,
     keys: Sequence[str],
@@ -42,7 +51,7 @@ def fill_gaps(
     """Fill short gaps by straight lines in time, on a shared axis of dates.
 
     ``known`` holds (keys, date, value) with non-NULL values, one per key and
-    date; ``axis`` comes from :func:`observed_axis`. Every key gets one row
+    date; ``axis`` comes from :func:`observed_axis` or :func:`calendar_axis`. Every key gets one row
     per axis date. In a run of missing axis dates between two known values,
     the first ``min(limit, run)`` get the line between those values at their
     real dates; after the last known value up to ``limit`` dates repeat it;

@@ -60,10 +60,22 @@ MET_VARIABLES = tuple(v for _, v, _ in MET_PROPERTIES)
 
 @dataclass(frozen=True)
 class Settings:
-    """What a user chooses for one naturalisation run."""
+    """What a user chooses for one naturalisation run.
+
+    ``axis`` sets which dates gap filling counts: those that any recorder has ('observed') or every date of the period
+    ('calendar'). ``missing_months`` sets what a WAP took in months without a rate between its first and last one: what
+    the months around them suggest ('interpolate') or nothing ('zero').
+    """
 
     start: _dt.date = PERIOD_START
     end: _dt.date = PERIOD_END
     radius: float = SEARCH_RADIUS_M
     min_gaugings: int = MIN_GAUGINGS
     statuses: tuple[str, ...] = CONSENT_STATUSES
+    axis: str = "observed"
+    missing_months: str = "interpolate"
+
+    def __post_init__(self) -> None:
+        for name, allowed in (("axis", ("observed", "calendar")), ("missing_months", ("interpolate", "zero"))):
+            if getattr(self, name) not in allowed:
+                raise ValueError(f"{name} must be one of {', '.join(allowed)}")

@@ -10,6 +10,7 @@ together so one query plan shares the intermediate results.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +20,7 @@ from tributary import params as P
 from tributary.functions.numeric import nan_to_null, positive_or_null, replace_nonpositive, round_report
 from tributary.operators.regression import fit_pair, fit_single, leave_one_out
 from tributary.operators.spatial import distance_join
-from tributary.operators.timeseries import fill_gaps, keep_complete, observed_axis
+from tributary.operators.timeseries import calendar_axis, fill_gaps, keep_complete, observed_axis
 from tributary.session import cut_lineage
 from tributary.sources.tables import Tables
 
@@ -117,10 +118,10 @@ def series_scan(
     )
 
 
-def recorder_gap_fill(scan: DataFrame, limit: int = P.GAP_LIMIT_ROWS) -> DataFrame:
-    """Gap-filled recorder series on the shared observed axis: (site, date, flow, filled)."""
+def recorder_gap_fill(scan: DataFrame, limit: int = P.GAP_LIMIT_ROWS, axis: DataFrame | None = None) -> DataFrame:
+    """Gap-filled recorder series on a shared axis of dates, by default the observed ones: (site, date, flow, filled)."""
     rec = scan.where(F.col("kind") == "recorder").select("site", "date", "value")
-    axis = observed_axis(rec)
+    axis = observed_axis(rec) if axis is None else axis
     return fill_gaps(rec, ["site"], axis, limit=limit, out_col="flow")
 
 
@@ -348,9 +349,17 @@ class FlowStage:
         radius: float = P.SEARCH_RADIUS_M,
         min_obs: int = P.MIN_GAUGINGS,
         gap_limit: int = P.GAP_LIMIT_ROWS,
+        axis: str = "observed",
     ):
         self.t, self.start, self.end = t, start, end
-        self.radius, self.min_obs, self.gap_limit = radius, min_obs, gap_limit
+        self.radius, self.min_obs, self.gap_limit, self.axis = radius, min_obs, gap_limit, axis
+
+    def changed(self, keep: Sequence[str], **settings) -> FlowStage:
+        """The same stage with other settings, which starts from the results named in ``keep``."""
+        mine = {name: getattr(self, name) for name in ("start", "end", "radius", "min_obs", "gap_limit", "axis")}
+        other = FlowStage(self.t, **(mine | settings))
+        vars(other).update({name: getattr(self, name) for name in keep})
+        return other
 
     @cached_property
     def requested(self) -> DataFrame:
@@ -376,7 +385,8 @@ class FlowStage:
 
     @cached_property
     def filled(self) -> DataFrame:
-        return recorder_gap_fill(self.scan, self.gap_limit)
+        axis = calendar_axis(self.t.spark, self.start, self.end) if self.axis == "calendar" else None
+        return recorder_gap_fill(self.scan, self.gap_limit, axis)
 
     @cached_property
     def rec_flows(self) -> DataFrame:

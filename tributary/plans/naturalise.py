@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.calendar import mid_month
@@ -23,13 +23,26 @@ from tributary.session import cut_lineage
 from tributary.sources.tables import Tables
 
 
-def mid_month_knots(rates: DataFrame, takes: DataFrame) -> DataFrame:
+def with_idle_months(rates: DataFrame) -> DataFrame:
+    """``rates`` with a rate of 0 in each month that is missing between a WAP's first and last one."""
+    following = F.lead("month").over(Window.partitionBy("wap").orderBy("month"))
+    last = F.coalesce(F.add_months(F.trunc(following, "month"), -1), F.trunc("month", "month"))
+    spans = rates.select("wap", "month", "usage_rate", last.alias("last"))
+    first = F.trunc("month", "month")
+    months = spans.select("*", F.explode(F.sequence(first, "last", F.expr("INTERVAL 1 MONTH"))).alias("at"))
+    rate = F.when(F.col("at") == first, F.col("usage_rate")).otherwise(0.0)
+    return months.select("wap", F.last_day("at").alias("month"), rate.alias("usage_rate"))
+
+
+def mid_month_knots(rates: DataFrame, takes: DataFrame, missing_months: str = "interpolate") -> DataFrame:
     """(wap, date, rate, kind) knots of each upstream WAP's monthly rates.
 
     A 'mid' knot per month at its mid-month, a 'start' knot on the first day
     of the earliest month and an 'end' knot on the latest month end, both
     repeating that month's rate.
     """
+    if missing_months == "zero":
+        rates = with_idle_months(rates)
     waps = takes.select("wap").distinct()
     r = rates.join(waps, "wap", "left_semi").select("wap", "month", F.col("usage_rate").alias("rate"))
     mids = r.select("wap", mid_month("month").alias("date"), "rate", F.lit("mid").alias("kind"))
@@ -95,7 +108,7 @@ class NaturalisationStage:
     def __init__(self, t: Tables, settings: Settings = Settings()):
         self.t, self.settings = t, settings
         self.catchments = CatchmentStage(t, settings.statuses, settings.start, settings.end)
-        self.flows = FlowStage(t, settings.start, settings.end, settings.radius, settings.min_gaugings)
+        self.flows = FlowStage(t, settings.start, settings.end, settings.radius, settings.min_gaugings, axis=settings.axis)
 
     @cached_property
     def takes(self) -> DataFrame:
@@ -107,7 +120,7 @@ class NaturalisationStage:
 
     @cached_property
     def knots(self) -> DataFrame:
-        return cut_lineage(mid_month_knots(self.usage.rates, self.takes))
+        return cut_lineage(mid_month_knots(self.usage.rates, self.takes, self.settings.missing_months))
 
     @cached_property
     def daily(self) -> DataFrame:

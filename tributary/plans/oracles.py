@@ -656,6 +656,63 @@ NATURAL_FLOW = f"""WITH RECURSIVE {FLOW_CTES}, {FLOW_TAIL}, {NAT_CTES}
 SELECT e.site, e.date, e.flow, coalesce(u.usage_rate, 0) AS usage_rate, e.flow + coalesce(u.usage_rate, 0) AS nat_flow
 FROM estimation e LEFT JOIN site_usage u ON u.site = e.site AND u.date = e.date
 """
+LOW_FLOW_STATISTICS = f"""
+WITH nat AS ({NATURAL_FLOW}),
+weeks AS (
+  SELECT a.site, a.date, avg(b.flow) AS flow, avg(b.nat_flow) AS nat_flow
+  FROM nat a JOIN nat b ON b.site = a.site AND b.date BETWEEN a.date - 6 AND a.date
+  GROUP BY a.site, a.date HAVING count(*) = 7
+),
+lows AS (
+  SELECT site, year(date + INTERVAL 6 MONTH) AS year, min(flow) AS flow, min(nat_flow) AS nat_flow FROM weeks GROUP BY ALL
+)
+SELECT site, count(*) AS years, avg(flow) AS flow_low, avg(nat_flow) AS nat_flow_low FROM lows GROUP BY site
+"""
+FLOW_DURATION_CURVES = f"""
+WITH nat AS ({NATURAL_FLOW}),
+ranked AS (
+  SELECT site, list(flow ORDER BY flow DESC) AS flows, list(nat_flow ORDER BY nat_flow DESC) AS nat_flows FROM nat GROUP BY site
+)
+SELECT site, CAST(p AS INTEGER) AS percent, flows[(p * len(flows) + 99) // 100] AS flow, nat_flows[(p * len(flows) + 99) // 100] AS nat_flow
+FROM ranked, range(1, 100) AS percents(p)
+"""
+USAGE_REVISIONS = f"""
+WITH latest AS (SELECT site, last_day(date) AS month, avg(usage_rate) AS latest_rate FROM ({SITE_DAILY_USAGE}) GROUP BY ALL),
+previous AS (
+  SELECT site, last_day(date) AS month, avg(usage_rate) AS previous_rate
+  FROM ({SITE_DAILY_USAGE.replace("meter_readings", "(SELECT * FROM meter_readings WHERE loaded_at < TIMESTAMP '2018-07-01')")})
+  GROUP BY ALL
+)
+SELECT site, month, previous_rate, latest_rate FROM previous FULL JOIN latest USING (site, month)
+"""
+# Natural flow with the one text changed that each scenario's setting stands for.
+SCENARIO_FLOWS = {
+    "base": NATURAL_FLOW,
+    "period": NATURAL_FLOW.replace("2007-07-31", "2010-07-01").replace("2007-07-01", "2010-07-01").replace("2018-06-30", "2015-06-30"),
+    "radius": NATURAL_FLOW.replace("<= 50000", "<= 25000"),
+    "gaugings": NATURAL_FLOW.replace(">= 8", ">= 12"),
+    "active": NATURAL_FLOW.replace(CONSENT_STATUS_LIST, "('Issued - Active')"),
+    "zero": NATURAL_FLOW.replace(
+        "up_rates AS (SELECT * FROM rates WHERE wap IN (SELECT wap FROM takes))",
+        """spans AS (
+  SELECT wap, unnest(generate_series(date_trunc('month', min(month))::TIMESTAMP, max(month)::TIMESTAMP, INTERVAL 1 MONTH)) AS m
+  FROM rates GROUP BY wap
+),
+up_rates AS (
+  SELECT s.wap, last_day(s.m) AS month, coalesce(r.usage_rate, 0.0) AS usage_rate
+  FROM spans s LEFT JOIN rates r ON r.wap = s.wap AND r.month = last_day(s.m) WHERE s.wap IN (SELECT wap FROM takes)
+)""",
+    ),
+    "calendar": NATURAL_FLOW.replace(
+        "FROM (SELECT DISTINCT date FROM rec)",
+        "FROM (SELECT CAST(unnest(generate_series(TIMESTAMP '2007-07-31', TIMESTAMP '2018-06-30', INTERVAL 1 DAY)) AS DATE) AS date)",
+    ),
+}
+SCENARIO_COMPARISON = " UNION ALL ".join(
+    f"SELECT '{name}' AS scenario, site, count(*) AS days, avg(flow) AS flow, avg(usage_rate) AS usage_rate, avg(nat_flow) AS nat_flow "
+    f"FROM ({sql}) GROUP BY site"
+    for name, sql in SCENARIO_FLOWS.items()
+)
 
 
 ZONE_CENTROIDS = """
@@ -852,6 +909,10 @@ def oracle_queries() -> dict[str, str]:
         "site_daily_usage": SITE_DAILY_USAGE,
         "site_monthly_allocation_usage": SITE_MONTHLY_ALLOCATION_USAGE,
         "natural_flow": NATURAL_FLOW,
+        "low_flow_statistics": LOW_FLOW_STATISTICS,
+        "flow_duration_curves": FLOW_DURATION_CURVES,
+        "usage_revisions": USAGE_REVISIONS,
+        "scenario_comparison": SCENARIO_COMPARISON,
         "naturalisation": NATURAL_FLOW,
         "naturalisation_rerun": NATURAL_FLOW,
     }

@@ -12,7 +12,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.params import Settings
-from tributary.plans import catalogue, catchments, climate, flows, naturalise, usage, workflow
+from tributary.plans import (
+    catalogue, catchments, climate, flow_statistics, flows, naturalise, publish, revisions, scenarios, usage, workflow,
+)
 from tributary.session import cut_lineage, work_dir
 from tributary.sources import landing
 from tributary.sources.meters import MeterReadingStore
@@ -257,6 +259,38 @@ def naturalisation_rerun(
     return naturalisation(spark, base, results, run_date)
 
 
+def publish_results(
+    spark: SparkSession,
+    base: str,
+    results: str | None = None,
+    run_date: datetime.date | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Publish every output of a naturalisation run to a results folder and return the manifest."""
+    results = results or work_dir(spark, "published")
+    return publish.publish_results(Tables(spark, base), results, run_date or datetime.date.today(), settings)
+
+
+def usage_revisions(spark: SparkSession, base: str, results: str | None = None) -> DataFrame:
+    """Monthly abstraction above each site as known in July 2018 and in 2020, read back from saved runs."""
+    tables, results = Tables(spark, base), results or work_dir(spark, "usage_revisions")
+    known = {datetime.date(2020, 1, 1): None} | {day: day for day in (datetime.date(2017, 7, 1), datetime.date(2018, 7, 1))}
+    revisions.save_usage_as_known(tables, results, known)
+    return revisions.compare_latest_runs(tables, results)
+
+
+def low_flow_statistics(spark: SparkSession, base: str) -> DataFrame:
+    return flow_statistics.low_flow_statistics(_nat(spark, base).natural)
+
+
+def flow_duration_curves(spark: SparkSession, base: str) -> DataFrame:
+    return flow_statistics.flow_duration_curves(cut_lineage(_nat(spark, base).natural))
+
+
+def scenario_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return scenarios.scenario_comparison(Tables(spark, base))
+
+
 def _climate(spark: SparkSession, base: str) -> climate.ClimateStage:
     return climate.ClimateStage(Tables(spark, base))
 

@@ -36,7 +36,7 @@ def save_takes(t: Tables, store: StageStore, settings: Settings = Settings(), re
 
 def save_flows(t: Tables, store: StageStore, settings: Settings = Settings(), reports: bool = True) -> DataFrame:
     """Write flow_estimation, flow_models and flow_status, and as report flow_report."""
-    stage = FlowStage(t, settings.start, settings.end, settings.radius, settings.min_gaugings)
+    stage = FlowStage(t, settings.start, settings.end, settings.radius, settings.min_gaugings, axis=settings.axis)
     flows = store.stage("flow_estimation", lambda: stage.estimation)
     store.stage("flow_models", lambda: stage.models)
     store.stage("flow_status", lambda: stage.status)
@@ -74,7 +74,7 @@ def run_naturalisation(
     rates = save_usage(t, store, takes, settings)
 
     def site_usage() -> DataFrame:
-        return N.site_daily_usage(takes, N.daily_usage_rate(N.mid_month_knots(rates, takes)))
+        return N.site_daily_usage(takes, N.daily_usage_rate(N.mid_month_knots(rates, takes, settings.missing_months)))
 
     su = store.stage("site_daily_usage", site_usage)
     natural = store.stage("natural_flow", lambda: N.naturalise(flows, su))
