@@ -132,6 +132,42 @@ def test_outline_of_tiles(spark):
     assert inside(0.5, 0.5) and not inside(1.5, 1.5) and inside(5.5, 5.5) and not inside(4.0, 4.0)
 
 
+def _box(x, y, width, height, turn=0):
+    ring = [(x, y), (x + width, y), (x + width, y + height), (x, y + height)]
+    ring = ring[turn:] + ring[:turn]
+    return [[(float(a), float(b)) for a, b in [*ring, ring[0]]]]
+
+
+def test_outline_is_the_union_of_cells_that_overlap_repeat_or_share_no_corner(spark):
+    diamond = [[(5.0, 0.0), (10.0, 5.0), (5.0, 10.0), (0.0, 5.0), (5.0, 0.0)]]
+    cases = {
+        "overlap": ([_box(0, 0, 2, 2), _box(1, 1, 2, 2)], 7.0),
+        "repeat": ([_box(0, 0, 2, 2), _box(0, 0, 2, 2, turn=2), [_box(0, 0, 2, 2)[0][::-1]]], 4.0),
+        "unshared corner": ([_box(0, 0, 2, 2), _box(2, 0, 1, 1), _box(2, 1, 1, 1)], 6.0),
+        "inside": ([_box(0, 0, 4, 4), _box(1, 1, 1, 1)], 16.0),
+        "inside with shared edge": ([_box(0, 0, 4, 4), _box(0, 1, 2, 2)], 16.0),
+        "hole filled in part": ([[_box(0, 0, 4, 4)[0], _box(1, 1, 2, 2)[0]], _box(1, 1, 1, 2)], 14.0),
+        "cross": ([_box(0, 1, 3, 1), _box(1, 0, 1, 3)], 5.0),
+        "sloped": ([diamond, _box(0, 0, 5, 5)], 50.0 + 12.5),
+        "apart": ([_box(0, 0, 1, 1), _box(3, 3, 1, 1)], 2.0),
+        "none": ([None, []], 0.0),
+    }
+    rows = [(f"{name}", 100 * k + n, cell) for k, (name, (cells, _)) in enumerate(cases.items()) for n, cell in enumerate(cells)]
+    shift = lambda cell, k: cell and [[(x + 50.0 * k, y) for x, y in ring] for ring in cell]
+    rows = [(name, reach, shift(cell, reach // 100)) for name, reach, cell in rows]
+    table = spark.createDataFrame(rows, "site string, reach_id long, cell array<array<struct<x:double,y:double>>>")
+    found = {r.site: r for r in catchment_outline(table.select("site", "reach_id"), table.select("reach_id", "cell"), grid=3.0).collect()}
+    assert {site: round(r.area_km2 * 1e6, 6) for site, r in found.items()} == {name: area for name, (_, area) in cases.items()}
+    assert found["none"].geometry == [] and len(found["apart"].geometry) == 2 and len(found["hole filled in part"].geometry) == 2
+    points = [(name, k, x / 8 + 0.03 + 50 * k, y / 8 + 0.04) for k, name in enumerate(cases) for x in range(82) for y in range(82)]
+    spots = spark.createDataFrame(points, "site string, k int, px double, py double")
+    outlines = spark.createDataFrame([(r.site, r.geometry) for r in found.values()], "site string, poly array<array<struct<x:double,y:double>>>")
+    within = spots.join(outlines, "site").select("site", "px", "py", point_in_polygon("px", "py", "poly").alias("got"))
+    cells = table.where("size(cell) > 0").withColumnRenamed("cell", "poly")
+    covered = spots.join(cells, "site").groupBy("site", "px", "py").agg(F.max(point_in_polygon("px", "py", "poly")).alias("want"))
+    assert within.join(covered, ["site", "px", "py"], "left").where("got <> coalesce(want, false)").count() == 0
+
+
 def test_points_on_sloped_edges_belong_to_the_polygon_above(spark):
     corners = [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0)]
     cases = []

@@ -102,10 +102,9 @@ def catchment_areas(upstream: DataFrame, reaches: DataFrame) -> DataFrame:
     )
 
 
-def catchment_outline(upstream: DataFrame, reaches: DataFrame) -> DataFrame:
-    """(site, geometry, area_km2): merged outline of the cells above each site."""
-    tiles = upstream.join(reaches.select("reach_id", "cell"), "reach_id").select("site", "cell").distinct()
-    outline = merge_outlines(tiles, "site", "cell")
+def catchment_outline(upstream: DataFrame, reaches: DataFrame, grid: float = CELL_GRID_M) -> DataFrame:
+    """(site, geometry, area_km2): outline of the union of all cells above each site, empty if there are none."""
+    outline = merge_outlines(upstream, reaches.select("reach_id", "cell"), "site", "reach_id", "cell", grid)
     return outline.select("site", "geometry", (polygon_oriented_area("geometry") / 1e6).alias("area_km2"))
 
 
