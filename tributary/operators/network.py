@@ -122,26 +122,19 @@ def stop_tree(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def ancestor_closure(tree: DataFrame) -> DataFrame:
     """All (reach_id, ancestor, steps) pairs of a forest, self pairs included.
 
-    Doubles path length each round (pairs composed with pairs), so a forest
-    of depth D closes in about log2(D) rounds.
+    After round k every node has its ancestors fewer than 2^k steps away and points at the one 2^k steps away, whose
+    ancestors the next round adds. Each pair is thus made once, and a forest of depth D closes in about log2(D) rounds.
     """
     nodes = tree.select("reach_id").unionByName(tree.select(F.col("parent").alias("reach_id"))).distinct()
-    pairs = cut_lineage(tree.select("reach_id", F.col("parent").alias("ancestor"), "steps"))
-    count = pairs.count()
-    while count > 0:
-        a = pairs.select("reach_id", F.col("ancestor").alias("_mid"), F.col("steps").alias("_s1"))
-        b = pairs.select(F.col("reach_id").alias("_mid"), "ancestor", F.col("steps").alias("_s2"))
-        longer = a.join(b, "_mid").select("reach_id", "ancestor", (F.col("_s1") + F.col("_s2")).alias("steps"))
-        merged = cut_lineage(
-            pairs.unionByName(longer).groupBy("reach_id", "ancestor").agg(F.min("steps").alias("steps"))
-        )
-        new_count = merged.count()
-        pairs = merged
-        if new_count == count:
-            break
-        count = new_count
-    selfs = nodes.select("reach_id", F.col("reach_id").alias("ancestor"), F.lit(0).alias("steps"))
-    return pairs.unionByName(selfs).select("reach_id", "ancestor", F.col("steps").cast("int").alias("steps"))
+    pairs = nodes.select("reach_id", F.col("reach_id").alias("ancestor"), F.lit(0).alias("steps"))
+    ahead = cut_lineage(tree.select("reach_id", F.col("parent").alias("ptr"), F.col("steps").alias("far")))
+    while not ahead.isEmpty():
+        above = pairs.select(F.col("reach_id").alias("ptr"), "ancestor", "steps")
+        longer = ahead.join(above, "ptr").select("reach_id", "ancestor", (F.col("far") + F.col("steps")).alias("steps"))
+        jump = ahead.select(F.col("reach_id").alias("ptr"), F.col("ptr").alias("next"), F.col("far").alias("more"))
+        pairs = cut_lineage(pairs.unionByName(longer))
+        ahead = cut_lineage(ahead.join(jump, "ptr").select("reach_id", F.col("next").alias("ptr"), (F.col("far") + F.col("more")).alias("far")))
+    return pairs.select("reach_id", "ancestor", F.col("steps").cast("int").alias("steps"))
 
 
 def upstream_closure(edges: DataFrame, stop_reaches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

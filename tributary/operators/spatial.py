@@ -115,7 +115,7 @@ def nearest_segments(
     seg_id: str,
     cell_size: float,
     point_xy: tuple[str, str] = ("x", "y"),
-    growth: float = 4.0,
+    growth: float = 2.0,
 ) -> DataFrame:
     """For each point, the segment owner nearest to it, ties to the smaller id.
 

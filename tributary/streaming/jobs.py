@@ -38,10 +38,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _append_new(df: DataFrame, path: str, key: list[str], partition_by: str | None = None) -> None:
-    """Append the rows of ``df`` not already stored at ``path`` (compared on ``key``)."""
+    """Append the rows of ``df`` not already stored at ``path`` (compared on ``key``).
+
+    With partitions, which must follow from the key, only those that ``df`` touches are read.
+    """
     spark = df.sparkSession
     if _exists(spark, path):
-        df = df.join(spark.read.parquet(path).select(*key).distinct(), key, "left_anti")
+        stored = spark.read.parquet(path)
+        if partition_by:
+            touched = [row[0] for row in df.select(partition_by).distinct().collect()]
+            stored = stored.where(F.col(partition_by).isin(touched))
+        df = df.join(stored.select(*key).distinct(), key, "left_anti")
     if partition_by:
         df = df.hint("rebalance", partition_by)
     w = df.write.mode("append")
