@@ -76,6 +76,30 @@ def test_short_grouped_and_assigned_values_are_candidates(docs):
         assert not personal_data.private_spans(text, model), text
 
 
+def test_long_secrets_are_masked_to_their_end(docs):
+    # all keys below are made up for this test
+    secrets = [f'token = "{random.Random(k).getrandbits(160):040x}" end' for k in range(40)]
+    harmless = [f"order {random.Random(k).getrandbits(60):016d}7 shipped" for k in range(40)]
+    model = personal_data.fit(docs(secrets + harmless))
+    key = f"{random.Random(1).getrandbits(12_000):03000x}"
+    assert personal_data.masked(f"use token={key}. Then token='{key[:2000]}' too", model) == "use token=<credential>. Then token='<credential>' too"
+
+
+def test_a_labeler_that_is_always_wrong_counts_the_other_way_round():
+    dice, seen, truth = random.Random(7), {}, {}
+    for _ in range(20_000):
+        private = dice.random() < 0.4
+        votes = tuple(int(private == (dice.random() < 0.85)) for _ in range(5)) + (int(not private),)
+        seen[votes] = seen.get(votes, 0) + 1
+        truth[votes] = truth.get(votes, 0) + private
+    counts = sorted(seen.items())
+    share = personal_data.aggregate_votes(counts)
+    right = sum(truth[votes] if part > 0.5 else n - truth[votes] for (votes, n), part in zip(counts, share, strict=True))
+    assert right >= 0.99 * 20_000
+    # two of five sound labelers say harmless, as the wrong one does: the votes' plain sum would call it harmless
+    assert share[[votes for votes, _ in counts].index((1, 1, 1, 0, 0, 0))] > 0.9
+
+
 def test_licences_and_phrase_places(docs):
     texts = [
         "Licensed under the Apache License, Version 2.0.",

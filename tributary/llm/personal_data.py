@@ -56,6 +56,9 @@ _ANNOUNCED = re.compile(
     r"(?P<link>[\"']?(?:\s(?:code|is|ist|no|nr|number|nummer)\b\.?)?\s?(?:[=:]\s?)?[\"']?)"
     rf"(?P<value>{_SSN}|{_IBAN}|[^\s\"'<>&,;=:][^\s\"'<>&,;]{{2,1000}}[^\s\"'<>&,;.:)\]}}])"
 )
+#: What follows in a value that is longer still.
+_REST = re.compile(r"[^\s\"'<>&,;]*")
+_LONG = 1000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -128,8 +131,11 @@ def announced_values(text: str) -> Iterator[tuple[int, int]]:
         link = found["link"]
         coded = "=" in link or ":" in link and (link[-1] in "\"'" or _PASSWORD.fullmatch(trigger[0]))
         if link and (coded or _DIGIT.search(found["value"])):
-            done = found.end()
-            yield found.span("value")
+            start, done = found.span("value")
+            if done - start > _LONG:
+                rest = _REST.match(text, done)[0].rstrip(".:)]}")
+                done += len(rest)
+            yield start, done
 
 
 def candidates(text: str, fixed: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, tuple[int, ...]]]:
@@ -168,7 +174,8 @@ def aggregate_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 200
     """Probability that each combination of votes marks private data, by expectation-maximisation.
 
     Each labeler has, for private and for harmless strings, a chance of each vote. One pseudo-count for each vote
-    keeps rare ones from deciding alone; the start trusts every labeler a little.
+    keeps rare ones from deciding alone. Only the start trusts every labeler; from then on each counts as much as the
+    others bear it out, and one that is always wrong counts the other way round.
     """
     votes, weight = np.array([v for v, _ in counts]), np.array([n for _, n in counts], float)
     trust = (votes == 1).sum(1) - 1.5 * (votes == 0).sum(1) - 0.5
@@ -180,7 +187,7 @@ def aggregate_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 200
             mass = np.einsum("n,nlo->lo", weight * part, options) + 1
             chance = np.log(mass / mass.sum(1, keepdims=True))
             log.append(np.log((weight @ part + 1) / (weight.sum() + 2)) + np.einsum("nlo,lo->n", options, chance))
-        share = 1 / (1 + np.exp(np.clip(log[1] - log[0] - 4 * trust, -500, 500)))
+        share = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)))
     return share
 
 
