@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.text import HashedBlock, blobs, hash_block, mix, text_blocks
+from tributary.session import work_dir
 
 WINDOW = 50
 ROUNDS = 7
@@ -161,7 +162,10 @@ def find_repeats(texts: DataFrame, window: int) -> DataFrame:
         at = np.flatnonzero(possible & ~ruled_out)
         return _pairs(rows, np.searchsorted(block.offsets, at, "right") - 1, prints[at], "print")
 
-    named = _mapped(texts, name_anchors, f"name bigint, key {kind}")
+    # Two steps read the names, so they are written once.
+    spark, names = texts.sparkSession, work_dir(texts.sparkSession, "passage-names")
+    _mapped(texts, name_anchors, f"name bigint, key {kind}").write.parquet(names)
+    named = spark.read.parquet(names)
     ends = named.groupBy("name").agg(F.min("key").alias("least"), F.max("key").alias("greatest")).where("least < greatest")
     known = named.join(ends, "name").groupBy("key")
     known = known.agg(
