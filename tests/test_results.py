@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same_rows, rows_of
 
 from tributary.params import Settings
-from tributary.plans.flow_statistics import flow_duration_curves, low_flow_statistics
+from tributary.plans.flow_statistics import flow_duration_curves, low_flow_statistics, low_flow_takes
 from tributary.plans.naturalise import with_idle_months
 from tributary.plans.publish import REPORTS, TABLES, publish_results
 from tributary.plans.revisions import compare_latest_runs
@@ -74,6 +74,16 @@ def test_duration_curves_give_exact_values_with_ties(spark):
         assert flow == ranked[-(-percent * len(ranked) // 100) - 1] and natural == flow + 1
 
 
+def test_takes_on_the_lowest_days(spark):
+    days = [dt.date(2010, 7, 1) + dt.timedelta(days=k) for k in range(20)]
+    natural = spark.createDataFrame([(site, day, float(k), float(k)) for site in "ab" for k, day in enumerate(days)], FLOWS)
+    takes = spark.createDataFrame([("a", "v"), ("a", "w"), ("a", "w"), ("a", "idle"), ("b", "idle"), ("gone", "w")], "site string, wap string")
+    rates = [("v", days[0], 1.0), ("w", days[0], 3.0), ("w", days[1], 3.0), ("w", days[9], 50.0)]
+    daily = spark.createDataFrame(rates, "wap string, date date, rate double")
+    got = {(r.site, r.wap): (r.days, r.rate, r.share) for r in low_flow_takes(natural, takes, daily).collect()}
+    assert got == {("a", "v"): (2, 0.5, 1 / 7), ("a", "w"): (2, 3.0, 6 / 7), ("a", "idle"): (2, 0.0, 0.0), ("b", "idle"): (2, 0.0, None)}
+
+
 def test_idle_months_count_nothing(spark):
     rows = [("w", dt.date(2010, 1, 31), 1.0), ("w", dt.date(2010, 4, 30), 2.0), ("v", dt.date(2011, 2, 28), 3.0)]
     filled = with_idle_months(spark.createDataFrame(rows, "wap string, month date, usage_rate double")).collect()

@@ -61,3 +61,20 @@ def exceeded_values(series: DataFrame, value: str) -> DataFrame:
 def flow_duration_curves(natural: DataFrame) -> DataFrame:
     """(site, percent, flow, nat_flow): the flow reached or exceeded on each percentage of days, each ranked on its own."""
     return exceeded_values(natural, "flow").join(exceeded_values(natural, "nat_flow"), ["site", "percent"])
+
+
+def low_flow_takes(natural: DataFrame, takes: DataFrame, daily: DataFrame, percent: int = 95) -> DataFrame:
+    """(site, wap, days, rate, share): what each WAP upstream takes on the days when the site's flow is lowest.
+
+    These are the days on which the flow is at most the one reached on ``percent`` of all days. ``rate`` is the mean over them, a day
+    without a rate counting 0; ``share`` is its part of all WAPs' rates, NULL if none takes anything.
+    """
+    limit = exceeded_values(natural, "flow").where(F.col("percent") == percent).select("site", F.col("flow").alias("limit"))
+    low = natural.join(limit, "site").where("flow <= limit").select("site", "date")
+    pairs = takes.select("site", "wap").distinct()
+    taken = pairs.join(low, "site").join(daily, ["wap", "date"]).groupBy("site", "wap").agg(F.sum("rate").alias("taken"))
+    days = low.groupBy("site").agg(F.count(F.lit(1)).alias("days"))
+    rate = F.coalesce("taken", F.lit(0.0)) / F.col("days")
+    rows = pairs.join(days, "site").join(taken, ["site", "wap"], "left").select("site", "wap", "days", rate.alias("rate"))
+    total = F.sum("rate").over(Window.partitionBy("site"))
+    return rows.withColumn("share", F.when(total != 0, F.col("rate") / total))

@@ -676,6 +676,19 @@ ranked AS (
 SELECT site, CAST(p AS INTEGER) AS percent, flows[(p * len(flows) + 99) // 100] AS flow, nat_flows[(p * len(flows) + 99) // 100] AS nat_flow
 FROM ranked, range(1, 100) AS percents(p)
 """
+LOW_FLOW_TAKES = f"""WITH RECURSIVE {FLOW_CTES}, {FLOW_TAIL}, {NAT_CTES},
+ranked AS (SELECT site, list(flow ORDER BY flow DESC) AS flows FROM estimation GROUP BY site),
+low AS (
+  SELECT e.site, e.date, count(*) OVER (PARTITION BY e.site) AS days
+  FROM estimation e JOIN ranked r ON r.site = e.site AND e.flow <= r.flows[(95 * len(r.flows) + 99) // 100]
+),
+mean_rates AS (
+  SELECT t.site, t.wap, any_value(l.days) AS days, coalesce(sum(d.rate), 0.0) / any_value(l.days) AS rate
+  FROM (SELECT DISTINCT site, wap FROM takes) t JOIN low l ON l.site = t.site LEFT JOIN daily d ON d.wap = t.wap AND d.date = l.date
+  GROUP BY t.site, t.wap
+)
+SELECT site, wap, days, rate, rate / nullif(sum(rate) OVER (PARTITION BY site), 0) AS share FROM mean_rates
+"""
 USAGE_REVISIONS = f"""
 WITH latest AS (SELECT site, last_day(date) AS month, avg(usage_rate) AS latest_rate FROM ({SITE_DAILY_USAGE}) GROUP BY ALL),
 previous AS (
@@ -911,6 +924,7 @@ def oracle_queries() -> dict[str, str]:
         "natural_flow": NATURAL_FLOW,
         "low_flow_statistics": LOW_FLOW_STATISTICS,
         "flow_duration_curves": FLOW_DURATION_CURVES,
+        "low_flow_takes": LOW_FLOW_TAKES,
         "usage_revisions": USAGE_REVISIONS,
         "scenario_comparison": SCENARIO_COMPARISON,
         "naturalisation": NATURAL_FLOW,

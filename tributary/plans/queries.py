@@ -287,6 +287,11 @@ def flow_duration_curves(spark: SparkSession, base: str) -> DataFrame:
     return flow_statistics.flow_duration_curves(cut_lineage(_nat(spark, base).natural))
 
 
+def low_flow_takes(spark: SparkSession, base: str) -> DataFrame:
+    n = _nat(spark, base)
+    return flow_statistics.low_flow_takes(cut_lineage(n.natural), n.takes, n.daily)
+
+
 def scenario_comparison(spark: SparkSession, base: str) -> DataFrame:
     return scenarios.scenario_comparison(Tables(spark, base))
 
