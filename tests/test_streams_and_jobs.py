@@ -9,7 +9,7 @@ from compare import assert_same_rows, rows_of
 from tributary.params import Settings
 from tributary.plans import queries
 from tributary.plans.climate import monthly_first, standardise_met, stations_in_box
-from tributary.plans.naturalise import NaturalisationStage, site_daily_usage
+from tributary.plans.naturalise import NaturalisationStage, catchment_usage_rollup, site_daily_usage
 from tributary.plans.usage import current_readings, meter_monthly_usage
 from tributary.plans.workflow import run_naturalisation
 from tributary.sources.landing import land_consents, land_daily_values
@@ -152,6 +152,18 @@ def test_daily_usage_counts_a_take_at_every_site_below(spark):
     assert {r.site: r.usage_rate for r in site_daily_usage(takes, daily).collect()} == {"a": 1.0, "b": 3.0, "c": 4.0}
 
 
+def test_usage_splits_into_own_stretch_and_catchment(spark):
+    # a drains into b; c lies on the same reach as b
+    takes = spark.createDataFrame([("a", "w1"), ("b", "w1"), ("b", "w2"), ("c", "w1"), ("c", "w2")], "site string, wap string")
+    tree = spark.createDataFrame([("a", "b", 3), ("a", "c", 3)], "site string, downstream_site string, steps int")
+    days = [("w1", dt.date(2020, 1, 1), 1.0), ("w2", dt.date(2020, 1, 1), 2.0), ("w1", dt.date(2020, 1, 2), 5.0)]
+    daily = spark.createDataFrame(days, "wap string, date date, rate double")
+    rows = catchment_usage_rollup(site_daily_usage(takes, daily), takes, tree, daily).collect()
+    assert {(r.site, r.date.day): (r.own_rate, r.total_rate) for r in rows} == {
+        ("a", 1): (1.0, 1.0), ("a", 2): (5.0, 5.0), ("b", 1): (2.0, 3.0), ("b", 2): (0.0, 5.0), ("c", 1): (2.0, 3.0), ("c", 2): (0.0, 5.0),
+    }
+
+
 def test_naturalisation_restart_reuses_complete_stages(spark, data_root, scratch):
     t = Tables(spark, f"{data_root}/sf0.01")
     run = dt.date(2020, 1, 2)

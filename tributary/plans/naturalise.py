@@ -73,6 +73,18 @@ def site_daily_usage(takes: DataFrame, daily: DataFrame) -> DataFrame:
     return summed.select(F.explode("sites").alias("site"), "date", "rate").groupBy("site", "date").agg(F.sum("rate").alias("usage_rate"))
 
 
+def catchment_usage_rollup(site_usage: DataFrame, takes: DataFrame, site_tree: DataFrame, daily: DataFrame) -> DataFrame:
+    """(site, date, own_rate, total_rate): abstraction on the site's own stretch beside that of its whole catchment.
+
+    A WAP is on a site's own stretch if no requested site further up the river has it in its catchment too.
+    """
+    nested = site_tree.select("site", "downstream_site").join(takes.select("site", "wap"), "site")
+    own = takes.select("site", "wap").distinct().join(nested.select(F.col("downstream_site").alias("site"), "wap"), ["site", "wap"], "left_anti")
+    rates = site_daily_usage(own, daily).withColumnRenamed("usage_rate", "own_rate")
+    rows = site_usage.join(rates, ["site", "date"], "left")
+    return rows.select("site", "date", F.coalesce("own_rate", F.lit(0.0)).alias("own_rate"), F.col("usage_rate").alias("total_rate"))
+
+
 def naturalise(flows: DataFrame, site_usage: DataFrame) -> DataFrame:
     """(site, date, flow, usage_rate, nat_flow) on every date with an estimated flow."""
     j = flows.select("site", "date", "flow").join(site_usage, ["site", "date"], "left")

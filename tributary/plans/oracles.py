@@ -676,6 +676,18 @@ ranked AS (
 SELECT site, CAST(p AS INTEGER) AS percent, flows[(p * len(flows) + 99) // 100] AS flow, nat_flows[(p * len(flows) + 99) // 100] AS nat_flow
 FROM ranked, range(1, 100) AS percents(p)
 """
+CATCHMENT_USAGE_ROLLUP = f"""WITH RECURSIVE {NAT_CTES},
+pairs AS (SELECT DISTINCT site, wap FROM takes),
+own AS (
+  SELECT site, wap FROM pairs p
+  WHERE NOT EXISTS (
+    SELECT 1 FROM up u JOIN snapped s ON s.reach_id = u.reach_id JOIN pairs q ON q.site = s.site
+    WHERE u.site = p.site AND u.depth > 0 AND q.wap = p.wap)
+),
+own_usage AS (SELECT o.site, d.date, sum(d.rate) AS rate FROM own o JOIN daily d ON d.wap = o.wap GROUP BY o.site, d.date)
+SELECT s.site, s.date, coalesce(o.rate, 0.0) AS own_rate, s.usage_rate AS total_rate
+FROM site_usage s LEFT JOIN own_usage o ON o.site = s.site AND o.date = s.date
+"""
 LOW_FLOW_TAKES = f"""WITH RECURSIVE {FLOW_CTES}, {FLOW_TAIL}, {NAT_CTES},
 ranked AS (SELECT site, list(flow ORDER BY flow DESC) AS flows FROM estimation GROUP BY site),
 low AS (
@@ -925,6 +937,7 @@ def oracle_queries() -> dict[str, str]:
         "low_flow_statistics": LOW_FLOW_STATISTICS,
         "flow_duration_curves": FLOW_DURATION_CURVES,
         "low_flow_takes": LOW_FLOW_TAKES,
+        "catchment_usage_rollup": CATCHMENT_USAGE_ROLLUP,
         "usage_revisions": USAGE_REVISIONS,
         "scenario_comparison": SCENARIO_COMPARISON,
         "naturalisation": NATURAL_FLOW,

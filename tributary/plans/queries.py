@@ -232,6 +232,11 @@ def site_daily_usage(spark: SparkSession, base: str) -> DataFrame:
     return _nat(spark, base).site_usage
 
 
+def catchment_usage_rollup(spark: SparkSession, base: str) -> DataFrame:
+    n = _nat(spark, base)
+    return naturalise.catchment_usage_rollup(n.site_usage, n.takes, n.catchments.network.site_tree, n.daily)
+
+
 def natural_flow_report(spark: SparkSession, base: str) -> DataFrame:
     return naturalise.natural_flow_report(cut_lineage(_nat(spark, base).natural))
 
