@@ -1,10 +1,10 @@
 """Interpolated modified Kneser-Ney language model over runs of three words, counted in Spark and read through memory maps.
 
 Training runs in two Spark jobs. The first counts every word; each bucket of word hashes is written as one sorted
-array, and a word's place in them is its id. The second counts every run of three ids and writes the runs as sorted
-arrays. From them it sums for every pair of words how many different words stand before it and what follows it, and from
-the pairs the same for every word, which is what smoothing needs. Tasks combine counts before they are shuffled, and
-the runs that begin with two frequent words are spread over all buckets. Only file names and totals reach the driver.
+array, and a word's place in them is its id. The second counts every run of three ids, placed by its middle word. So the
+task that writes a run also knows all that stands before and after the pairs in it, which is what smoothing needs, and
+no pair is shuffled. Only runs around a frequent word are spread over all buckets, and their sums are added up in one
+more step. Tasks combine and compress counts before they are shuffled. Only file names and totals reach the driver.
 Scoring maps the arrays into each worker's memory, where the operating system shares and drops their pages.
 
 Tokens are white-space separated words with A-Z in lower case, and one end for each text. Words never seen share the
@@ -38,14 +38,16 @@ _FLUSH_TOKENS = 2_000_000
 _BLOCK_TEXT = 4 << 20
 _BATCH_BYTES = 8 << 20
 _STAT_BITS = 14
-_LOW = np.uint64(0xFFFFFFFF)
 
 #: What is summed for a pair or a word: different words before it, then words after it, by how often each follows.
 _STATS = ("endings", "total", "once", "twice", "more")
 _ROW = "bucket int, chunk binary, written string"
 _WORDS = ("<u8", "<i8")
-_TRIPLES = ("<u8", "<u4", "<i8")
-_SUMS = ("<u8", *("<i8",) * len(_STATS))
+_RUNS = ("<u8", "<u8", "<u8", "<i8")
+_SUMS = ("<u8", "<u8", *("<i8",) * len(_STATS))
+
+#: Kinds of runs, by how many of the middle and the first word are frequent; they take two bits of a bucket's number.
+_KIND_BITS = 2
 
 
 @dataclass
@@ -89,11 +91,15 @@ class SortedCounts:
 
 @dataclass
 class Model:
-    """Counts of words, pairs and runs of three, per-word sums for smoothing, and the totals and discounts of all levels."""
+    """Counts of words, pairs and runs of three, per-word sums for smoothing, and the totals and discounts of all levels.
+
+    ``followers`` says what follows a pair. It leaves out pairs followed by one word once, which most pairs are.
+    """
 
     words: SortedCounts
     tokens: int
     pairs: SortedCounts | None = None
+    followers: SortedCounts | None = None
     triples: SortedCounts | None = None
     stats: dict[int, str] = field(default_factory=dict)
     endings: float = 1.0
@@ -112,18 +118,27 @@ class Model:
         ids, counts = self.words.find(distinct)
         return ids[back], counts[back, 0]
 
-    def triple_buckets(self, pair: np.ndarray, last: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-        """What follows a pair is kept in one bucket, unless both of its words are frequent; then it is everywhere."""
-        salt = np.where(frequent, mix(last.astype(np.uint64) + np.uint64(1)), np.uint64(0))
-        return _top(mix(pair + salt), self.words.bits)
+    def _keys(self, kind: np.ndarray | int, place: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+        """The kind, then the bucket of a place, then a hash."""
+        bits = self.words.bits
+        bucket = np.asarray(kind).astype(np.uint64) << np.uint64(bits) | _top(mix(place), bits).astype(np.uint64)
+        return bucket << np.uint64(64 - bits - _KIND_BITS) | hashed >> np.uint64(bits + _KIND_BITS)
+
+    def triple_keys(self, kind: np.ndarray | int, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Runs lie with their middle word; if it is frequent, with the first one too; if both are, with all three."""
+        place = middle + _salt(kind, 0, first) + _salt(kind, 1, last)
+        return self._keys(kind, place, mix(_pair_hash(first, middle) + last))
 
-    def triple_keys(self, bucket: np.ndarray, pair: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The bucket, then a hash of the three ids."""
-        bits = np.uint64(self.words.bits)
-        return bucket.astype(np.uint64) << np.uint64(64) - bits | mix(mix(pair) + last.astype(np.uint64)) >> bits
+    def pair_keys(self, kind: np.ndarray | int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Pairs lie with their first word, or with both if it is frequent (kind 1)."""
+        return self._keys(kind, first + _salt(kind, 0, second), _pair_hash(first, second))
+
+    def follower_keys(self, kind: np.ndarray | int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """What follows a pair lies with its second word, or with both if that is frequent (kinds 1 and 2)."""
+        return self._keys(kind, second + _salt(kind, 0, first), _pair_hash(first, second))
 
     def contexts(self, block: HashedBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: id, training count, ids of the token before and of the one before that, whether both are frequent.
+        """Per token: id, training count, ids of the token before and of the one before that, and the kind of the run.
 
         Before the start of a text stands the id ``distinct``.
         """
@@ -133,7 +148,7 @@ class Model:
         before[starts], often[starts] = self.distinct, True
         earlier, both = np.roll(before, 1), np.roll(often, 1)
         earlier[starts], both[starts] = self.distinct, True
-        return ids, counts, before, earlier, both & often
+        return ids, counts, before, earlier, often.astype(np.int64) + (often & both)
 
     def word_stats(self, ids: np.ndarray) -> np.ndarray:
         """The per-word sums of known ids, one column each."""
@@ -150,9 +165,13 @@ def _top(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Two ids as one number."""
-    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(mix(first + np.uint64(1)) + second)
+
+
+def _salt(kind: np.ndarray | int, above: int, ids: np.ndarray) -> np.ndarray:
+    """A hash of the ids where the kind is above a number, else 0."""
+    return np.where(np.asarray(kind) > above, mix(ids + np.uint64(above + 1)), np.uint64(0))
 
 
 def _tokens(column: pa.Array) -> Iterator[HashedBlock]:
@@ -190,9 +209,9 @@ def _chunks(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch
     """One row for each bucket (given in order): first all low bytes of a column, then the next ones, which packs well."""
     numbers, chunks, size = [], [], 0
     for a, b in _edges(bucket):
-        order = a + np.argsort(columns[0][a:b])
         numbers.append(int(bucket[a]))
-        chunks.append(b"".join(c[order].view(np.uint8).reshape(b - a, -1).T.tobytes() for c in columns))
+        planes = b"".join(np.ascontiguousarray(c[a:b]).view(np.uint8).reshape(b - a, -1).T.tobytes() for c in columns)
+        chunks.append((b - a).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True))
         size += len(chunks[-1])
         if size >= _BATCH_BYTES:
             yield _rows(numbers, chunks, [None] * len(chunks))
@@ -204,9 +223,10 @@ def _unpacked(chunks: list[bytes], kinds: tuple[str, ...]) -> list[np.ndarray]:
     """The columns of all chunks."""
     parts, widths = [[] for _ in kinds], [np.dtype(kind).itemsize for kind in kinds]
     for chunk in chunks:
-        n, at = len(chunk) // sum(widths), 0
+        n, at = int.from_bytes(chunk[:8], "little"), 0
+        planes = pa.decompress(memoryview(chunk)[8:], n * sum(widths), "zstd")
         for part, kind, width in zip(parts, kinds, widths, strict=True):
-            turned = np.frombuffer(chunk, np.uint8, n * width, at).reshape(width, n).T
+            turned = np.frombuffer(planes, np.uint8, n * width, at).reshape(width, n).T
             part.append(np.ascontiguousarray(turned).view(kind).ravel())
             at += n * width
     return [np.concatenate(part) for part in parts]
@@ -230,7 +250,10 @@ def _counted(docs: DataFrame, text: str, bits: int, parts: Callable[[HashedBlock
     def flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         key, *columns = map(np.concatenate, zip(*held, strict=True))
         at, n = _summed(key, np.ones(len(key), np.int64))
-        yield from _chunks(_top(key[at], bits), *(column[at] for column in columns), n)
+        bucket = _top(key[at], bits)
+        order = np.lexsort((columns[0][at], bucket))
+        at, n = at[order], n[order]
+        yield from _chunks(bucket, *(column[at] for column in columns), n)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -287,10 +310,7 @@ def count_words(docs: DataFrame, text: str, folder: str) -> Model:
 
     counted = _counted(docs, text, bits, lambda block: (block.hashes, block.hashes))
     notes = [json.loads(row.written) for row in counted.mapInArrow(write, _ROW).collect()]
-    model = Model(_table(notes, bits, 1), sum(note["total"] for note in notes))
-    if model.distinct >= 1 << 32:
-        raise ValueError("Word ids have 32 bits; split the corpus or map rare words to one.")
-    return model
+    return Model(_table(notes, bits, 1), sum(note["total"] for note in notes))
 
 
 def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
@@ -299,56 +319,91 @@ def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
     A pair or word counts once for each different word before it. At the start of a text nothing differs, so there
     every occurrence counts.
     """
-    bits = model.words.bits
+    bits = model.words.bits + _KIND_BITS
+    words_from = 1 << bits
 
     def triples(block: HashedBlock) -> tuple[np.ndarray, ...]:
-        ids, _, before, earlier, frequent = model.contexts(block)
-        pair = _joined(earlier, before)
-        return model.triple_keys(model.triple_buckets(pair, ids, frequent), pair, ids), pair, ids.astype(np.uint32)
-
-    def sums(place: np.ndarray, shift: int, key: np.ndarray, *counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Combined sums of pairs or words: of what stands before them (one column) or after them (the others)."""
-        at, summed = _summed(place, np.column_stack(counts))
-        none = [np.broadcast_to(np.int64(0), len(at))]
-        columns = [*summed.T, *none * 4] if len(counts) == 1 else [*none, *summed.T]
-        yield from _chunks((place[at] >> np.uint64(shift)).astype(np.int64), key[at], *columns)
-
-    def followers(n: np.ndarray) -> list[np.ndarray]:
-        return [n, *(which.astype(np.int64) for which in (n == 1, n == 2, n > 2))]
+        ids, _, before, earlier, kind = model.contexts(block)
+        first, middle, last = (x.astype(np.uint64) for x in (earlier, before, ids))
+        return model.triple_keys(kind, first, middle, last), middle, first, last
+
+    def followers(n: np.ndarray) -> np.ndarray:
+        return np.column_stack([n, n == 1, n == 2, n > 2]).astype(np.int64)
+
+    def sums(bucket: np.ndarray, first: np.ndarray, second: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(bucket, kind="stable")
+        columns = first, second, before, *after.T
+        yield from _chunks(bucket[order], *(np.broadcast_to(column, len(order))[order] for column in columns))
+
+    def word_sums(pairs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Combined sums of words, from whole pairs and how many different words stand before each."""
+        if pairs:
+            first, second, n = map(np.concatenate, zip(*pairs, strict=True))
+            zero, none = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+            at, before = _summed(second, np.ones(len(second), np.int64))
+            yield from sums(words_from + (second[at] >> np.uint64(_STAT_BITS)).astype(np.int64), second[at], zero, before, np.zeros((1, 4), np.int64))
+            at, after = _summed(first, followers(n))
+            yield from sums(words_from + (first[at] >> np.uint64(_STAT_BITS)).astype(np.int64), first[at], zero, none, after)
+
+    def write_followers(bucket: int, key: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
+        several = after[:, 0] > 1
+        if several.any():
+            yield _notes([_write_bucket(folder, "followers", bucket, key[several], after[several])])
 
     def write_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        endings = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-        for bucket, (pair, last, n) in _gathered(batches, _TRIPLES)[1]:
-            key = model.triple_keys(np.array([bucket]), pair, last)
+        pairs = []
+        for bucket, (middle, first, last, n) in _gathered(batches, _RUNS)[1]:
+            kind = bucket >> model.words.bits
+            key = model.triple_keys(kind, first, middle, last)
             at, n = _summed(key, n)
-            key, pair, last = key[at], pair[at], last[at]
-            middle = pair & _LOW
+            key, first, middle, last = key[at], first[at], middle[at], last[at]
             inner = middle != np.uint64(model.distinct)
-            endings.append((_joined(middle, last), np.where(inner, 1, n)))
-            if inner.any():
-                yield _notes([_write_bucket(folder, "triple", bucket, key[inner], n[inner, None])])
-                yield from sums(mix(pair[inner]), 64 - bits, pair[inner], *followers(n[inner]))
-        pair, n = map(np.concatenate, zip(*endings, strict=True))
-        yield from sums(mix(pair), 64 - bits, pair, n)
 
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ending = model.pair_keys(min(kind, 1), middle, last)
+            at, before = _summed(ending, np.where(inner, 1, n))
+            if kind:
+                yield from sums(_top(ending[at], bits), middle[at], last[at], before, np.zeros((1, 4), np.int64))
+            else:
+                yield _notes([_write_bucket(folder, "pair", bucket, ending[at], before[:, None])])
+                pairs.append((middle[at], last[at], before))
+
+            if inner.any():
+                key, first, middle, n = key[inner], first[inner], middle[inner], n[inner]
+                yield _notes([_write_bucket(folder, "triple", bucket, key, n[:, None])])
+                context = model.follower_keys(kind, first, middle)
+                at, after = _summed(context, followers(n))
+                if kind > 1:
+                    yield from sums(_top(context[at], bits), first[at], middle[at], np.zeros(1, np.int64), after)
+                else:
+                    yield from write_followers(bucket, context[at], after)
+        yield from word_sums(pairs)
+
+    def write_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the pairs of frequent words, whose runs lay in several buckets, and combine the sums of words."""
         notes, buckets = _gathered(batches, _SUMS)
         yield _rows([0] * len(notes), [None] * len(notes), notes)
-        found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-        for bucket, (pair, *counts) in buckets:
-            key = mix(pair)
-            at, summed = _summed(key, np.column_stack(counts))
-            yield _notes([_write_bucket(folder, "pair", bucket, key[at], summed)])
-            found.append((pair[at], summed[:, 0]))
-        pair, n = map(np.concatenate, zip(*found, strict=True))
-        first, second = pair >> np.uint64(32), pair & _LOW
-        yield from sums(second, _STAT_BITS, second, np.ones(len(pair), np.int64))
-        yield from sums(first, _STAT_BITS, first, *followers(n))
+        pairs = []
+        for bucket, (first, second, *counts) in buckets:
+            kind = bucket >> model.words.bits
+            if bucket >= words_from:
+                at, summed = _summed(first, np.column_stack(counts))
+                yield from sums(np.full(len(at), bucket), first[at], second[at], summed[:, 0], summed[:, 1:])
+            elif kind == 1:
+                key = model.pair_keys(kind, first, second)
+                at, before = _summed(key, counts[0])
+                yield _notes([_write_bucket(folder, "pair", bucket, key[at], before[:, None])])
+                pairs.append((first[at], second[at], before))
+            else:
+                key = model.follower_keys(kind, first, second)
+                at, after = _summed(key, np.column_stack(counts[1:]))
+                yield from write_followers(bucket, key[at], after)
+        yield from word_sums(pairs)
 
     def write_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notes, blocks = _gathered(batches, _SUMS)
+        notes, buckets = _gathered(batches, _SUMS)
         yield _rows([0] * len(notes), [None] * len(notes), notes)
-        for block, (ids, *counts) in blocks:
+        for bucket, (ids, _, *counts) in buckets:
+            block = bucket - words_from
             at, summed = _summed(ids, np.column_stack(counts))
             total, endings = np.zeros((1 << _STAT_BITS, len(_STATS)), "<f4"), summed[:, 0]
             total[ids[at].astype(np.int64) - (block << _STAT_BITS)] = summed
@@ -357,10 +412,12 @@ def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
             yield _notes([{"level": "sums", "bucket": block, "total": int(endings.sum()), "ones": ones, "file": file}])
 
     found = _counted(docs, text, bits, triples).mapInArrow(write_triples, _ROW).repartition("bucket")
-    found = found.mapInArrow(write_pairs, _ROW).repartition("bucket").mapInArrow(write_sums, _ROW)
+    found = found.mapInArrow(write_frequent, _ROW).repartition("bucket").mapInArrow(write_sums, _ROW)
     notes = [json.loads(row.written) for row in found.select("written").collect()]
-    triple, pair, blocks = ([note for note in notes if note["level"] == level] for level in ("triple", "pair", "sums"))
-    model.triples, model.pairs = _table(triple, bits, 1), _table(pair, bits, len(_STATS))
+    levels = "triple", "pair", "followers", "sums"
+    triple, pair, after, blocks = ([note for note in notes if note["level"] == level] for level in levels)
+    model.triples, model.pairs = _table(triple, bits, 1), _table(pair, bits, 1)
+    model.followers = _table(after, bits, len(_STATS) - 1)
     model.triple_discounts = discounts(np.sum([note["ones"] for note in triple] or [[0] * 4], 0))
     model.pair_discounts = discounts(np.sum([note["ones"] for note in pair], 0))
     ones = np.sum([note["ones"] for note in blocks], 0)
@@ -387,23 +444,24 @@ def _interpolated(n: np.ndarray, followers: np.ndarray, taken: np.ndarray, short
 
 def token_scores(model: Model, block: HashedBlock) -> tuple[np.ndarray, np.ndarray]:
     """Training count and log10 probability of every token after the two before it."""
-    if model.pairs is None or model.triples is None:
+    if model.pairs is None or model.followers is None or model.triples is None:
         return np.zeros(len(block.hashes), np.int64), np.zeros(len(block.hashes))
-    ids, counts, before, earlier, frequent = model.contexts(block)
+    ids, counts, before, earlier, kind = model.contexts(block)
+    first, middle, last = (x.astype(np.uint64) for x in (earlier, before, ids))
     known = ids >= 0
     even = model.spare / (model.distinct + 1)
     endings = np.where(known, model.word_stats(np.maximum(ids, 0))[:, 0], 0)
     alone = (endings - model.word_discounts[np.minimum(endings, 3).astype(int)]) / model.endings + even
 
-    pairs = model.pairs.counts_of(mix(_joined(before, ids)), known & (before >= 0))
+    pairs = model.pairs.counts_of(model.pair_keys(np.minimum(kind, 1), middle, last), known & (before >= 0))[:, 0]
     after_word = np.where((before >= 0)[:, None], model.word_stats(np.maximum(before, 0))[:, 1:], 0)
-    second = _interpolated(pairs[:, 0], after_word, model.pair_discounts, alone)
+    second = _interpolated(pairs, after_word, model.pair_discounts, alone)
 
-    after_pair = np.roll(pairs[:, 1:], 1, axis=0)
-    after_pair[block.offsets[:-1]] = 0
-    context = _joined(earlier, before)
-    keys = model.triple_keys(model.triple_buckets(context, ids, frequent), context, ids)
-    triples = model.triples.counts_of(keys, known & (after_pair[:, 0] > 0))
+    seen = np.roll(pairs, 1) > 0
+    seen[block.offsets[:-1]] = False
+    after_pair = model.followers.counts_of(model.follower_keys(kind, first, middle), seen)
+    after_pair[seen & (after_pair[:, 0] == 0)] = 1, 1, 0, 0
+    triples = model.triples.counts_of(model.triple_keys(kind, first, middle, last), known & seen)
     return counts, np.log10(_interpolated(triples[:, 0], after_pair, model.triple_discounts, second))
 
 
