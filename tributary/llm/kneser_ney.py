@@ -44,7 +44,10 @@ _STATS = ("endings", "total", "once", "twice", "more")
 _ROW = "bucket int, chunk binary, written string"
 _WORDS = ("<u8", "<i8")
 _RUNS = ("<u8", "<u8", "<u8", "<i8")
-_SUMS = ("<u8", "<u8", *("<i8",) * len(_STATS))
+_SUMS = ("<i8", "<u8", "<u8", *("<i8",) * len(_STATS))
+
+#: How the last bits of a table's keys are stored. Words keep all 64 bits, since their keys alone tell them apart.
+_LOW = {"word": "<u4", "pair": "<u2", "followers": "<u2", "triple": "<u2"}
 
 #: Kinds of runs, by how many of the middle and the first word are frequent; they take two bits of a bucket's number.
 _KIND_BITS = 2
@@ -54,12 +57,13 @@ _KIND_BITS = 2
 class SortedCounts:
     """Sorted 64-bit keys with ``width`` counts each, one file for each value of their top ``bits``.
 
-    A file holds the keys, its distinct rows of counts, and for each key the number of its row. ``starts`` numbers all
-    keys through.
+    A file holds its distinct rows of counts, the next 32 bits of each key, the bits below them (as many as ``low`` has),
+    and for each key the number of its row. ``starts`` numbers all keys through.
     """
 
     bits: int
     width: int
+    low: str
     files: list[str]
     kinds: list[int]
     starts: np.ndarray
@@ -72,11 +76,12 @@ class SortedCounts:
             if not self.files[k]:
                 continue
             part, data, n = slice(edges[k], edges[k + 1]), mapped_array(self.files[k], "u1"), int(self.starts[k + 1] - self.starts[k])
-            rows_end = 8 * (n + self.kinds[k] * self.width)
-            keys, rows = data[: 8 * n].view("<u8"), data[8 * n : rows_end].view("<i8").reshape(-1, self.width)
-            numbers = data[rows_end:].view(f"<u{(len(data) - rows_end) // n}")
-            at = np.minimum(np.searchsorted(keys, wanted[part]), n - 1)
-            known = keys[at] == wanted[part]
+            lows_at = 8 * self.kinds[k] * self.width + 4 * n
+            numbers_at = lows_at + np.dtype(self.low).itemsize * n
+            rows = data[: lows_at - 4 * n].view("<i8").reshape(-1, self.width)
+            highs, lows = data[lows_at - 4 * n : lows_at].view("<u4"), data[lows_at:numbers_at].view(self.low)
+            numbers = data[numbers_at:].view(f"<u{(len(data) - numbers_at) // n}")
+            at, known = _search(highs, lows, *_halves(wanted[part], self.bits, self.low))
             places[part] = np.where(known, at + self.starts[k], -1)
             counts[part] = np.where(known[:, None], rows[numbers[at]], 0)
         return places, counts
@@ -165,6 +170,25 @@ def _top(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _halves(keys: np.ndarray, bits: int, low: str) -> tuple[np.ndarray, np.ndarray]:
+    """The 32 bits of each key after its top ``bits``, and those below them that fit the type ``low``."""
+    rest = keys << np.uint64(bits)
+    unused = np.uint64(32 - 8 * np.dtype(low).itemsize)
+    return (rest >> np.uint64(32)).astype("<u4"), ((rest & np.uint64(0xFFFFFFFF)) >> unused).astype(low)
+
+
+def _search(highs: np.ndarray, lows: np.ndarray, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands among sorted ones, all in two halves, and whether it is there."""
+    at = np.searchsorted(highs, high)
+    while True:
+        here = np.minimum(at, len(highs) - 1)
+        same = (at < len(highs)) & (highs[here] == high)
+        behind = same & (lows[here] < low)
+        if not behind.any():
+            return here, same & (lows[here] == low)
+        at = at + behind
+
+
 def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first + np.uint64(1)) + second)
 
@@ -244,6 +268,19 @@ def _gathered(batches: Iterator[pa.RecordBatch], kinds: tuple[str, ...]) -> tupl
     return notes, ((bucket, _unpacked(chunks.pop(bucket), kinds)) for bucket in sorted(chunks))
 
 
+def _sums(batches: Iterator[pa.RecordBatch]) -> tuple[list[str], Iterator[tuple[int, list[np.ndarray]]]]:
+    """The notes among the rows, and one bucket of sums after the other; a row holds sums of several buckets."""
+
+    def buckets() -> Iterator[tuple[int, list[np.ndarray]]]:
+        for _, (bucket, *columns) in groups:
+            order = np.argsort(bucket, kind="stable")
+            for a, b in _edges(bucket[order]):
+                yield int(bucket[order[a]]), [column[order[a:b]] for column in columns]
+
+    notes, groups = _gathered(batches, _SUMS)
+    return notes, buckets()
+
+
 def _counted(docs: DataFrame, text: str, bits: int, parts: Callable[[HashedBlock], tuple[np.ndarray, ...]]) -> DataFrame:
     """Count what ``parts`` makes of the tokens, a key and its columns, combined over some million tokens at a time."""
 
@@ -270,24 +307,25 @@ def _counted(docs: DataFrame, text: str, bits: int, parts: Callable[[HashedBlock
     return docs.select(F.col(text).cast("string")).mapInArrow(work, _ROW).repartition("bucket")
 
 
-def _write_bucket(folder: str, level: str, bucket: int, key: np.ndarray, counts: np.ndarray) -> dict:
+def _write_bucket(folder: str, level: str, bits: int, bucket: int, key: np.ndarray, counts: np.ndarray) -> dict:
     """Write sorted keys with their rows of counts, and note what the file holds."""
     mark = np.zeros(len(key), np.uint64)
     for column in counts.T:
         mark = mix(mark + column.astype(np.uint64) + np.uint64(1))
     _, first, numbers = np.unique(mark, return_index=True, return_inverse=True)
-    parts = key, counts[first].ravel(), numbers.astype(np.min_scalar_type(len(first)))
+    halves = _halves(key, bits, _LOW[level])
+    parts = counts[first].ravel(), *halves, numbers.astype(np.min_scalar_type(len(first)))
     file = write_array(folder, np.concatenate([part.view(np.uint8) for part in parts]))
     ones = [int((counts[:, 0] == c).sum()) for c in (1, 2, 3, 4)]
     size = {"size": len(key), "kinds": len(first), "total": int(counts[:, 0].sum())}
     return {"level": level, "bucket": bucket, "ones": ones, "file": file} | size
 
 
-def _table(notes: list[dict], bits: int, width: int) -> SortedCounts:
+def _table(level: str, notes: list[dict], bits: int, width: int) -> SortedCounts:
     by_bucket = {note["bucket"]: note for note in notes}
     found = [by_bucket.get(k, {"file": "", "kinds": 0, "size": 0}) for k in range(1 << bits)]
     starts = np.concatenate([[0], np.cumsum([note["size"] for note in found])]).astype(np.int64)
-    return SortedCounts(bits, width, [note["file"] for note in found], [note["kinds"] for note in found], starts)
+    return SortedCounts(bits, width, _LOW[level], [note["file"] for note in found], [note["kinds"] for note in found], starts)
 
 
 def discounts(ones: np.ndarray) -> np.ndarray:
@@ -306,11 +344,11 @@ def count_words(docs: DataFrame, text: str, folder: str) -> Model:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, (key, n) in _gathered(batches, _WORDS)[1]:
             at, n = _summed(key, n)
-            yield _notes([_write_bucket(folder, "word", bucket, key[at], n[:, None])])
+            yield _notes([_write_bucket(folder, "word", bits, bucket, key[at], n[:, None])])
 
     counted = _counted(docs, text, bits, lambda block: (block.hashes, block.hashes))
     notes = [json.loads(row.written) for row in counted.mapInArrow(write, _ROW).collect()]
-    return Model(_table(notes, bits, 1), sum(note["total"] for note in notes))
+    return Model(_table("word", notes, bits, 1), sum(note["total"] for note in notes))
 
 
 def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
@@ -321,6 +359,7 @@ def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
     """
     bits = model.words.bits + _KIND_BITS
     words_from = 1 << bits
+    no_word, none = np.zeros(1, np.uint64), [np.zeros(1, np.int64)]
 
     def triples(block: HashedBlock) -> tuple[np.ndarray, ...]:
         ids, _, before, earlier, kind = model.contexts(block)
@@ -330,28 +369,34 @@ def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
     def followers(n: np.ndarray) -> np.ndarray:
         return np.column_stack([n, n == 1, n == 2, n > 2]).astype(np.int64)
 
-    def sums(bucket: np.ndarray, first: np.ndarray, second: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(bucket, kind="stable")
-        columns = first, second, before, *after.T
-        yield from _chunks(bucket[order], *(np.broadcast_to(column, len(order))[order] for column in columns))
+    def send(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        """Sums of a whole task, those of some buckets in one row, so that rows stay few however many buckets there are."""
+        if held:
+            parts = [np.broadcast_arrays(*part) for part in held]
+            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            group = columns[0] % (1 << model.words.bits) >> 2
+            order = np.lexsort((columns[0], group))
+            yield from _chunks(group[order], *(column[order] for column in columns))
 
-    def word_sums(pairs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def word_sums(pairs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
         """Combined sums of words, from whole pairs and how many different words stand before each."""
         if pairs:
             first, second, n = map(np.concatenate, zip(*pairs, strict=True))
-            zero, none = np.zeros(1, np.uint64), np.zeros(1, np.int64)
             at, before = _summed(second, np.ones(len(second), np.int64))
-            yield from sums(words_from + (second[at] >> np.uint64(_STAT_BITS)).astype(np.int64), second[at], zero, before, np.zeros((1, 4), np.int64))
+            yield word_bucket(second[at]), second[at], no_word, before, *none * 4
             at, after = _summed(first, followers(n))
-            yield from sums(words_from + (first[at] >> np.uint64(_STAT_BITS)).astype(np.int64), first[at], zero, none, after)
+            yield word_bucket(first[at]), first[at], no_word, *none, *after.T
+
+    def word_bucket(ids: np.ndarray) -> np.ndarray:
+        return words_from + (ids >> np.uint64(_STAT_BITS)).astype(np.int64)
 
     def write_followers(bucket: int, key: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
         several = after[:, 0] > 1
         if several.any():
-            yield _notes([_write_bucket(folder, "followers", bucket, key[several], after[several])])
+            yield _notes([_write_bucket(folder, "followers", bits, bucket, key[several], after[several])])
 
     def write_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = []
+        pairs, partial = [], []
         for bucket, (middle, first, last, n) in _gathered(batches, _RUNS)[1]:
             kind = bucket >> model.words.bits
             key = model.triple_keys(kind, first, middle, last)
@@ -362,45 +407,45 @@ def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
             ending = model.pair_keys(min(kind, 1), middle, last)
             at, before = _summed(ending, np.where(inner, 1, n))
             if kind:
-                yield from sums(_top(ending[at], bits), middle[at], last[at], before, np.zeros((1, 4), np.int64))
+                partial.append((_top(ending[at], bits), middle[at], last[at], before, *none * 4))
             else:
-                yield _notes([_write_bucket(folder, "pair", bucket, ending[at], before[:, None])])
+                yield _notes([_write_bucket(folder, "pair", bits, bucket, ending[at], before[:, None])])
                 pairs.append((middle[at], last[at], before))
 
             if inner.any():
                 key, first, middle, n = key[inner], first[inner], middle[inner], n[inner]
-                yield _notes([_write_bucket(folder, "triple", bucket, key, n[:, None])])
+                yield _notes([_write_bucket(folder, "triple", bits, bucket, key, n[:, None])])
                 context = model.follower_keys(kind, first, middle)
                 at, after = _summed(context, followers(n))
                 if kind > 1:
-                    yield from sums(_top(context[at], bits), first[at], middle[at], np.zeros(1, np.int64), after)
+                    partial.append((_top(context[at], bits), first[at], middle[at], *none, *after.T))
                 else:
                     yield from write_followers(bucket, context[at], after)
-        yield from word_sums(pairs)
+        yield from send([*partial, *word_sums(pairs)])
 
     def write_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the pairs of frequent words, whose runs lay in several buckets, and combine the sums of words."""
-        notes, buckets = _gathered(batches, _SUMS)
+        notes, buckets = _sums(batches)
         yield _rows([0] * len(notes), [None] * len(notes), notes)
-        pairs = []
+        pairs, partial = [], []
         for bucket, (first, second, *counts) in buckets:
             kind = bucket >> model.words.bits
             if bucket >= words_from:
                 at, summed = _summed(first, np.column_stack(counts))
-                yield from sums(np.full(len(at), bucket), first[at], second[at], summed[:, 0], summed[:, 1:])
+                partial.append((np.array([bucket]), first[at], no_word, *summed.T))
             elif kind == 1:
                 key = model.pair_keys(kind, first, second)
                 at, before = _summed(key, counts[0])
-                yield _notes([_write_bucket(folder, "pair", bucket, key[at], before[:, None])])
+                yield _notes([_write_bucket(folder, "pair", bits, bucket, key[at], before[:, None])])
                 pairs.append((first[at], second[at], before))
             else:
                 key = model.follower_keys(kind, first, second)
                 at, after = _summed(key, np.column_stack(counts[1:]))
                 yield from write_followers(bucket, key[at], after)
-        yield from word_sums(pairs)
+        yield from send([*partial, *word_sums(pairs)])
 
     def write_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notes, buckets = _gathered(batches, _SUMS)
+        notes, buckets = _sums(batches)
         yield _rows([0] * len(notes), [None] * len(notes), notes)
         for bucket, (ids, _, *counts) in buckets:
             block = bucket - words_from
@@ -416,8 +461,8 @@ def count_runs(docs: DataFrame, text: str, folder: str, model: Model) -> Model:
     notes = [json.loads(row.written) for row in found.select("written").collect()]
     levels = "triple", "pair", "followers", "sums"
     triple, pair, after, blocks = ([note for note in notes if note["level"] == level] for level in levels)
-    model.triples, model.pairs = _table(triple, bits, 1), _table(pair, bits, 1)
-    model.followers = _table(after, bits, len(_STATS) - 1)
+    model.triples, model.pairs = _table("triple", triple, bits, 1), _table("pair", pair, bits, 1)
+    model.followers = _table("followers", after, bits, len(_STATS) - 1)
     model.triple_discounts = discounts(np.sum([note["ones"] for note in triple] or [[0] * 4], 0))
     model.pair_discounts = discounts(np.sum([note["ones"] for note in pair], 0))
     ones = np.sum([note["ones"] for note in blocks], 0)
