@@ -92,6 +92,16 @@ def naturalise(flows: DataFrame, site_usage: DataFrame) -> DataFrame:
     return j.select("site", "date", "flow", u.alias("usage_rate"), (F.col("flow") + u).alias("nat_flow"))
 
 
+def full_allocation_flow(nat: DataFrame, allowance: DataFrame) -> DataFrame:
+    """(site, date, flow, nat_flow, allo_rate, full_flow): flow left if every consent took all it was allowed to.
+
+    ``full_flow`` is negative where more is allowed than flows.
+    """
+    rows = nat.select("site", "date", "flow", "nat_flow").join(allowance, ["site", "date"], "left")
+    rows = rows.withColumn("allo_rate", F.coalesce("allo_rate", F.lit(0.0)))
+    return rows.withColumn("full_flow", F.col("nat_flow") - F.col("allo_rate"))
+
+
 def natural_flow_report(nat: DataFrame) -> DataFrame:
     """Date-by-site report of flow, usage_rate and nat_flow, rounded to 3 decimals half to even."""
     return wide_report(nat, ["flow", "usage_rate", "nat_flow"])

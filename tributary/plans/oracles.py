@@ -656,6 +656,27 @@ NATURAL_FLOW = f"""WITH RECURSIVE {FLOW_CTES}, {FLOW_TAIL}, {NAT_CTES}
 SELECT e.site, e.date, e.flow, coalesce(u.usage_rate, 0) AS usage_rate, e.flow + coalesce(u.usage_rate, 0) AS nat_flow
 FROM estimation e LEFT JOIN site_usage u ON u.site = e.site AND u.date = e.date
 """
+FULL_ALLOCATION_FLOW = f"""
+WITH shared AS (SELECT consent_id, count(DISTINCT wap) AS waps FROM consents GROUP BY consent_id),
+listed AS (
+  SELECT DISTINCT * FROM consents
+  WHERE status IN {CONSENT_STATUS_LIST} AND daily_volume IS NOT NULL AND NOT isnan(daily_volume)
+),
+fractions AS (SELECT consent_id, date, min(allowed_fraction) AS fraction FROM restrictions GROUP BY ALL),
+above AS (SELECT DISTINCT site, wap FROM ({UPSTREAM_TAKES})),
+dates AS (SELECT DISTINCT date FROM ({NATURAL_FLOW})),
+allowed AS (
+  SELECT a.site, d.date, sum(c.daily_volume / s.waps * coalesce(f.fraction, 1.0)) / 86400 AS rate
+  FROM listed c JOIN shared s ON s.consent_id = c.consent_id JOIN above a ON a.wap = c.wap
+  JOIN dates d ON d.date >= c.from_date AND (c.to_date IS NULL OR d.date <= c.to_date)
+  LEFT JOIN fractions f ON f.consent_id = c.consent_id AND f.date = d.date
+  WHERE CASE WHEN c.from_month <= c.to_month THEN month(d.date) BETWEEN c.from_month AND c.to_month
+             ELSE month(d.date) >= c.from_month OR month(d.date) <= c.to_month END
+  GROUP BY a.site, d.date
+)
+SELECT n.site, n.date, n.flow, n.nat_flow, coalesce(a.rate, 0.0) AS allo_rate, n.nat_flow - coalesce(a.rate, 0.0) AS full_flow
+FROM ({NATURAL_FLOW}) n LEFT JOIN allowed a ON a.site = n.site AND a.date = n.date
+"""
 LOW_FLOW_STATISTICS = f"""
 WITH nat AS ({NATURAL_FLOW}),
 weeks AS (
@@ -934,6 +955,7 @@ def oracle_queries() -> dict[str, str]:
         "site_daily_usage": SITE_DAILY_USAGE,
         "site_monthly_allocation_usage": SITE_MONTHLY_ALLOCATION_USAGE,
         "natural_flow": NATURAL_FLOW,
+        "full_allocation_flow": FULL_ALLOCATION_FLOW,
         "low_flow_statistics": LOW_FLOW_STATISTICS,
         "flow_duration_curves": FLOW_DURATION_CURVES,
         "low_flow_takes": LOW_FLOW_TAKES,

@@ -237,6 +237,11 @@ def catchment_usage_rollup(spark: SparkSession, base: str) -> DataFrame:
     return naturalise.catchment_usage_rollup(n.site_usage, n.takes, n.catchments.network.site_tree, n.daily)
 
 
+def full_allocation_flow(spark: SparkSession, base: str) -> DataFrame:
+    n = _nat(spark, base)
+    return naturalise.full_allocation_flow(n.natural, usage.site_allowance(n.takes, n.t.consents, n.t.restrictions))
+
+
 def natural_flow_report(spark: SparkSession, base: str) -> DataFrame:
     return naturalise.natural_flow_report(cut_lineage(_nat(spark, base).natural))
 

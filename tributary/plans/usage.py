@@ -162,6 +162,34 @@ def monthly_allocation_usage(
     return a.select("wap", "water_use", "month", "allo", "restr_allo", usage.alias("usage"))
 
 
+def site_allowance(
+    takes: DataFrame,
+    consents: DataFrame,
+    restrictions: DataFrame,
+    statuses=P.CONSENT_STATUSES,
+    start: _dt.date = P.PERIOD_START,
+    end: _dt.date = P.PERIOD_END,
+) -> DataFrame:
+    """(site, date, allo_rate): the most, in m3/s, that consents with a listed status let a site's upstream WAPs take.
+
+    A consent's volume is shared among all its WAPs, those outside the catchment included. WAPs above the same sites are
+    summed before days are listed, and sums are repeated for nested sites last.
+    """
+    stretches = takes.groupBy("wap").agg(F.array_sort(F.collect_set("site")).alias("sites"))
+    terms = ["consent_id", "from_date", "to_date", "from_month", "to_month", "sites"]
+    shares = _consent_rows(consents).where(F.col("status").isin(list(statuses)) & F.col("from_date").isNotNull())
+    shares = shares.join(stretches, "wap").groupBy(*terms).agg(F.sum("share").alias("share"))
+    first = F.greatest("from_date", F.lit(start))
+    last = F.least(F.coalesce("to_date", F.lit(end)), F.lit(end))
+    days = shares.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("date"))
+    days = days.where(in_season(F.month("date"), "from_month", "to_month"))
+    fractions = restrictions.groupBy("consent_id", "date").agg(F.min("allowed_fraction").alias("fraction"))
+    allowed = F.col("share") * F.coalesce("fraction", F.lit(1.0))
+    summed = days.join(fractions, ["consent_id", "date"], "left").groupBy("sites", "date").agg(F.sum(allowed).alias("volume"))
+    per_site = summed.select(F.explode("sites").alias("site"), "date", "volume").groupBy("site", "date")
+    return per_site.agg((F.sum("volume") / 86400).alias("allo_rate"))
+
+
 def water_year_totals(mau: DataFrame, recoding: dict[str, str] = P.USE_RECODING) -> DataFrame:
     """Rows with restricted allocation, recoded uses and their water-year totals beside them."""
     m = F.create_map(*[F.lit(x) for kv in recoding.items() for x in kv])
