@@ -65,7 +65,7 @@ def test_interpolation_reproduces_planes_and_clamps(spark):
         got = {r.key: r.value for r in interpolate_points(vals, targets, method, None).collect()}
         assert math.isclose(got["in"], plane(30, 30), abs_tol=1e-6)
         assert math.isclose(got["edge"], plane(50, 0), abs_tol=1e-6)
-        assert got["out"] is None or math.isnan(got["out"])
+        assert got["out"] is None
     neg = vals.withColumn("value", F.col("value") - 100)
     got = {r.key: r.value for r in interpolate_points(neg, targets, "linear", 0.0).collect()}
     assert got["in"] == 0.0
@@ -139,6 +139,37 @@ def test_linear_interpolation_matches_brute_force_delaunay(spark):
     for i, q in enumerate(targets):
         want = brute(q)
         if want is None:
-            assert got[i] is None or math.isnan(got[i])
+            assert got[i] is None
         else:
             assert abs(got[i] - want) < 1e-9, (i, got[i], want)
+
+
+def test_groups_use_the_points_that_have_a_value_there(spark):
+    corners = [(0.0, 0.0), (90.0, 0.0), (0.0, 90.0)]
+    rows = [(group, x, y, value) for group, value in ((1, 1.0), (2, 2.0), (3, 3.0)) for x, y in corners]
+    rows += [(1, 90.0, 90.0, 5.0), (1, 90.0, 90.0, 7.0), (2, 90.0, 90.0, float("nan")), (3, None, 90.0, 9.0), (4, 0.0, 0.0, 1.0), (4, 9.0, 9.0, 1.0)]
+    rows += [(5, float(k), float(k), 1.0) for k in range(5)]
+    values = spark.createDataFrame(rows, "grp int, x double, y double, value double")
+    places = {"near": (30.0, 30.0), "far": (90.0, 90.0), "nowhere": (None, None)}
+    targets = spark.createDataFrame([(g, key, *at) for g in range(1, 7) for key, at in places.items()], "grp int, key string, x double, y double")
+    for method in ("linear", "cubic"):
+        got = {(r.grp, r.key): r.value for r in interpolate_points(values, targets, method).collect()}
+        assert len(got) == 18 and math.isclose(got.pop((1, "far")), 5.0)
+        found = {key: round(value, 6) for key, value in got.items() if value is not None and key != (1, "near")}
+        assert found == {(2, "near"): 2.0, (3, "near"): 3.0}
+    assert interpolate_points(values.limit(0), targets).where("value is null").count() == 18
+
+
+def test_zone_report_has_a_row_per_month_and_a_column_per_zone(spark, data_root, scratch):
+    import datetime as dt
+
+    from tributary.plans import queries as Q
+
+    base, day = f"{data_root}/sf0.01", dt.date(2020, 1, 2)
+    report = {row.month: row.asDict() for row in Q.zone_eto_monthly_report(spark, base, scratch, day).collect()}
+    saved = spark.read.parquet(f"{scratch}/zone_eto/run_date=20200102").collect()
+    assert len(report) == 132 and {len(row) for row in report.values()} == {1 + len({row.zone for row in saved})}
+    assert all(row.x is not None for row in saved) and any(row.eto_month for row in saved)
+    for row in saved:
+        shown = report[row.month][f"{row.zone}_eto_month"]
+        assert shown is None if row.eto_month is None else abs(shown - row.eto_month) <= 0.0005 + 1e-9

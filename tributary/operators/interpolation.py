@@ -1,18 +1,19 @@
 """Scattered interpolation of point values to target points, per group.
 
-Used per month: the stations with a value that month and the zone
-centroids form one group, so each task solves one small surface. The
-group size is bounded by the station network (hundreds to a few
-thousand), not by the length of the record, and groups run in parallel.
+Used per month: the stations with a value that month span a surface, which is read at the zone centroids. Stations seldom
+change, so most months share one layout of points. Each distinct layout is triangulated once, its triangles are spread over
+a grid, and an equi-join on layout and cell finds the triangle around each target. The values of all months then follow by
+column expressions.
 
 Two methods:
 
-* ``linear``: the piecewise-linear interpolant over the Delaunay
-  triangulation (Bowyer-Watson), NULL outside the convex hull.
-* ``cubic``: a cubic radial basis function with a linear trend, exact at the
-  stations and on planes, NULL outside the convex hull.
+* ``linear``: the piecewise-linear interpolant over the Delaunay triangulation (Bowyer-Watson).
+* ``cubic``: a cubic radial basis function with a linear trend, exact at the stations and on planes.
 
-Results below ``min_value`` are raised to it.
+Both give NULL outside the convex hull and where fewer than three points, not all on one line, have a value. Points without
+coordinates or value take no part, and of several values at one place the least counts. Results below ``min_value`` are
+raised to it. One row holds the points of one group, so their number is bounded by the station network, not by the length of
+the record.
 """
 
 from __future__ import annotations
@@ -22,8 +23,13 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tributary.session import cut_lineage
+
+TRIANGLES = "array<struct<at: array<int>, xs: array<double>, ys: array<double>>>"
+CUBIC = "struct<x0: double, y0: double, scale: double, terms: array<double>>"
 
 
 def delaunay(points: np.ndarray) -> np.ndarray:
@@ -75,111 +81,116 @@ def delaunay(points: np.ndarray) -> np.ndarray:
     return np.array(out, dtype=int).reshape(-1, 3)
 
 
-def _barycentric(tri_pts: np.ndarray, q: np.ndarray) -> np.ndarray | None:
-    (ax, ay), (bx, by), (cx, cy) = tri_pts
-    det = (by - cy) * (ax - cx) + (cx - bx) * (ay - cy)
-    if abs(det) < 1e-18:
-        return None
-    l1 = ((by - cy) * (q[0] - cx) + (cx - bx) * (q[1] - cy)) / det
-    l2 = ((cy - ay) * (q[0] - cx) + (ax - cx) * (q[1] - cy)) / det
-    return np.array([l1, l2, 1 - l1 - l2])
+def _triangles(xs: pd.Series, ys: pd.Series) -> pd.Series:
+    """Every row's triangles, each with the numbers and coordinates of its corners; those without area are left out."""
 
+    def of_layout(x: np.ndarray, y: np.ndarray) -> list[dict]:
+        corners = delaunay(np.column_stack([x, y]))
+        a, b, c = corners.T
+        twice_area = (y[b] - y[c]) * (x[a] - x[c]) + (x[c] - x[b]) * (y[a] - y[c])
+        return [{"at": t, "xs": x[t], "ys": y[t]} for t in corners[np.abs(twice_area) >= 1e-18]]
 
-def _locate(points: np.ndarray, tris: np.ndarray, q: np.ndarray, tol: float = 1e-9):
-    """The triangle holding q and its barycentric weights, or None outside the hull."""
-    for t in tris:
-        lam = _barycentric(points[t], q)
-        if lam is not None and lam.min() >= -tol:
-            return t, lam
-    return None
+    return pd.Series([of_layout(x, y) for x, y in zip(xs, ys, strict=True)])
 
 
-def _cubic_rbf(points: np.ndarray, values: np.ndarray):
-    """Weights of phi(r) = r^3 with a linear trend, solved from the saddle-point system."""
-    n = len(points)
-    centre = points.mean(axis=0)
-    scale = float(np.abs(points - centre).max()) or 1.0
-    p = (points - centre) / scale
-    r = np.sqrt(((p[:, None, :] - p[None, :, :]) ** 2).sum(-1))
-    a = np.zeros((n + 3, n + 3))
-    a[:n, :n] = r**3
-    poly = np.hstack([np.ones((n, 1)), p])
-    a[:n, n:] = poly
-    a[n:, :n] = poly.T
-    rhs = np.concatenate([values, np.zeros(3)])
-    coef = np.linalg.lstsq(a, rhs, rcond=None)[0]
-
-    def evaluate(q: np.ndarray) -> float:
-        qq = (q - centre) / scale
-        rq = np.sqrt(((p - qq) ** 2).sum(-1))
-        return float(coef[:n] @ rq**3 + coef[n] + coef[n + 1] * qq[0] + coef[n + 2] * qq[1])
-
-    return evaluate
-
-
-def interpolate_group(stations: pd.DataFrame, targets: pd.DataFrame, method: str, min_value: float | None) -> pd.DataFrame:
-    """Interpolate one group's station values (x, y, value) to its targets (key, x, y)."""
-    out = targets[["key"]].copy()
-    out["value"] = np.nan
-    st = stations.dropna(subset=["x", "y", "value"]).drop_duplicates(subset=["x", "y"])
-    if len(st) < 3 or len(targets) == 0:
-        return out
-    pts = st[["x", "y"]].to_numpy(dtype=float)
-    vals = st["value"].to_numpy(dtype=float)
-    tris = delaunay(pts)
-    if len(tris) == 0:
-        return out
-    rbf = _cubic_rbf(pts, vals) if method == "cubic" else None
-    res = []
-    for q in targets[["x", "y"]].to_numpy(dtype=float):
-        hit = _locate(pts, tris, q)
-        if hit is None:
-            res.append(np.nan)
-            continue
-        t, lam = hit
-        v = float(lam @ vals[t]) if rbf is None else rbf(q)
-        if min_value is not None and v < min_value:
-            v = min_value
-        res.append(v)
-    out["value"] = res
-    return out
-
-
-def _group_function(method: str, min_value: float | None):
-    def run(stations: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-        grp = targets["grp"].iloc[0] if len(targets) else (stations["grp"].iloc[0] if len(stations) else None)
-        res = interpolate_group(stations, targets, method, min_value)
-        res.insert(0, "grp", grp)
-        return res[["grp", "key", "value"]]
-
-    return run
-
-
-# Ship the per-group solver to Python workers by value, so it runs whether
-# or not the package is installed on the executors.
+def _cubic_terms(xs: pd.Series, ys: pd.Series, values: pd.Series) -> pd.DataFrame:
+    """Factors of r^3 around every point, then of 1, x and y, on centred and scaled coordinates."""
+
+    def solve(x: np.ndarray, y: np.ndarray, value: np.ndarray) -> tuple:
+        n, points = len(x), np.column_stack([x, y])
+        centre = points.mean(axis=0)
+        scale = float(np.abs(points - centre).max()) or 1.0
+        points = (points - centre) / scale
+        system = np.zeros((n + 3, n + 3))
+        system[:n, :n] = np.square(points[:, None] - points[None]).sum(-1) ** 1.5
+        system[:n, n:] = np.column_stack([np.ones(n), points])
+        system[n:, :n] = system[:n, n:].T
+        terms = np.linalg.lstsq(system, np.concatenate([value, np.zeros(3)]), rcond=None)[0]
+        return *centre, scale, terms
+
+    rows = [solve(*row) for row in zip(xs, ys, values, strict=True)]
+    return pd.DataFrame(rows, columns=["x0", "y0", "scale", "terms"])
+
+
+# Ship the solvers to Python workers by value, so they run whether or not the package is installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _surfaces(values: DataFrame) -> DataFrame:
+    """One row per group with its points in order, their values and a digest that equal layouts share."""
+    known = values.dropna(subset=["x", "y", "value"]).groupBy("grp", "x", "y").agg(F.min("value").alias("value"))
+    points = known.groupBy("grp").agg(F.array_sort(F.collect_list(F.struct("x", "y", "value"))).alias("p"))
+    rows = points.where(F.size("p") >= 3).select("grp", F.col("p.x").alias("xs"), F.col("p.y").alias("ys"), F.col("p.value").alias("vs"))
+    return rows.withColumn("layout", F.sha2(F.to_json(F.array("xs", "ys")), 256))
+
+
+def _corner_shares(x: Column, y: Column) -> list[Column]:
+    """Barycentric weights of a place for the corners in the arrays ``xs`` and ``ys``."""
+    (ax, bx, cx), (ay, by, cy) = ([F.col(name)[k] for k in range(3)] for name in ("xs", "ys"))
+    det = (by - cy) * (ax - cx) + (cx - bx) * (ay - cy)
+    first = ((by - cy) * (x - cx) + (cx - bx) * (y - cy)) / det
+    second = ((cy - ay) * (x - cx) + (ax - cx) * (y - cy)) / det
+    return [first, second, 1 - first - second]
+
+
+def _enclosing_triangles(surfaces: DataFrame, targets: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """(layout, x, y, at, shares): the triangle of each layout that holds each target, and the weights of its corners."""
+    side = lambda axis: F.array_max(axis) - F.array_min(axis)
+    cell = F.greatest(side("xs"), side("ys")) / F.ceil(F.sqrt(F.size("xs")))
+    layouts = surfaces.groupBy("layout").agg(F.first("xs").alias("xs"), F.first("ys").alias("ys")).withColumn("cell", cell)
+    # A margin keeps targets that rounding puts just outside a triangle in one of its cells.
+    cells = lambda axis: F.sequence(
+        F.floor(F.array_min(axis) / F.col("cell") - 1e-6), F.floor(F.array_max(axis) / F.col("cell") + 1e-6)
+    )
+    triangulate = F.pandas_udf(_triangles, TRIANGLES)
+    triangles = (
+        layouts.select("layout", "cell", F.explode(triangulate("xs", "ys")).alias("t"))
+        .select("layout", "cell", "t.*")
+        .select("*", F.explode(cells("xs")).alias("column"))
+        .select("*", F.explode(cells("ys")).alias("row"))
+        .drop("cell")
+    )
+    places = (
+        targets.dropna(subset=["x", "y"])
+        .join(surfaces.select("grp", "layout"), "grp")
+        .select("layout", "x", "y")
+        .distinct()
+        .join(layouts.select("layout", "cell"), "layout")
+        .select("layout", "x", "y", F.floor(F.col("x") / F.col("cell")).alias("column"), F.floor(F.col("y") / F.col("cell")).alias("row"))
+    )
+    shares = _corner_shares(F.col("x"), F.col("y"))
+    held = places.join(triangles, ["layout", "column", "row"]).where(F.least(*shares) >= -tolerance)
+    first = held.groupBy("layout", "x", "y").agg(F.min(F.struct("at", F.array(*shares).alias("shares"))).alias("t"))
+    return first.select("layout", "x", "y", "t.*")
+
+
 def interpolate_points(
-    values: DataFrame,
-    targets: DataFrame,
-    method: str = "linear",
-    min_value: float | None = 0.0,
+    values: DataFrame, targets: DataFrame, method: str = "linear", min_value: float | None = 0.0
 ) -> DataFrame:
-    """Interpolate (grp, x, y, value) to (grp, key, x, y) within each group.
-
-    Returns (grp, key, value) with one row per target; groups are
-    co-grouped by ``grp``, so targets of a group with no values get NULL.
-    """
+    """Interpolate (grp, x, y, value) to (grp, key, x, y) within each group: (grp, key, value), one row per target."""
     if method not in ("linear", "cubic"):
         raise ValueError(f"unknown method {method!r}")
-    schema = T.StructType(
-        [
-            T.StructField("grp", values.schema["grp"].dataType),
-            T.StructField("key", targets.schema["key"].dataType),
-            T.StructField("value", T.DoubleType()),
-        ]
-    )
-    v = values.select("grp", "x", "y", "value")
-    t = targets.select("grp", "key", "x", "y")
-    return v.groupBy("grp").cogroup(t.groupBy("grp")).applyInPandas(_group_function(method, min_value), schema)
+    surfaces = _surfaces(values)
+    if method == "cubic":
+        surfaces = surfaces.withColumn("cubic", F.pandas_udf(_cubic_terms, CUBIC)("xs", "ys", "vs"))
+    surfaces = cut_lineage(surfaces)
+    triangles = _enclosing_triangles(surfaces, targets)
+    if method == "linear":
+        value = F.expr("shares[0] * vs[at[0]] + shares[1] * vs[at[1]] + shares[2] * vs[at[2]]")
+        surface = surfaces.select("grp", "layout", "vs")
+    else:
+        value = F.expr("""
+            aggregate(sequence(0, size(xs) - 1), 0D, (sum, k) ->
+                sum + cubic.terms[k] * power(power((xs[k] - x) / cubic.scale, 2) + power((ys[k] - y) / cubic.scale, 2), 1.5))
+            + cubic.terms[size(xs)]
+            + cubic.terms[size(xs) + 1] * (x - cubic.x0) / cubic.scale
+            + cubic.terms[size(xs) + 2] * (y - cubic.y0) / cubic.scale
+        """)
+        triangles = triangles.select("layout", "x", "y", "at")
+        surface = surfaces.select("grp", "layout", "xs", "ys", "cubic")
+    placed = targets.select("grp", "key", "x", "y").join(surfaces.select("grp", "layout"), "grp", "left")
+    placed = placed.join(triangles, ["layout", "x", "y"], "left").drop("layout").join(surface.drop("layout"), "grp", "left")
+    found = placed.select("grp", "key", F.when(F.col("at").isNotNull(), value).alias("value"))
+    if min_value is None:
+        return found
+    return found.withColumn("value", F.when(F.col("value") < min_value, F.lit(min_value)).otherwise(F.col("value")))

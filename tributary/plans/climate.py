@@ -19,7 +19,7 @@ from tributary import params as P
 from tributary.functions import eto as E
 from tributary.functions.calendar import days_in_month, month_index
 from tributary.functions.geometry import polygon_area, polygon_centroid
-from tributary.functions.numeric import nan_to_null
+from tributary.functions.numeric import nan_to_null, safe_divide
 from tributary.functions.projection import transverse_mercator
 from tributary.operators.interpolation import interpolate_points
 from tributary.operators.timeseries import fill_monthly_gaps
@@ -168,6 +168,24 @@ def zone_eto(
     )
 
 
+def zone_irrigation_eto(by_zone: DataFrame, centroids: DataFrame, imputed: DataFrame) -> DataFrame:
+    """Every zone and month of ``by_zone`` with the volume used for irrigation (m^3), its depth over the zone (mm) and its WAPs."""
+    place = ["zone_group", "zone", "month"]
+    used = imputed.where(F.col("water_use") == "irrigation").withColumn("month", F.last_day("month"))
+    used = used.groupBy(*place).agg(F.sum("usage_filled").alias("irrigation"), F.countDistinct("wap").alias("waps"))
+    rows = by_zone.join(used, place, "left").join(centroids.select("zone", "area"), "zone")
+    irrigation = F.coalesce("irrigation", F.lit(0.0))
+    return rows.select(
+        "zone",
+        "zone_group",
+        "month",
+        "eto_month",
+        F.coalesce("waps", F.lit(0)).cast("long").alias("waps"),
+        irrigation.alias("irrigation"),
+        safe_divide(1000 * irrigation, "area").alias("irrigation_mm"),
+    )
+
+
 class ClimateStage:
     """Climate intermediates for one set of input tables."""
 

@@ -895,6 +895,50 @@ FROM filled
 """
 
 
+# The Delaunay triangle around a place is, of all triples of points around it, the one with the least weighted sum of
+# squared distances to the place.
+ZONE_ETO_CTES = f"""
+station_eto AS ({STATION_ETO}), placed AS ({PROJECT_STATIONS}), centroids AS ({ZONE_CENTROIDS}),
+known AS (
+  SELECT month, x, y, eto_day AS v FROM station_eto JOIN placed USING (station)
+  WHERE eto_day IS NOT NULL AND month BETWEEN DATE '2007-07-31' AND DATE '2018-06-30'
+),
+triples AS (
+  SELECT z.zone, z.x, z.y, a.month, a.x AS ax, a.y AS ay, a.v AS av, b.x AS bx, b.y AS b_y, b.v AS bv, c.x AS cx, c.y AS cy, c.v AS cv,
+         (b.y - c.y) * (a.x - c.x) + (c.x - b.x) * (a.y - c.y) AS det
+  FROM known a JOIN known b ON b.month = a.month AND (b.x, b.y) > (a.x, a.y)
+  JOIN known c ON c.month = a.month AND (c.x, c.y) > (b.x, b.y) CROSS JOIN centroids z
+),
+corners AS (
+  SELECT *, ((b_y - cy) * (x - cx) + (cx - bx) * (y - cy)) / det AS l1, ((cy - ay) * (x - cx) + (ax - cx) * (y - cy)) / det AS l2
+  FROM triples WHERE abs(det) > 1e-9
+),
+surface AS (
+  SELECT zone, month,
+         greatest(0, arg_min(l1 * av + l2 * bv + (1 - l1 - l2) * cv,
+           l1 * ((ax - x) ^ 2 + (ay - y) ^ 2) + l2 * ((bx - x) ^ 2 + (b_y - y) ^ 2)
+           + (1 - l1 - l2) * ((cx - x) ^ 2 + (cy - y) ^ 2))) AS eto_day
+  FROM corners WHERE least(l1, l2, 1 - l1 - l2) >= -1e-9 GROUP BY zone, month
+),
+zone_eto AS (
+  SELECT z.zone, z.zone_group, z.area, m.month, s.eto_day, s.eto_day * day(m.month) AS eto_month
+  FROM centroids z
+  CROSS JOIN (SELECT last_day(unnest(generate_series(DATE '2007-07-01', DATE '2018-06-01', INTERVAL 1 MONTH))) AS month) m
+  LEFT JOIN surface s ON s.zone = z.zone AND s.month = m.month
+)
+"""
+ZONE_ETO_LINEAR = f"WITH {ZONE_ETO_CTES} SELECT zone, zone_group, month, eto_day, eto_month FROM zone_eto"
+ZONE_IRRIGATION_ETO = f"""WITH {USAGE_CTES}, {ZONE_ETO_CTES},
+used AS (
+  SELECT zone_group, zone, last_day(month) AS month, coalesce(sum(usage_filled), 0) AS irrigation, count(DISTINCT wap) AS waps
+  FROM imputed WHERE water_use = 'irrigation' GROUP BY ALL
+)
+SELECT e.zone, e.zone_group, e.month, eto_month, coalesce(waps, 0) AS waps, coalesce(irrigation, 0) AS irrigation,
+       1000 * coalesce(irrigation, 0) / nullif(area, 0) AS irrigation_mm
+FROM zone_eto e LEFT JOIN used u ON u.zone_group = e.zone_group AND u.zone = e.zone AND u.month = e.month
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query with a statement here."""
     return {
@@ -935,6 +979,8 @@ def oracle_queries() -> dict[str, str]:
         "zone_centroids": ZONE_CENTROIDS,
         "project_stations": PROJECT_STATIONS,
         "station_eto": STATION_ETO,
+        "zone_eto_linear": ZONE_ETO_LINEAR,
+        "zone_irrigation_eto": ZONE_IRRIGATION_ETO,
         "snap_sites_to_reaches": SNAP_SITES_TO_REACHES,
         "upstream_reaches": UPSTREAM_REACHES,
         "sites_in_cells": SITES_IN_CELLS,

@@ -353,6 +353,24 @@ def zone_eto(spark: SparkSession, base: str) -> DataFrame:
     return _climate(spark, base).zone_eto("cubic")
 
 
+def zone_eto_monthly_report(
+    spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Month-by-zone report of evapotranspiration in mm; saves it as CSV beside the tables that it comes from."""
+    store = _store(spark, "zone_eto_monthly_report", results, run_date)
+    by_zone = workflow.save_zone_eto(Tables(spark, base), store)
+    return store.report("zone_eto_report", lambda: flows.wide_report(by_zone, ["eto_month"], "zone", "month"))
+
+
+def zone_irrigation_eto(
+    spark: SparkSession, base: str, results: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Irrigation beside evapotranspiration by linear interpolation; saves the latter with the tables that it comes from."""
+    t = Tables(spark, base)
+    by_zone = workflow.save_zone_eto(t, _store(spark, "zone_irrigation_eto", results, run_date), "linear")
+    return climate.zone_irrigation_eto(by_zone, climate.zone_centroids(t.zones), _usage(spark, base).imputed)
+
+
 def catalogue_check(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return catalogue.catalogue_check(t.series_summary, t.daily_values)

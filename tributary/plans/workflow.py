@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tributary.params import Settings
 from tributary.plans import naturalise as N
 from tributary.plans.catchments import CatchmentStage, catchment_outline
-from tributary.plans.climate import ClimateStage
+from tributary.plans.climate import ClimateStage, zone_eto
 from tributary.plans.flows import FlowStage, wide_report
 from tributary.plans.usage import UsageStage, peer_waps
 from tributary.sources.stages import StageStore
@@ -60,6 +60,14 @@ def save_station_eto(t: Tables, store: StageStore) -> DataFrame:
     return store.stage("station_eto", lambda: stage.eto)
 
 
+def save_zone_eto(t: Tables, store: StageStore, method: str = "cubic") -> DataFrame:
+    """Write the tables of stations, then zone_eto with the centroid at which each zone's surface is read."""
+    eto = save_station_eto(t, store)
+    stage = ClimateStage(t)
+    places = stage.centroids.select("zone", "x", "y")
+    return store.stage("zone_eto", lambda: zone_eto(eto, stage.projected, stage.centroids, method=method).join(places, "zone"))
+
+
 def run_naturalisation(
     t: Tables, out_root: str, run_date: _dt.date, write_reports: bool = True, settings: Settings = Settings()
 ) -> DataFrame:
