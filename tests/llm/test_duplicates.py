@@ -95,3 +95,34 @@ def test_benchmark_passages_map_to_the_original_text(spark, docs):
     assert texts[0][span.start : span.stop] == item.upper()
     empty, name = decontaminate.find_benchmark_text(docs(texts), benchmark.limit(0))
     assert not empty.where(f"{name}.contaminated").count()
+
+
+def test_benchmark_passages_match_a_scan_of_all_windows(spark, docs):
+    items = [words(seed, n, 30) for seed, n in enumerate([40, 12, 13, 3, 7, 1, 90, 14, 25, 13])]
+    items += [items[0][5:30], items[6], items[4] + ["tail"], []]
+    rows = [(f"i{k % 12}", " ".join(item)) for k, item in enumerate(items)] + [(None, " ".join(words(50, 20))), ("none", None)]
+    benchmark = spark.createDataFrame(rows, "item_id string, text string")
+    noise = [words(seed, 30, 30) for seed in range(100, 110)]
+    texts = [noise[k] + items[k][k:] + noise[-k] + items[6][3 * k : 3 * k + 12 + k % 3] for k in range(10)]
+    texts += [items[6] * 3, words(50, 20), items[0][:12], [], ["w1"] * 500]
+
+    def expected(text):
+        hit, ids = set(), set()
+        for item, passage in rows:
+            known = (passage or "").split()
+            length = min(13, len(known))
+            for at in range(len(known) - length + 1 if known else 0):
+                for place in range(len(text) - length + 1):
+                    if text[place : place + length] == known[at : at + length]:
+                        hit.update(range(place, place + length))
+                        ids.update([item] if item else [])
+        return len(text), len(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(text)
+
+    whole = docs([" ".join(text) for text in texts]).withColumnRenamed("score", "benchmark_text")
+    results = []
+    for part_words in (decontaminate.PART_WORDS, 60):
+        found, name = decontaminate.find_benchmark_text(whole, benchmark, part_words=part_words)
+        assert found.columns == [*whole.columns, name]
+        results.append([row[name] for row in found.orderBy("doc_id").collect()])
+        assert [(r.n_words, r.n_hit, r["items"], r.contaminated) for r in results[-1]] == [expected(text) for text in texts]
+    assert results[0] == results[1]

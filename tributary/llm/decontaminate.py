@@ -1,19 +1,22 @@
 """Benchmark decontamination: find test passages in training texts with one Aho-Corasick automaton.
 
-Texts are normalised to lower-case words of letters and digits. Every run of ``window`` words of a benchmark item is
-a pattern of the automaton, an item with fewer words is one pattern, and each text is scanned once against all of
-them. Words inside an occurrence are mapped back to their place in the original text.
+Texts are normalised to lower-case words of letters and digits. A passage is any run of ``window`` words of a benchmark
+item, or the whole of an item with fewer. The automaton reads numbered words and scans each text once for all passages.
+Words inside an occurrence are mapped back to their place in the original text.
 
 Defined results: a null or wordless text has no hits; a null or wordless item has no patterns; items that repeat a
 passage are all reported; an item without an id still marks words but is not listed; an empty benchmark marks
-nothing. The benchmark is a curated set that every worker holds in memory, so its size is checked before it is read.
+nothing. Workers hold at most ``PART_WORDS`` words of the benchmark at a time, in about 300 bytes each; a larger one is
+searched for in several passes over the texts.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import cached_property
+from itertools import pairwise, repeat
 
 import ahocorasick
 import numpy as np
@@ -21,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.text import blobs, with_result
+from tributary.llm.text import blobs, free_name, with_result
+from tributary.session import cut_lineage
 
 WINDOW = 13
 MIN_SHARE = 20
-MAX_BENCHMARK_BYTES = 256 << 20
+PART_WORDS = 500_000
 
 RESULT = (
     "struct<n_words: bigint, n_hit: bigint, items: array<string>, contaminated: boolean, "
@@ -51,54 +55,114 @@ def normalised(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_FOLD).split()
 
 
-def read_patterns(benchmark: DataFrame, item: str = "item_id", text: str = "text", window: int = WINDOW) -> dict[str, tuple]:
-    """Every benchmark window as `` word word ... ``, with its word count and the ids of the items holding it."""
-    rows = benchmark.select(F.col(item).cast("string").alias("id"), F.col(text).cast("binary").alias("words"))
-    held = rows.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    if held > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark holds {held} bytes of text; workers can hold {MAX_BENCHMARK_BYTES}.")
-    found: dict[str, tuple[int, set[str]]] = {}
-    for row in rows.toLocalIterator():
+class Passages:
+    """Some items of the benchmark as numbered words, and the automaton that finds their passages.
+
+    Every run of ``window`` words has a whole block of half as many words, counted from the start of its item. The automaton
+    knows these blocks only, which takes a small part of the memory of all runs, and runs around a found block are compared
+    word by word.
+    """
+
+    def __init__(self, window: int) -> None:
+        self.window = window
+        self.numbers: dict[bytes, int] = {}
+        self.words = array("I")
+        self.items: list[tuple[str | None, int, int]] = []
+
+    def add(self, item: str | None, words: list[bytes]) -> None:
+        start = len(self.words)
+        self.words.extend(self.numbers.setdefault(word, len(self.numbers) + 1) for word in words)
+        self.items.append((item, start, len(self.words)))
+
+    def coded(self, numbers: np.ndarray) -> str:
+        """Three letters for each word. Each has an alphabet of its own, so that matches start where words do.
+
+        The automaton looks through the letters that can follow one by one, so small alphabets make it fast.
+        """
+        size = int((len(self.numbers) + 1) ** (1 / 3)) + 1
+        letters = np.column_stack([numbers // size**2, numbers // size % size + size, numbers % size + 2 * size])
+        return (letters + 32).astype("<u4").tobytes().decode("utf-32-le")
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the blocks of long items and the whole of short ones, with their number of words."""
+        automaton, coded = ahocorasick.Automaton(ahocorasick.STORE_INTS), self.coded(np.array(self.words))
+        for _, start, stop in self.items:
+            length = (self.window + 1) // 2 if stop - start >= self.window else stop - start
+            for at in range(start, stop - length + 1, length):
+                automaton.add_word(coded[3 * at : 3 * (at + length)], length)
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def holders(self) -> dict[bytes, tuple | set]:
+        """The ids of the items that hold each passage."""
+        found: dict[bytes, tuple | set] = {}
+        for item, start, stop in self.items:
+            ids = () if item is None else (item,)
+            length = min(self.window, stop - start)
+            for at in range(start, stop - length + 1):
+                passage = self.words[at : at + length].tobytes()
+                held = found.setdefault(passage, ids)
+                if isinstance(held, set):
+                    held.update(ids)
+                elif held is not ids:
+                    found[passage] = {*held, *ids}
+        return found
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, tuple | set]]:
+        """First word, number of words and item ids of every passage in a text."""
+        text, seen = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint32, len(words)), set()
+        for letter, length in self.automaton.iter(self.coded(text)):
+            stop = letter // 3 + 1
+            first = stop - length
+            around = range(max(0, stop - self.window), min(first, len(words) - self.window) + 1)
+            for place in [(first, length), *((at, self.window) for at in around)]:
+                if place not in seen:
+                    seen.add(place)
+                    held = self.holders.get(text[place[0] : sum(place)].tobytes())
+                    if held is not None:
+                        yield *place, held
+
+
+def read_passages(
+    benchmark: DataFrame, item: str = "item_id", text: str = "text", window: int = WINDOW, part_words: int = PART_WORDS
+) -> Iterator[Passages]:
+    """The benchmark in parts of about ``part_words`` words. A longer item is cut so that no passage is lost."""
+    part = Passages(window)
+    for row in benchmark.select(F.col(item).cast("string").alias("id"), F.col(text).cast("binary").alias("words")).toLocalIterator():
         words = normalised(row.words)
-        length = min(window, len(words))
-        for at in range(len(words) - length + 1 if words else 0):
-            key = b" ".join([b"", *words[at : at + length], b""]).decode()
-            ids = found.setdefault(key, (length, set()))[1]
-            if row.id is not None:
-                ids.add(row.id)
-    return {key: (length, tuple(sorted(ids))) for key, (length, ids) in found.items()}
-
-
-def build_automaton(patterns: dict[str, tuple]) -> ahocorasick.Automaton | None:
-    automaton = ahocorasick.Automaton()
-    for key, value in patterns.items():
-        automaton.add_word(key, value)
-    if not patterns:
-        return None
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(text: bytes | None, automaton: ahocorasick.Automaton | None) -> dict:
-    """Count the text's words and those inside benchmark windows, and give the latter's spans in the original text."""
+        for start in range(0, max(len(words) - window + 1, min(len(words), 1)), part_words):
+            part.add(row.id, words[start : start + part_words + window - 1])
+            if len(part.words) >= part_words:
+                yield part
+                part = Passages(window)
+    if part.items:
+        yield part
+
+
+def scan(text: bytes | None, passages: Passages, earlier: dict | None = None) -> dict:
+    """Count the text's words and those inside passages, and give the latter's spans in the original text.
+
+    ``earlier`` is what a scan for other passages found in the same text; the result covers both.
+    """
     words = normalised(text)
-    found = {"n_words": len(words), "n_hit": 0, "items": [], "contaminated": False, "spans": []}
-    if automaton is None or not words:
-        return found
-    joined = b" ".join([b"", *words, b""]).decode()
-    matches = list(automaton.iter(joined))
+    found = earlier or {"n_words": len(words), "n_hit": 0, "items": [], "contaminated": False, "spans": []}
+    matches = list(passages.occurrences(words)) if passages.items and words else []
     if not matches:
         return found
-    spaces = np.flatnonzero(np.array(list(joined)) == " ")
-    change, items = np.zeros(len(words) + 1, np.int64), set()
-    for end, (length, ids) in matches:
-        stop = int(np.searchsorted(spaces, end))
-        change[stop - length] += 1
-        change[stop] -= 1
+    change, items = np.zeros(len(words) + 1, np.int64), set(found["items"])
+    for first, length, ids in matches:
+        change[first] += 1
+        change[first + length] -= 1
         items.update(ids)
+    places = [m.span() for m in WORD.finditer((text or b"").decode())]
+    starts = [start for start, _ in places]
+    for span in found["spans"]:
+        change[np.searchsorted(starts, span["start"])] += 1
+        change[np.searchsorted(starts, span["stop"])] -= 1
     hit = np.cumsum(change)[:-1] > 0
     n_hit = int(hit.sum())
-    places = [m.span() for m in WORD.finditer((text or b"").decode())]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
     spans = [{"start": places[a][0], "stop": places[b - 1][1]} for a, b in list(pairwise(edges.tolist()))[::2]]
     return found | {
@@ -110,17 +174,36 @@ def scan(text: bytes | None, automaton: ahocorasick.Automaton | None) -> dict:
 
 
 def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", window: int = WINDOW
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item: str = "item_id",
+    window: int = WINDOW,
+    part_words: int = PART_WORDS,
 ) -> tuple[DataFrame, str]:
     """Add a struct column that says how much of each text stands in the benchmark, and where; return its name too.
 
-    A text is contaminated if at least one word in ``MIN_SHARE`` lies inside a benchmark window.
+    A text is contaminated if at least one word in ``MIN_SHARE`` lies inside a benchmark passage. Between passes the texts are
+    kept in the checkpoint folder.
     """
-    patterns = docs.sparkSession.sparkContext.broadcast(read_patterns(benchmark, item, "text", window))
+    name = free_name(docs, "benchmark_text")
+    parts = read_passages(benchmark, item, "text", window, part_words)
+    found = _search(docs.withColumn(name, F.lit(None).cast(RESULT)), next(parts, Passages(window)), text, name)
+    for part in parts:
+        found = _search(cut_lineage(found), part, text, name)
+    return found, name
+
+
+def _search(docs: DataFrame, part: Passages, text: str, name: str) -> DataFrame:
+    """Add what a part of the benchmark gives to the column ``name``, which holds the result of earlier parts."""
+    passages = docs.sparkSession.sparkContext.broadcast(part)
 
     def work(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = build_automaton(patterns.value)
         for column in columns:
-            yield pa.array([scan(t, automaton) for t in blobs(column)], _ARROW)
+            rows = zip(blobs(column.field("text")), column.field("earlier").to_pylist(), strict=True)
+            yield pa.array([scan(words, passages.value, earlier) for words, earlier in rows], _ARROW)
 
-    return with_result(docs, "benchmark_text", work, RESULT, text)
+    both = free_name(docs, "text_and_earlier")
+    paired = docs.withColumn(both, F.struct(F.col(text).alias("text"), F.col(name).alias("earlier")))
+    found, latest = with_result(paired, name, work, RESULT, both)
+    return found.withColumn(name, F.col(latest)).drop(both, latest)
