@@ -200,5 +200,5 @@ def pack(
         return table.append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(offsets))
 
     kind = rows.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    dealt = rows.withColumn(group, F.monotonically_increasing_id() % groups)
+    dealt = rows.withColumn(group, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy(group).applyInArrow(pack_group, kind)
