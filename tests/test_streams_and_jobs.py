@@ -83,6 +83,29 @@ def test_daily_values_stream_deduplicates_reloads_across_restarts(spark, scratch
     assert reasons == sorted(r.reason for r in bad.collect()) == ["nan_value", "null_value", "unknown_dataset"]
 
 
+def test_late_values_revise_flows_already_reported(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    os.makedirs(src)
+    series = spark.createDataFrame([("r", 1, "recorded"), ("q", 2, None)], "site string, dataset_id int, role string")
+    models = spark.createDataFrame([("g", 0.0, ["q", "r"], [1.0, 2.0])], "site string, intercept double, predictors array<string>, slopes array<double>")
+    july, august = (lambda d: dt.date(2018, 7, d)), dt.date(2018, 8, 1)
+
+    def arrive(number, rows):
+        _write_batch(spark, rows, SCHEMAS["daily_values"], src, f"daily_values_{number}.parquet")
+        source = jobs.read_stream(spark, src, "daily_values")
+        jobs.start_flow_nowcast_stream(spark, source, models, series, dt.date(2018, 6, 30), out, f"{scratch}/ck").awaitTermination()
+        return {(r.site, r.date): round(r.flow, 9) for r in jobs.flow_nowcast_table(spark, out).collect()}
+
+    before = [("r", 1, dt.date(2018, 6, 30), 9.0), ("r", 7, july(1), 9.0), ("x", 1, july(1), 9.0), ("r", 1, july(1), None)]
+    assert arrive(0, before) == {}
+    seen = arrive(1, [("r", 1, july(1), 3.0), ("r", 1, july(2), 2.0), ("r", 1, august, 5.0), ("q", 2, july(1), 4.0)])
+    assert seen == {("r", july(1)): 3.0, ("r", july(2)): 2.0, ("r", august): 5.0, ("g", july(1)): 36.0}
+    late = [("q", 2, july(2), 1.5), ("r", 1, july(1), 5.0), ("r", 1, july(1), 3.0), ("r", 1, july(2), float("nan"))]
+    revised = seen | {("r", july(1)): 4.0, ("g", july(1)): 64.0, ("g", july(2)): 6.0}
+    assert arrive(2, late) == revised
+    assert arrive(3, late) == revised
+
+
 def test_met_stream_keeps_the_earliest_value(spark, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)

@@ -275,6 +275,19 @@ def flow_estimation(split: DataFrame, rec_flows: DataFrame, predicted: DataFrame
     return rec.unionByName(pred)
 
 
+def flow_series(rec_datasets: DataFrame, rec_flows: DataFrame, split: DataFrame) -> DataFrame:
+    """(site, dataset_id, role): the series of every complete recorder; role is NULL for sites not asked for."""
+    complete = rec_datasets.join(rec_flows.select("site").distinct(), "site", "left_semi")
+    return complete.select("site", "dataset_id").join(split, "site", "left")
+
+
+def flows_as_recorded(values: DataFrame, series: DataFrame, models: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """(site, date, flow, source) on the days that have a value, by models fitted before; gaps stay gaps."""
+    recorded = values.join(series, ["site", "dataset_id"], "left_semi")
+    recorded = clean_values(recorded, start, end).select("site", "date", F.col("value").alias("flow"))
+    return flow_estimation(series, recorded, predict_flows(models, recorded))
+
+
 def gauging_counts(daily_values: DataFrame, classified: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """Distinct dates in the period with a positive manual gauging, per site: (site, gaugings)."""
     manual = F.broadcast(classified.where(F.col("kind") == "manual").select("dataset_id"))

@@ -581,6 +581,19 @@ FROM errors GROUP BY site
 """
 PREDICT_FLOWS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM predicted"
 FLOW_ESTIMATION = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM estimation"
+FLOW_NOWCAST = f"""WITH {FLOW_CTES}, {FLOW_TAIL},
+later AS (
+  SELECT site, date, avg(value) AS flow FROM (
+    SELECT DISTINCT v.site, v.date, v.value FROM daily_values v JOIN rds r ON r.site = v.site AND r.dataset_id = v.dataset_id
+    WHERE v.value IS NOT NULL AND NOT isnan(v.value) AND v.date > DATE '2018-06-30'
+  ) GROUP BY site, date
+)
+SELECT site, date, flow, 'recorded' AS source FROM later WHERE site IN (SELECT site FROM estimation WHERE source = 'recorded')
+UNION ALL
+SELECT t.site, l.date, greatest(0.0, exp(any_value(t.intercept) + sum(t.slope * ln(CASE WHEN l.flow <= 0 THEN 0.001 ELSE l.flow END)))), 'predicted'
+FROM terms t JOIN later l ON l.site = t.recorder
+GROUP BY t.site, l.date HAVING count(*) = any_value(t.nk)
+"""
 FLOW_STATUS = f"WITH {FLOW_CTES}, {FLOW_TAIL} SELECT * FROM status"
 
 
@@ -995,6 +1008,7 @@ def oracle_queries() -> dict[str, str]:
         "predict_flows": PREDICT_FLOWS,
         "flow_estimation": FLOW_ESTIMATION,
         "flow_status": FLOW_STATUS,
+        "flow_nowcast_stream": FLOW_NOWCAST,
         "usage_estimation": USAGE_ESTIMATION,
         "mid_month_knots": MID_MONTH_KNOTS,
         "daily_usage_rate": DAILY_USAGE_RATE,

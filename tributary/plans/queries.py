@@ -401,6 +401,15 @@ def daily_values_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out/daily_values").select("site", "dataset_id", "date", "value", "year")
 
 
+def flow_nowcast_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Flow after the period by the saved models, from the daily values read as a stream."""
+    root, end = work_dir(spark, "flow_nowcast_stream"), Settings().end
+    models, series = workflow.save_flow_models(Tables(spark, base), StageStore(spark, f"{root}/models", end))
+    src = jobs.read_stream(spark, base, "daily_values")
+    jobs.start_flow_nowcast_stream(spark, src, models, series, end, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return jobs.flow_nowcast_table(spark, f"{root}/out")
+
+
 def meter_usage_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "meter_usage_stream")
     src = jobs.read_stream(spark, base, "meter_readings")

@@ -15,7 +15,7 @@ from tributary.params import Settings
 from tributary.plans import naturalise as N
 from tributary.plans.catchments import CatchmentStage, catchment_outline
 from tributary.plans.climate import ClimateStage, zone_eto
-from tributary.plans.flows import FlowStage, wide_report
+from tributary.plans.flows import FlowStage, flow_series, wide_report
 from tributary.plans.usage import UsageStage, peer_waps
 from tributary.sources.stages import StageStore
 from tributary.sources.tables import Tables
@@ -45,6 +45,13 @@ def save_flows(t: Tables, store: StageStore, settings: Settings = Settings(), re
     return flows
 
 
+def save_flow_models(t: Tables, store: StageStore, settings: Settings = Settings()) -> tuple[DataFrame, DataFrame]:
+    """Write flow_models and flow_series, all that later flows need; return them as read back."""
+    stage = FlowStage(t, settings.start, settings.end, settings.radius, settings.min_gaugings, axis=settings.axis)
+    models = store.stage("flow_models", lambda: stage.models)
+    return models, store.stage("flow_series", lambda: flow_series(stage.rec_datasets, stage.rec_flows, stage.split))
+
+
 def save_usage(t: Tables, store: StageStore, takes: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Write peer_ratios, usage_filled and usage_rates of the WAPs in zone groups that hold upstream takes."""
     stage = UsageStage(t, peer_waps(takes, t.sites), settings.start, settings.end)

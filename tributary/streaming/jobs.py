@@ -10,11 +10,14 @@ neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.plans.climate import property_table
+from tributary.plans.flows import flows_as_recorded
 from tributary.sources.landing import DAILY_VALUE_COLUMNS, land_daily_values
 from tributary.sources.meters import MeterReadingStore
 from tributary.sources.schemas import SCHEMAS
@@ -85,6 +88,49 @@ def start_daily_values_stream(
     return w.start()
 
 
+def start_flow_nowcast_stream(
+    spark: SparkSession,
+    source: DataFrame,
+    models: DataFrame,
+    series: DataFrame,
+    after: _dt.date,
+    out_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the flow of every modelled or recorded site after a date current as daily values arrive.
+
+    Values of the recorders in ``series`` are kept by month. Each batch works out the months that it touches anew from all
+    their values and replaces them, so late values revise days already reported and a replayed batch changes nothing.
+    """
+    first = after + _dt.timedelta(days=1)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        usable = df.where((F.col("date") >= F.lit(first)) & F.col("value").isNotNull() & ~F.isnan("value"))
+        wanted = usable.join(series, ["site", "dataset_id"], "left_semi").select(*DAILY_VALUE_COLUMNS).distinct()
+        wanted = wanted.withColumn("month", F.last_day("date"))
+        months = [row.month for row in wanted.select("month").distinct().collect()]
+        if not months:
+            return
+        _append_new(wanted, f"{out_root}/recorder_values", DAILY_VALUE_COLUMNS, "month")
+        stored = spark.read.parquet(f"{out_root}/recorder_values").where(F.col("month").isin(months))
+        flows = flows_as_recorded(stored, series, models, first, max(months)).withColumn("month", F.last_day("date"))
+        flows = flows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        flows.partitionBy("month").parquet(f"{out_root}/flow_nowcast")
+
+    w = source.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def flow_nowcast_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """(site, date, flow, source) as the stream left it; no rows before a value has arrived."""
+    kind, path = "site string, date date, flow double, source string", f"{out_root}/flow_nowcast"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], kind)
+    return spark.read.schema(kind).parquet(path).select("site", "date", "flow", "source")
+
+
 def start_meter_usage_stream(
     spark: SparkSession, source: DataFrame, store_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
