@@ -126,3 +126,10 @@ def test_benchmark_passages_match_a_scan_of_all_windows(spark, docs):
         results.append([row[name] for row in found.orderBy("doc_id").collect()])
         assert [(r.n_words, r.n_hit, r["items"], r.contaminated) for r in results[-1]] == [expected(text) for text in texts]
     assert results[0] == results[1]
+
+
+def test_fingerprint_variants_are_never_broadcast(spark):
+    marks = spark.createDataFrame([(0b1111,), (0b1,), (1 << 40,)], "mark long")
+    links = simhash.link_fingerprints(marks, "mark")
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {frozenset(link) for link in links.collect()} == {frozenset((0b1111, 0b1)), frozenset((0b1, 1 << 40))}

@@ -73,12 +73,16 @@ def _cleared(segment: Column) -> Column:
 
 
 def link_fingerprints(marks: DataFrame, mark: str) -> DataFrame:
-    """Pairs ``a, b`` of distinct fingerprints that differ in one to three bits; a pair may come twice."""
+    """Pairs ``a, b`` of distinct fingerprints that differ in one to three bits; a pair may come twice.
+
+    The variants are dozens of times as many as the fingerprints by whose size Spark would choose to broadcast them, so
+    the join is a merge join, which keeps them out of the driver.
+    """
     segments = _segments(F.col(mark))
     plain = marks.select(F.col(mark).alias("a"), F.explode(F.array(*segments)).alias("key"))
     variants = marks.select(F.col(mark).alias("b"), F.explode(F.concat(F.array(*segments), *map(_cleared, segments))).alias("key"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, DISTANCE)
-    return plain.join(variants, "key").where(near).select("a", "b")
+    return plain.join(variants.hint("merge"), "key").where(near).select("a", "b")
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
