@@ -7,7 +7,7 @@ from compare import assert_same_rows, rows_of
 
 from tributary.params import Settings
 from tributary.plans.flow_statistics import flow_duration_curves, low_flow_statistics, low_flow_takes
-from tributary.plans.naturalise import with_idle_months
+from tributary.plans.naturalise import site_daily_usage, with_idle_months
 from tributary.plans.publish import REPORTS, TABLES, publish_results
 from tributary.plans.revisions import compare_latest_runs
 from tributary.sources.stages import StageStore
@@ -96,3 +96,13 @@ def test_idle_months_count_nothing(spark):
 def test_settings_refuse_unknown_options():
     with pytest.raises(ValueError, match="observed, calendar"):
         Settings(axis="weekly")
+
+
+def test_daily_rates_are_never_broadcast(spark):
+    takes = spark.createDataFrame([("a", "w")], "site string, wap string")
+    daily = spark.createDataFrame([("w", dt.date(2010, 7, 1), 2.0)], "wap string, date date, rate double")
+    flows = spark.createDataFrame([("a", dt.date(2010, 7, 1), 1.0, 3.0)], FLOWS)
+    for result in (site_daily_usage(takes, daily), low_flow_takes(flows, takes, daily)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [line for line in plan.splitlines() if "ShuffledHashJoin [wap" in line]
+        assert result.first()[-1] in (2.0, 1.0)

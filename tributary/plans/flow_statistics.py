@@ -68,11 +68,13 @@ def low_flow_takes(natural: DataFrame, takes: DataFrame, daily: DataFrame, perce
 
     These are the days on which the flow is at most the one reached on ``percent`` of all days. ``rate`` is the mean over them, a day
     without a rate counting 0; ``share`` is its part of all WAPs' rates, NULL if none takes anything.
+
+    The join with ``daily`` hashes the low days: Spark can't foresee how many days of rates there are, and would broadcast them.
     """
     limit = exceeded_values(natural, "flow").where(F.col("percent") == percent).select("site", F.col("flow").alias("limit"))
     low = natural.join(limit, "site").where("flow <= limit").select("site", "date")
     pairs = takes.select("site", "wap").distinct()
-    taken = pairs.join(low, "site").join(daily, ["wap", "date"]).groupBy("site", "wap").agg(F.sum("rate").alias("taken"))
+    taken = pairs.join(low, "site").hint("shuffle_hash").join(daily, ["wap", "date"]).groupBy("site", "wap").agg(F.sum("rate").alias("taken"))
     days = low.groupBy("site").agg(F.count(F.lit(1)).alias("days"))
     rate = F.coalesce("taken", F.lit(0.0)) / F.col("days")
     rows = pairs.join(days, "site").join(taken, ["site", "wap"], "left").select("site", "wap", "days", rate.alias("rate"))
