@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from compare import assert_same_rows, rows_of
 
 from tributary.params import Settings
@@ -63,6 +64,27 @@ def _write_batch(spark, rows, schema, folder, name):
     os.rename(f"{folder}/_stage_{name}/{part}", f"{folder}/{name}")
 
 
+# Made-up rows.
+ARRIVING = {
+    "daily_values": [("s", 5, dt.date(2010, 1, d), float(d)) for d in range(1, 9)],
+}
+
+
+@pytest.mark.parametrize("table", sorted(ARRIVING))
+def test_streams_read_tables_stored_as_folders(spark, scratch, table):
+    rows = spark.createDataFrame(ARRIVING[table], SCHEMAS[table])
+    rows.repartition(3).write.parquet(f"{scratch}/src/{table}.parquet")
+
+    def arrive():
+        stream = jobs.read_stream(spark, f"{scratch}/src", table).writeStream.option("checkpointLocation", f"{scratch}/ck")
+        stream.trigger(availableNow=True).foreachBatch(lambda df, _: df.write.mode("append").parquet(f"{scratch}/out")).start().awaitTermination()
+        return sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+
+    assert arrive() == sorted(map(tuple, rows.collect()))
+    rows.limit(1).write.mode("append").parquet(f"{scratch}/src/{table}.parquet")
+    assert len(arrive()) == len(ARRIVING[table]) + 1
+
+
 def test_daily_values_stream_deduplicates_reloads_across_restarts(spark, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)

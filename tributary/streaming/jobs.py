@@ -24,14 +24,14 @@ from tributary.sources.schemas import SCHEMAS
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet`` files or a ``<table>/`` folder.
+    """Stream ``table`` from ``folder``: each ``<table>*.parquet`` there is one file or a folder of part files.
 
-    New files arriving in the folder become new micro-batches.
+    New files arriving in either place become new micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
