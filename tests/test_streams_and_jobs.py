@@ -67,6 +67,7 @@ def _write_batch(spark, rows, schema, folder, name):
 # Made-up rows.
 ARRIVING = {
     "daily_values": [("s", 5, dt.date(2010, 1, d), float(d)) for d in range(1, 9)],
+    "meter_readings": [("w", 1, T0 + dt.timedelta(days=d), float(d), T0 + dt.timedelta(days=d)) for d in range(8)],
     "met_observations": [("m", "TMAX", T0 + dt.timedelta(days=31 * d), float(d)) for d in range(8)],
 }
 
