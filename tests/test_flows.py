@@ -48,6 +48,33 @@ def test_fits_agree_with_numpy_least_squares(spark):
         assert np.allclose(coef, [two[site].intercept, two[site].slope_1, two[site].slope_2], atol=1e-9)
 
 
+def test_all_pairs_of_recorders_are_fitted_without_shuffling_them(spark):
+    dice = np.random.RandomState(3)
+    x = np.exp(dice.normal(size=(14, 6)))
+    x[:, 4] = 0.1
+    x[:, 5] = x[:, 0] ** 2
+    g = x[:, 0] * x[:, 2] ** 0.5 * np.exp(dice.normal(size=14) / 9)
+    there = np.ones(x.shape, bool)
+    there[:4, 1], there[2:6, 2], there[:7, 3] = False, False, False
+    rows = [("s", f"r{j}", dt.date(2010, 1, 1 + i), float(g[i]), float(x[i, j])) for i, j in np.argwhere(there)]
+    pairs = spark.createDataFrame(rows, "site string, recorder string, date date, gauged double, recorded double")
+    fits = fit_two_recorders(pairs)
+    assert fits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {(r.recorder_1, r.recorder_2): r for r in fits.collect()}
+    want = {}
+    for a in range(6):
+        for b in range(a + 1, 6):
+            both = there[:, a] & there[:, b]
+            if both.sum() < 8 or 4 in (a, b) or (a, b) == (0, 5):
+                continue
+            design = np.column_stack([np.ones(both.sum()), np.log(x[both, a]), np.log(x[both, b])])
+            want[f"r{a}", f"r{b}"] = both.sum(), *np.linalg.lstsq(design, np.log(g[both]), rcond=None)[0]
+    assert got.keys() == want.keys() and len(want) > 3
+    for pair, fit in want.items():
+        assert np.allclose([got[pair].n, got[pair].intercept, got[pair].slope_1, got[pair].slope_2], fit, atol=1e-9)
+    assert fit_two_recorders(pairs, best=True).collect() == [max(got.values(), key=lambda r: r.f)]
+
+
 def test_model_choice_by_f_then_size(spark):
     pairs = _pairs(spark)
     best = {r.site: r for r in best_flow_model(fit_one_recorder(pairs), fit_two_recorders(pairs)).collect()}
