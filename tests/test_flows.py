@@ -6,7 +6,7 @@ import math
 import numpy as np
 
 from tributary.operators.regression import leave_one_out
-from tributary.plans.flows import best_flow_model, fit_one_recorder, fit_two_recorders, predict_flows, recorders_in_range
+from tributary.plans.flows import best_flow_model, clean_values, fit_one_recorder, fit_two_recorders, predict_flows, recorders_in_range
 
 A = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
 B = [5, 3, 8, 2, 7, 4, 9, 6, 1, 10]
@@ -137,3 +137,11 @@ def test_errors_without_a_row_equal_real_refits(spark):
         others = np.arange(12) != k
         fit = np.linalg.lstsq(design[others], logs[others, -1], rcond=None)[0]
         assert abs(got[group, k] - (design[k] @ fit - logs[k, -1])) < 1e-9
+
+
+def test_values_are_shuffled_once_to_drop_repeats_and_average(spark):
+    day = dt.date(2010, 1, 1)
+    rows = [("a", 5, day, 1.0), ("a", 5, day, 1.0), ("a", 5, day, 4.0), ("b", 5, day, math.nan), ("b", 5, day, None), ("b", 5, day, 7.0)]
+    values = clean_values(spark.createDataFrame(rows, "site string, dataset_id int, date date, value double"), day, day)
+    assert values._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.site, r.value) for r in values.collect()} == {("a", 2.5), ("b", 7.0)}
