@@ -6,10 +6,12 @@ import pytest
 from compare import assert_same_rows, rows_of
 
 from tributary.params import Settings
+from tributary.plans import usage
 from tributary.plans.flow_statistics import flow_duration_curves, low_flow_statistics, low_flow_takes
 from tributary.plans.naturalise import site_daily_usage, with_idle_months
 from tributary.plans.publish import REPORTS, TABLES, publish_results
 from tributary.plans.revisions import compare_latest_runs
+from tributary.plans.scenarios import SCENARIOS, ScenarioRun
 from tributary.sources.stages import StageStore
 from tributary.sources.tables import Tables
 
@@ -106,3 +108,12 @@ def test_daily_rates_are_never_broadcast(spark):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert [line for line in plan.splitlines() if "ShuffledHashJoin [wap" in line]
         assert result.first()[-1] in (2.0, 1.0)
+
+
+def test_scenarios_share_the_metered_volumes(spark, data_root, monkeypatch):
+    made = []
+    monkeypatch.setattr(usage, "meter_monthly_usage", lambda current, make=usage.meter_monthly_usage: made.append(1) or make(current))
+    runs = ScenarioRun(Tables(spark, f"{data_root}/sf0.001"))
+    for changes in SCENARIOS.values():
+        runs.natural(changes)
+    assert len(made) == 1

@@ -36,6 +36,7 @@ class ScenarioRun:
         self.t, self.settings = t, settings
         self.base = NaturalisationStage(t, settings)
         self.base.catchments.in_cells = cut_lineage(self.base.catchments.in_cells)
+        self.base.usage.meter_monthly = cut_lineage(self.base.usage.meter_monthly)
         self.base.site_usage = cut_lineage(self.base.site_usage)
 
     def natural(self, changes: dict) -> DataFrame:
@@ -52,6 +53,7 @@ class ScenarioRun:
                 run.usage = base.usage
                 if "missing_months" not in names:
                     run.site_usage = base.site_usage
+        run.usage.meter_monthly = base.usage.meter_monthly
         return naturalise(run.flows.estimation, run.site_usage)
 
     def _flows(self, settings: Settings, names: set[str]):
