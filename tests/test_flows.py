@@ -4,9 +4,13 @@ import datetime as dt
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tributary.operators.regression import leave_one_out
-from tributary.plans.flows import best_flow_model, clean_values, fit_one_recorder, fit_two_recorders, predict_flows, recorders_in_range
+from tributary.operators.timeseries import observed_axis
+from tributary.plans.flows import (
+    best_flow_model, clean_values, fit_one_recorder, fit_two_recorders, predict_flows, recorder_gap_fill, recorders_in_range,
+)
 
 A = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
 B = [5, 3, 8, 2, 7, 4, 9, 6, 1, 10]
@@ -145,3 +149,22 @@ def test_values_are_shuffled_once_to_drop_repeats_and_average(spark):
     values = clean_values(spark.createDataFrame(rows, "site string, dataset_id int, date date, value double"), day, day)
     assert values._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert {(r.site, r.value) for r in values.collect()} == {("a", 2.5), ("b", 7.0)}
+
+
+def test_recorder_values_are_shuffled_once_from_the_scan_through_gap_filling(spark):
+    days = [dt.date(2010, 1, d) for d in (1, 2, 3, 4)]
+    rows = [("a", 5, days[0], 1.0), ("a", 5, days[0], 1.0), ("a", 5, days[3], 4.0), *[("b", 5, d, 2.0) for d in days]]
+    values = spark.createDataFrame(rows, "site string, dataset_id int, date date, value double")
+    scan = clean_values(values, days[0], days[3]).withColumn("kind", F.lit("recorder"))
+    filled = recorder_gap_fill(scan, axis=observed_axis(values))
+    assert filled._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(site") == 1
+    assert [r.flow for r in filled.where("site = 'a'").orderBy("date").collect()] == [1.0, 2.0, 3.0, 4.0]
+
+
+def test_prediction_leaves_recorder_series_in_place(spark):
+    day = dt.date(2010, 1, 1)
+    models = spark.createDataFrame([("s", ["a", "b"], [1.0, 1.0], 0.0)], "site string, predictors array<string>, slopes array<double>, intercept double")
+    flows = spark.createDataFrame([("a", day, 2.0), ("b", day, 3.0), ("a", day + dt.timedelta(1), 2.0)], "site string, date date, flow double")
+    predicted = predict_flows(models, flows)
+    assert "Exchange hashpartitioning(recorder" not in predicted._jdf.queryExecution().executedPlan().toString()
+    assert [(r.site, r.date, round(r.flow, 9)) for r in predicted.collect()] == [("s", day, 6.0)]
