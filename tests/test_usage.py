@@ -7,6 +7,7 @@ from tributary.plans.usage import (
     monthly_allocation_usage,
     monthly_usage_rate,
     peer_ratios,
+    readings_as_known,
     usage_ratios,
     water_year_totals,
 )
@@ -86,3 +87,13 @@ def test_wholly_restricted_month_allocates_exactly_nothing(spark):
     meter = spark.createDataFrame([("w", dt.date(2010, 1, 31), 5.0)], "wap string, month date, volume double")
     rows = monthly_allocation_usage(consents, restrictions, meter, start, end).orderBy("month").collect()
     assert [r.restr_allo for r in rows] == [0.0, rows[1].allo] and rows[0].allo > 0
+
+
+def test_readings_as_known_at_several_dates_are_shuffled_once(spark):
+    at = dt.datetime(2017, 5, 1, 1)
+    rows = [("w", 1, at, 5.0, dt.datetime(2017, 5, 2)), ("w", 1, at, 7.0, dt.datetime(2017, 8, 1)), ("w", 2, at, 1.0, dt.datetime(2018, 8, 1))]
+    readings = spark.createDataFrame(rows, "wap string, meter_id long, reading_time timestamp_ntz, volume double, loaded_at timestamp_ntz")
+    known = {"early": dt.date(2017, 7, 1), "late": dt.date(2018, 7, 1), "all": None}
+    found = readings_as_known(readings, known)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.name, r.meter_id, r.volume) for r in found.collect()} == {("early", 1, 5.0), ("late", 1, 7.0), ("all", 1, 7.0), ("all", 2, 1.0)}

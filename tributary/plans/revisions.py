@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tributary.params import Settings
 from tributary.plans.naturalise import NaturalisationStage
+from tributary.plans.usage import readings_as_known, reading_month, usable_readings
+from tributary.session import cut_lineage
 from tributary.sources.stages import StageStore, complete_runs
 from tributary.sources.tables import Tables
 
@@ -18,17 +20,17 @@ STAGE = "site_daily_usage"
 def save_usage_as_known(t: Tables, results: str, known: dict[_dt.date, _dt.date | None], settings: Settings = Settings()) -> None:
     """Save site_daily_usage for each run date, from the meter readings loaded before the date beside it (None: all).
 
-    The catchments do not depend on readings, so all runs share them.
+    Catchments and allocations do not depend on readings, so all runs share them, and readings are resolved for all runs at once.
     """
-    takes = None
-    for run_date, before in known.items():
-        tables = Tables(t.spark, t.base, t.fmt)
-        if before is not None:
-            tables.meter_readings = t.meter_readings.where(F.col("loaded_at") < F.lit(before).cast("timestamp_ntz"))
-        run = NaturalisationStage(tables, settings)
-        if takes is not None:
-            run.takes = takes
-        takes = run.takes
+    readings = readings_as_known(t.meter_readings, {run_date.isoformat(): before for run_date, before in known.items()})
+    volumes = cut_lineage(usable_readings(readings).groupBy("name", "wap", reading_month().alias("month")).agg(F.sum("volume").alias("volume")))
+    first = NaturalisationStage(t, settings)
+    allocation = cut_lineage(first.usage.allocation)
+    for run_date in known:
+        run = NaturalisationStage(t, settings)
+        run.takes = first.takes
+        run.usage.allocation = allocation
+        run.usage.meter_monthly = volumes.where(F.col("name") == run_date.isoformat()).drop("name")
         StageStore(t.spark, results, run_date).write(STAGE, run.site_usage)
 
 
