@@ -114,3 +114,10 @@ def test_model_matches_counts_by_hand(docs):
         p = chance(pairs, taken[1], (text[i - 1],), text[i], p)
         p = chance(inner, taken[2], (text[i - 2], text[i - 1]), text[i], p)
         assert math.isclose(10**score, p, rel_tol=1e-5)
+
+
+def test_quality_statistics_and_their_sums_run_in_separate_tasks(docs):
+    texts = docs([prose(k) for k in range(4)], quality=[0, 1, 0, 1])
+    rows = quality.labelled_vectors(texts, texts, "quality", "doc_id", "text")
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 4

@@ -143,11 +143,20 @@ def discriminant(sums: dict[int, np.ndarray], shared: float = 0.1, diagonal: flo
     return Discriminant(np.array(constants), np.array(means), np.array(whiten))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> Discriminant:
-    """Learn from the texts whose key has a label. Only keys and vectors are shuffled, never texts."""
+def labelled_vectors(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str) -> DataFrame:
+    """``key, vector, label`` of every text whose key has a label. Only keys and vectors are shuffled, never texts.
+
+    The merge join shuffles them even where the labels are small. Summing would otherwise run in the same tasks as the texts'
+    statistics, and each task would hold two Python workers, which stay in memory for the steps after this one.
+    """
     made, vector = _vectors(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")), "text")
     marked = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
-    return discriminant(class_sums(made.select("key", vector).join(marked, "key"), "label", vector))
+    return made.select("key", F.col(vector).alias("vector")).join(marked.hint("merge"), "key")
+
+
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> Discriminant:
+    """Learn from the texts whose key has a label."""
+    return discriminant(class_sums(labelled_vectors(docs, labels, label, key, text), "label", "vector"))
 
 
 def score_quality(docs: DataFrame, model: Discriminant, text: str = "text") -> tuple[DataFrame, str]:
